@@ -31,6 +31,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly inside ``folder`` (empty when it does not exist)."""
+    fs, hpath = _hadoop_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, creating the target's parent folder first."""
     fs, src = _hadoop_path(spark, source)
