@@ -137,3 +137,23 @@ def crash_report_batch(spark: SparkSession, source, output_root: str | None = No
     not given) and return the rows stored per report."""
     root = output_root or fresh_folder(spark, "reports")
     return run_crash_reports(spark, source, root)
+
+
+# DuckDB statement of the rows each report stores, from the reports' own statements.
+_REPORT_SQL = {
+    1: r.MALE_FATALITY_RECORDS_SQL,
+    2: r.TWO_WHEELER_UNITS_SQL,
+    3: r.FATAL_NO_AIRBAG_MAKES_SQL,
+    4: r.LICENSED_HIT_AND_RUN_SQL,
+    5: r.NON_FEMALE_STATES_SQL,
+    6: r.CASUALTY_MAKE_RANKS_SQL,
+    7: r.BODY_STYLE_ETHNICITY_SQL,
+    8: r.ALCOHOL_ZIP_CODES_SQL,
+    9: r.INSURED_DAMAGE_CRASHES_SQL,
+    10: r.SPEEDING_MAKES_SQL,
+}
+
+CRASH_REPORT_BATCH_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i}::INT AS report_id, (SELECT count(*) FROM ({sql.strip()}))::BIGINT AS rows"
+    for i, sql in _REPORT_SQL.items()
+)
