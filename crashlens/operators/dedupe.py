@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 def distinct_by_key(df: DataFrame, key: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
     """One row per key, keeping ``columns`` alongside it.
 
-    Valid only where rows equal in the key are copies (the unit and person extracts promise this),
-    so any copy's values are the values. Projecting first keeps the shuffle narrow, and the
-    partial (map-side) aggregation drops copies before they cross the network, so a key repeated
-    many times costs no more than one row per task.
+    Valid where rows equal in the key are copies (the unit and person extracts promise this), so
+    the distinct rows of the projection are one per key. Projecting first keeps the shuffle
+    narrow. A plain ``distinct`` groups on the columns themselves and is planned as a hash
+    aggregate with map-side combining, so copies are dropped before they cross the network;
+    ``dropDuplicates(key)`` would instead carry the other columns through a ``first`` aggregate,
+    which Spark runs as a slower sort-based aggregate when they are text.
     """
     cols = list(dict.fromkeys([*key, *columns]))
-    return df.select(*cols).dropDuplicates(list(key))
+    return df.select(*cols).distinct()

@@ -78,25 +78,31 @@ def validation_report(spark: SparkSession, source) -> DataFrame:
     return reduce(DataFrame.unionByName, [extract_checks(t, name) for name in schemas.TABLE_NAMES])
 
 
-def write_validated_copies(spark: SparkSession, source, output_root: str) -> dict[str, dict[str, str]]:
+def write_validated_copies(spark: SparkSession, source, output_root: str) -> dict[str, str]:
     """Split each extract into a quarantine of rows with a missing key and a valid copy of the rest.
 
-    Writes ``{output_root}/quarantine/{table}`` and ``{output_root}/valid/{table}`` as Parquet and
-    returns their paths. Values are never changed; every row lands in exactly one of the two.
+    Each table is written once, as Parquet at ``{output_root}/{table}``, partitioned by
+    ``status`` (``valid`` or ``quarantine``): one scan and one write per table, and a reader of
+    the valid copy prunes the quarantine away. Values are never changed; every row lands in
+    exactly one part. Returns the table paths.
     """
     t = crash_tables(spark, source)
     root = output_root.rstrip("/")
-    written: dict[str, dict[str, str]] = {}
+    written: dict[str, str] = {}
     for name in schemas.TABLE_NAMES:
-        df = t.table(name)
-        missing = _missing_key(name)
-        paths = {"quarantine": f"{root}/quarantine/{name}", "valid": f"{root}/valid/{name}"}
-        df.where(missing).write.mode("overwrite").parquet(paths["quarantine"])
-        df.where(~missing).write.mode("overwrite").parquet(paths["valid"])
-        written[name] = paths
+        status = F.when(_missing_key(name), F.lit("quarantine")).otherwise(F.lit("valid"))
+        path = f"{root}/{name}"
+        t.table(name).withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+        written[name] = path
     return written
 
 
+def read_validated(spark: SparkSession, output_root: str, table: str, status: str = "valid") -> DataFrame:
+    """The valid copy (or the quarantine) of one table written by ``write_validated_copies``."""
+    stored = spark.read.parquet(f"{output_root.rstrip('/')}/{table}")
+    return stored.where(F.col("status") == status).drop("status")
+
+
 def validate_crash_extracts(spark: SparkSession, source, output_root: str | None = None) -> DataFrame:
     """Validate the six extracts: write quarantine and valid copies, return the count report.
 

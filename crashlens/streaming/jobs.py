@@ -13,19 +13,22 @@ arrived and stops; starting it again with the same folders continues from the ch
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from crashlens import schemas
 from crashlens.functions import predicates as p
 from crashlens.functions.text import normalise_text
 from crashlens.plans.reports import ALCOHOL_FACTOR_COLUMNS, casualties
+from crashlens.streaming import pair_state
 from crashlens.streaming.runner import latest_snapshot, read_extract_stream, run_available, snapshot_writer
 
+# The stateful pair counter runs in Python workers; ship its module by value so executors need
+# only pandas, not this package.
+cloudpickle.register_pickle_by_value(pair_state)
+
 
 def ingest_units(
     spark: SparkSession, incoming: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
@@ -90,45 +93,6 @@ def maintain_charge_counts(
 # ---------------------------------------------------------------------------------------------
 # Pairs per driver zip across two streams.
 
-_PAIR_DELTA_SCHEMA = "DRVR_ZIP string, pairs bigint"
-_CRASH_STATE_SCHEMA = "units bigint, zips array<string>, persons array<bigint>"
-
-
-def _pair_increments(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """New (unit, person) pairs of one crash, per driver zip, given the crash's rows so far.
-
-    State per crash: the alcohol unit rows seen and the person rows seen per zip. New units pair
-    with all persons seen (old and new) and new persons with all units seen before them, so every
-    pair is counted exactly once whichever side arrives first.
-    """
-    if state.exists:
-        units, zips, persons = state.get
-        per_zip = dict(zip(list(zips), [int(n) for n in persons]))
-        units = int(units)
-    else:
-        units, per_zip = 0, {}
-    new_units = 0
-    new_persons: dict[str, int] = {}
-    for batch in batches:
-        new_units += int((batch["side"] == "unit").sum())
-        people = batch.loc[batch["side"] == "person", "DRVR_ZIP"]
-        for z, n in people.value_counts().items():
-            new_persons[z] = new_persons.get(z, 0) + int(n)
-    increments: dict[str, int] = {}
-    if new_units:
-        for z, n in per_zip.items():
-            increments[z] = increments.get(z, 0) + new_units * n
-    total_units = units + new_units
-    for z, n in new_persons.items():
-        increments[z] = increments.get(z, 0) + total_units * n
-        per_zip[z] = per_zip.get(z, 0) + n
-    state.update((total_units, list(per_zip), list(per_zip.values())))
-    out = [(z, n) for z, n in increments.items() if n > 0]
-    yield pd.DataFrame(out, columns=["DRVR_ZIP", "pairs"]).astype({"pairs": "int64"})
-
-
 def maintain_alcohol_zip_pairs(
     spark: SparkSession,
     units_incoming: str,
@@ -146,14 +110,14 @@ def maintain_alcohol_zip_pairs(
     """
     units = read_extract_stream(spark, units_incoming, schemas.UNITS, max_files_per_trigger)
     persons = read_extract_stream(spark, persons_incoming, schemas.PERSONS, max_files_per_trigger)
+    # One event per row: alcohol units carry a NULL zip, persons their (non-NULL) driver zip.
     unit_events = units.where(p.contains_any(ALCOHOL_FACTOR_COLUMNS, "ALCOHOL")).select(
-        "CRASH_ID", F.lit("unit").alias("side"), F.lit(None).cast("string").alias("DRVR_ZIP")
-    )
-    person_events = persons.where(F.col("DRVR_ZIP").isNotNull()).select(
-        "CRASH_ID", F.lit("person").alias("side"), "DRVR_ZIP"
+        "CRASH_ID", F.lit(None).cast("string").alias("DRVR_ZIP")
     )
+    person_events = persons.where(F.col("DRVR_ZIP").isNotNull()).select("CRASH_ID", "DRVR_ZIP")
     increments = unit_events.unionByName(person_events).groupBy("CRASH_ID").applyInPandasWithState(
-        _pair_increments, _PAIR_DELTA_SCHEMA, _CRASH_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        pair_state.pair_increments, pair_state.PAIR_DELTA_SCHEMA, pair_state.CRASH_STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout,
     )
     writer = increments.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", target)
     run_available(writer.outputMode("append"))
@@ -162,6 +126,6 @@ def maintain_alcohol_zip_pairs(
 
 def alcohol_zip_pair_totals(spark: SparkSession, target: str) -> DataFrame:
     """Running pair counts per driver zip, summed from the appended increments."""
-    return spark.read.schema(_PAIR_DELTA_SCHEMA).parquet(target).groupBy("DRVR_ZIP").agg(
+    return spark.read.schema(pair_state.PAIR_DELTA_SCHEMA).parquet(target).groupBy("DRVR_ZIP").agg(
         F.sum("pairs").cast("long").alias("pairs")
     ).where(F.col("pairs") > 0)

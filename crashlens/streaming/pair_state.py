@@ -1,0 +1,55 @@
+"""Per-crash state for counting (unit, person) pairs across two streams.
+
+This module depends on pandas only and is shipped to executors by value (see
+``crashlens.streaming.jobs``), so the stateful function runs on workers that do not have the
+package installed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+# Output rows: new pairs per driver zip. State per crash: alcohol unit rows seen, and the person
+# rows seen per zip as two parallel arrays.
+PAIR_DELTA_SCHEMA = "DRVR_ZIP string, pairs bigint"
+CRASH_STATE_SCHEMA = "units bigint, zips array<string>, persons array<bigint>"
+
+
+def pair_increments(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """New (unit, person) pairs of one crash, per driver zip, given the crash's rows so far.
+
+    New units pair with every person seen (earlier and new); new persons pair with every unit
+    seen before them, so each pair is counted exactly once whichever side arrives first. Rows
+    are events: a unit row has a NULL zip, a person row its driver zip. Nothing is emitted for a
+    crash whose new rows make no new pair, which is most crashes.
+    """
+    if state.exists:
+        units, zips, persons = state.get
+        per_zip = dict(zip(list(zips), [int(n) for n in persons]))
+        units = int(units)
+    else:
+        units, per_zip = 0, {}
+    new_units = 0
+    new_persons: dict[str, int] = {}
+    for batch in batches:
+        for z in batch["DRVR_ZIP"].tolist():
+            if z is None:
+                new_units += 1
+            else:
+                new_persons[z] = new_persons.get(z, 0) + 1
+    increments: dict[str, int] = {}
+    if new_units:
+        for z, n in per_zip.items():
+            increments[z] = new_units * n
+    total_units = units + new_units
+    if total_units:
+        for z, n in new_persons.items():
+            increments[z] = increments.get(z, 0) + total_units * n
+    for z, n in new_persons.items():
+        per_zip[z] = per_zip.get(z, 0) + n
+    state.update((total_units, list(per_zip), list(per_zip.values())))
+    if increments:
+        yield pd.DataFrame({"DRVR_ZIP": list(increments), "pairs": np.fromiter(increments.values(), dtype=np.int64)})

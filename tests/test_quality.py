@@ -24,8 +24,8 @@ def test_validation_report_and_copies(spark, sf001, duck001, tmp_root):
     report = qa.validate_crash_extracts(spark, sf001, out)
     assert_same_rows(report, duck001, qa.VALIDATE_CRASH_EXTRACTS_SQL)
     for name in schemas.TABLE_NAMES:
-        valid = spark.read.parquet(f"{out}/valid/{name}").count()
-        quarantined = spark.read.parquet(f"{out}/quarantine/{name}").count()
+        valid = qa.read_validated(spark, out, name).count()
+        quarantined = qa.read_validated(spark, out, name, "quarantine").count()
         assert valid + quarantined == pq.ParquetFile(f"{sf001}/{name}.parquet").metadata.num_rows
 
 

@@ -39,7 +39,7 @@ def _feed_and_run(parts, incoming, run):
 
 def _drop(part, incoming, i):
     staging = f"{incoming}-staging/{uuid.uuid4().hex}"
-    part.write.parquet(staging)
+    part.coalesce(1).write.parquet(staging)
     os.makedirs(incoming, exist_ok=True)
     for f in glob.glob(f"{staging}/part-*.parquet"):
         os.rename(f, f"{incoming}/{i:03d}-{os.path.basename(f)}")
