@@ -43,7 +43,7 @@ def charged_two_wheelers(spark: SparkSession, source) -> DataFrame:
     """Motorcycle-style units with at least one charge booked on the same unit."""
     t = crash_tables(spark, source)
     bikes = t.units.where(F.col("VEH_BODY_STYL_ID").contains("MOTORCYCLE")).select(*UNIT_KEY).distinct()
-    return bikes.join(t.charges.select(*UNIT_KEY), UNIT_KEY, "left_semi")
+    return bikes.join(t.charges.select(*UNIT_KEY).distinct(), UNIT_KEY, "left_semi")
 
 
 CHARGED_TWO_WHEELERS_SQL = """
@@ -58,7 +58,7 @@ def driver_fatality_makes(spark: SparkSession, source, k: int = 5) -> DataFrame:
     t = crash_tables(spark, source)
     fatal = t.persons.where(
         p.is_driver() & p.is_killed() & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED")
-    ).select("CRASH_ID")
+    ).select("CRASH_ID").distinct()
     cars = distinct_by_key(t.units.where(p.is_car() & p.known_make()), UNIT_KEY, ["VEH_MAKE_ID"])
     counted = cars.join(fatal, "CRASH_ID", "left_semi").groupBy("VEH_MAKE_ID").agg(
         F.count(F.lit(1)).alias("count")
@@ -80,7 +80,7 @@ def licensed_hit_and_run_vehicles(spark: SparkSession, source) -> DataFrame:
     """Hit-and-run units whose own driver holds a valid licence."""
     t = crash_tables(spark, source)
     fled = t.units.where(F.col("VEH_HNR_FL") == "Y").select(*UNIT_KEY).distinct()
-    drivers = t.persons.where(p.is_driver() & p.is_licensed()).select(*UNIT_KEY)
+    drivers = t.persons.where(p.is_driver() & p.is_licensed()).select(*UNIT_KEY).distinct()
     return fled.join(drivers, UNIT_KEY, "left_semi")
 
 
@@ -94,14 +94,18 @@ WHERE u.VEH_HNR_FL = 'Y' AND EXISTS (
 
 
 def female_free_crash_states(spark: SparkSession, source) -> DataFrame:
-    """Licence states ranked by crashes in which no female was involved."""
+    """Licence states ranked by crashes in which no female was involved.
+
+    Persons are first reduced to distinct (state, crash) pairs, so the anti join against crashes
+    with a female moves one row per state and crash rather than every person row.
+    """
     persons = crash_tables(spark, source).persons
-    with_female = persons.where(F.col("PRSN_GNDR_ID") == "FEMALE").select("CRASH_ID")
-    rest = persons.join(with_female, "CRASH_ID", "left_anti").where(
-        p.not_in("DRVR_LIC_STATE_ID", p.LICENCE_STATE_SENTINELS)
-    )
+    with_female = persons.where(F.col("PRSN_GNDR_ID") == "FEMALE").select("CRASH_ID").distinct()
+    state_crashes = persons.where(p.not_in("DRVR_LIC_STATE_ID", p.LICENCE_STATE_SENTINELS)).select(
+        "DRVR_LIC_STATE_ID", "CRASH_ID"
+    ).distinct()
     counts = (
-        rest.select("DRVR_LIC_STATE_ID", "CRASH_ID").distinct()
+        state_crashes.join(with_female, "CRASH_ID", "left_anti")
         .groupBy("DRVR_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("count"))
     )
     return counts.orderBy(*descending("count", "DRVR_LIC_STATE_ID"))
@@ -116,7 +120,11 @@ GROUP BY DRVR_LIC_STATE_ID ORDER BY count DESC, DRVR_LIC_STATE_ID ASC
 
 
 def occupant_ethnicity(spark: SparkSession, source) -> DataFrame:
-    """For each body style, the most common ethnicity among the people riding in that style."""
+    """For each body style, the most common ethnicity among the people riding in that style.
+
+    Persons are counted per (unit, ethnicity) before they meet their unit, so a bus with dozens
+    of riders joins as a handful of rows.
+    """
     t = crash_tables(spark, source)
     units = distinct_by_key(
         t.units.where(p.not_in("VEH_BODY_STYL_ID", p.BODY_STYLE_SENTINELS)), UNIT_KEY, ["VEH_BODY_STYL_ID"]
@@ -125,8 +133,9 @@ def occupant_ethnicity(spark: SparkSession, source) -> DataFrame:
     persons = distinct_by_key(
         t.persons.where(~eth.isin("NA", "UNKNOWN")), PERSON_KEY, ["PRSN_ETHNICITY_ID"]
     )
-    counts = persons.join(units, UNIT_KEY).groupBy("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID").agg(
-        F.count(F.lit(1)).alias("persons")
+    per_unit = persons.groupBy(*UNIT_KEY, "PRSN_ETHNICITY_ID").agg(F.count(F.lit(1)).alias("_persons"))
+    counts = per_unit.join(units, UNIT_KEY).groupBy("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID").agg(
+        F.sum("_persons").cast("long").alias("persons")
     )
     leaders = top_per_group(counts, ["VEH_BODY_STYL_ID"], descending("persons", "PRSN_ETHNICITY_ID"))
     return leaders.select("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")
@@ -152,7 +161,7 @@ def alcohol_driver_zip_codes(spark: SparkSession, source, k: int = 5) -> DataFra
     """Top ``k`` driver zips by crashes where a car with an alcohol factor was driven from that zip."""
     t = crash_tables(spark, source)
     cars = t.units.where(p.is_car() & p.contains_any(("CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID"), "ALCOHOL"))
-    drivers = t.persons.where(p.is_driver() & F.col("DRVR_ZIP").isNotNull()).select(*UNIT_KEY, "DRVR_ZIP")
+    drivers = t.persons.where(p.is_driver() & F.col("DRVR_ZIP").isNotNull()).select(*UNIT_KEY, "DRVR_ZIP").distinct()
     pairs = drivers.join(cars.select(*UNIT_KEY).distinct(), UNIT_KEY, "left_semi")
     counts = (
         pairs.select("DRVR_ZIP", "CRASH_ID").distinct()
@@ -182,7 +191,7 @@ def no_property_damage_crashes(spark: SparkSession, source, above: int = 4) -> D
     t = crash_tables(spark, source)
     damaged = t.damages.where(
         F.col("DAMAGED_PROPERTY").isNotNull() & (F.col("DAMAGED_PROPERTY") != "NONE")
-    ).select("CRASH_ID")
+    ).select("CRASH_ID").distinct()
     heavy = (damage_level(F.col("VEH_DMAG_SCL_1_ID")) > above) | (damage_level(F.col("VEH_DMAG_SCL_2_ID")) > above)
     insured_cars = t.units.where(
         p.is_car() & F.col("FIN_RESP_TYPE_ID").contains("INSURANCE") & p.definitely(heavy)
@@ -231,8 +240,8 @@ def speeding_driver_makes(
     )
     units = units.join(F.broadcast(top_states.select("VEH_LIC_STATE_ID")), "VEH_LIC_STATE_ID", "left_semi")
     units = units.join(F.broadcast(top_colours.select("VEH_COLOR_ID")), "VEH_COLOR_ID", "left_semi")
-    speeding = t.charges.where(F.col("CHARGE").contains("SPEED")).select(*UNIT_KEY)
-    drivers = t.persons.where(p.is_driver() & p.is_licensed()).select(*UNIT_KEY)
+    speeding = t.charges.where(F.col("CHARGE").contains("SPEED")).select(*UNIT_KEY).distinct()
+    drivers = t.persons.where(p.is_driver() & p.is_licensed()).select(*UNIT_KEY).distinct()
     kept = units.join(speeding, UNIT_KEY, "left_semi").join(drivers, UNIT_KEY, "left_semi")
     counts = kept.groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("count"))
     return top_k(counts, descending("count", "VEH_MAKE_ID"), k)

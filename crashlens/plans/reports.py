@@ -130,14 +130,25 @@ def _licensed_hit_and_run_counts(spark: SparkSession, source) -> DataFrame:
     )
 
 
+# Most pairs one task generates for a single crash and licence type; larger products are split
+# into chunks of this size that are spread over tasks before they are expanded.
+PAIRS_PER_CHUNK = 100_000
+
+
 def licensed_hit_and_run(spark: SparkSession, source) -> DataFrame:
     """Every (hit-and-run unit, licensed person) pair sharing a crash, as rows.
 
-    The pairs are the output, so they are produced; but the join runs on per-crash counts and each
-    joined row is expanded into its pairs afterwards, a narrow step that needs no shuffle of pairs.
+    The pairs are the output, so they are produced; but the join runs on per-crash counts, and
+    each joined row is expanded into its pairs afterwards. A crash whose product is very large is
+    first cut into chunks of ``PAIRS_PER_CHUNK`` that are hash-distributed over tasks, so no
+    single task generates the pairs of a huge crash alone.
     """
     counts = _licensed_hit_and_run_counts(spark, source)
-    expanded = counts.withColumn("_pair", F.explode(F.sequence(F.lit(1), F.col("pairs"))))
+    chunks = counts.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("pairs") - 1) / PAIRS_PER_CHUNK)))
+    ).withColumn("_size", F.least(F.lit(PAIRS_PER_CHUNK).cast("long"), F.col("pairs") - F.col("_chunk") * PAIRS_PER_CHUNK))
+    spread = chunks.repartition("CRASH_ID", "DRVR_LIC_TYPE_ID", "_chunk")
+    expanded = spread.withColumn("_pair", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))))
     return expanded.select("CRASH_ID", F.lit("Y").alias("VEH_HNR_FL"), "DRVR_LIC_TYPE_ID")
 
 
@@ -335,12 +346,12 @@ SELECT DRVR_ZIP FROM (
 def insured_damage_crashes(spark: SparkSession, source) -> DataFrame:
     """Distinct crashes with a ``NONE`` damaged-property entry and an insured, heavily damaged unit."""
     t = crash_tables(spark, source)
-    no_damage = t.damages.where(F.col("DAMAGED_PROPERTY") == "NONE").select("CRASH_ID")
+    no_damage = t.damages.where(F.col("DAMAGED_PROPERTY") == "NONE").select("CRASH_ID").distinct()
     insured = t.units.where(
         F.col("VEH_DMAG_SCL_1_ID").isin(*p.HEAVY_DAMAGE_SCALES)
         & (F.col("FIN_RESP_TYPE_ID") == "PROOF OF LIABILITY INSURANCE")
-    ).select("CRASH_ID")
-    return no_damage.join(insured, "CRASH_ID", "left_semi").distinct()
+    ).select("CRASH_ID").distinct()
+    return no_damage.join(insured, "CRASH_ID", "left_semi")
 
 
 def insured_damage_crash_count(spark: SparkSession, source) -> DataFrame:

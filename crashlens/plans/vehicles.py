@@ -181,7 +181,7 @@ def unlicensed_driver_makes(spark: SparkSession, source, k: int = 10) -> DataFra
     """Top ``k`` makes by distinct units driven by an unlicensed driver."""
     t = crash_tables(spark, source)
     units = distinct_by_key(t.units.where(p.known_make()), UNIT_KEY, ["VEH_MAKE_ID"])
-    drivers = t.persons.where(p.is_driver() & (F.col("DRVR_LIC_TYPE_ID") == "UNLICENSED")).select(*UNIT_KEY)
+    drivers = t.persons.where(p.is_driver() & (F.col("DRVR_LIC_TYPE_ID") == "UNLICENSED")).select(*UNIT_KEY).distinct()
     counts = units.join(drivers, UNIT_KEY, "left_semi").groupBy("VEH_MAKE_ID").agg(
         F.count(F.lit(1)).alias("count")
     )

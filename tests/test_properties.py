@@ -119,3 +119,20 @@ def test_scans_read_only_needed_columns_with_pushed_filters(spark, sf0001):
     plan = reports.insured_damage_crashes(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(DAMAGED_PROPERTY), EqualTo(DAMAGED_PROPERTY,NONE)" in plan
     assert "ReadSchema: struct<CRASH_ID:bigint,FIN_RESP_TYPE_ID:string,VEH_DMAG_SCL_1_ID:string>" in plan
+
+
+def test_pair_rows_of_a_huge_crash_are_complete(spark):
+    # Made-up pile-up: 400 hit-and-run units and 300 licensed persons in one crash, 120,000 pairs,
+    # more than one expansion chunk; a second, small crash rides along.
+    units = spark.range(402).selectExpr(
+        "CAST(CASE WHEN id < 400 THEN 1 ELSE 2 END AS BIGINT) AS CRASH_ID", "CAST(id AS INT) AS UNIT_NBR",
+        "'Y' AS VEH_HNR_FL")
+    persons = spark.range(303).selectExpr(
+        "CAST(CASE WHEN id < 300 THEN 1 ELSE 2 END AS BIGINT) AS CRASH_ID", "1 AS UNIT_NBR", "CAST(id AS INT) AS PRSN_NBR",
+        "CASE WHEN id % 3 = 0 THEN 'COMMERCIAL DRIVER LIC.' ELSE 'DRIVER LICENSE' END AS DRVR_LIC_TYPE_ID")
+    tables = CrashTables(spark, frames={schemas.UNITS: units, schemas.PERSONS: persons})
+    got = Counter(tuple(r) for r in reports.licensed_hit_and_run(spark, tables).collect())
+    assert got == Counter({
+        (1, "Y", "COMMERCIAL DRIVER LIC."): 400 * 100, (1, "Y", "DRIVER LICENSE"): 400 * 200,
+        (2, "Y", "COMMERCIAL DRIVER LIC."): 2 * 1, (2, "Y", "DRIVER LICENSE"): 2 * 2,
+    })
