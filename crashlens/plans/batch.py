@@ -157,3 +157,21 @@ CRASH_REPORT_BATCH_SQL = "\nUNION ALL\n".join(
     f"SELECT {i}::INT AS report_id, (SELECT count(*) FROM ({sql.strip()}))::BIGINT AS rows"
     for i, sql in _REPORT_SQL.items()
 )
+
+
+def crash_report_answers(spark: SparkSession, source, output_root: str | None = None) -> DataFrame:
+    """Run the batch and return the scalar answers of reports 1, 2, 4, 5 and 9 from its folders.
+
+    ``answer`` is text: a row count for reports 1, 2, 4 and 9, the leading licence state for
+    report 5 (no row when that report is empty).
+    """
+    root = output_root or fresh_folder(spark, "reports")
+    run_crash_reports(spark, source, root)
+    return report_answers(spark, root)
+
+
+CRASH_REPORT_ANSWERS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT {i}::INT AS report_id, (SELECT count(*) FROM ({_REPORT_SQL[i].strip()}))::VARCHAR AS answer"
+     for i in ROW_COUNT_ANSWERS]
+    + [f"SELECT {LEADING_STATE_ANSWER}::INT AS report_id, DRVR_LIC_STATE_ID AS answer FROM ({r.TOP_NON_FEMALE_STATE_SQL.strip()})"]
+)

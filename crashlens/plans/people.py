@@ -230,3 +230,29 @@ FROM (SELECT DISTINCT CRASH_ID, UNIT_NBR, PRSN_NBR, PRSN_INJRY_SEV_ID, PRSN_TYPE
       FROM crash_persons)
 GROUP BY CRASH_ID HAVING killed > 0 AND commercial_drivers > 0
 """
+
+
+def injured_persons_by_unit_type(spark: SparkSession, source) -> DataFrame:
+    """Distinct persons per unit description of their own unit and injury severity.
+
+    Shows how outcomes differ between motor-vehicle occupants, pedestrians and pedalcyclists.
+    Persons are counted per (unit, severity) before meeting their unit, so the join is one row
+    per unit and severity; persons whose unit is absent from the vehicle extract get a NULL
+    unit description.
+    """
+    t = crash_tables(spark, source)
+    persons = distinct_by_key(t.persons, PERSON_KEY, ["PRSN_INJRY_SEV_ID"])
+    per_unit = persons.groupBy(*UNIT_KEY, "PRSN_INJRY_SEV_ID").agg(F.count(F.lit(1)).alias("_persons"))
+    units = distinct_by_key(t.units, UNIT_KEY, ["UNIT_DESC_ID"])
+    return per_unit.join(units, UNIT_KEY, "left").groupBy("UNIT_DESC_ID", "PRSN_INJRY_SEV_ID").agg(
+        F.sum("_persons").cast("long").alias("persons")
+    )
+
+
+INJURED_PERSONS_BY_UNIT_TYPE_SQL = """
+SELECT u.UNIT_DESC_ID, p.PRSN_INJRY_SEV_ID, count(*)::BIGINT AS persons
+FROM (SELECT DISTINCT CRASH_ID, UNIT_NBR, PRSN_NBR, PRSN_INJRY_SEV_ID FROM crash_persons) p
+LEFT JOIN (SELECT DISTINCT CRASH_ID, UNIT_NBR, UNIT_DESC_ID FROM crash_units) u
+  ON p.CRASH_ID = u.CRASH_ID AND p.UNIT_NBR = u.UNIT_NBR
+GROUP BY 1, 2
+"""

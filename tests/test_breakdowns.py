@@ -31,6 +31,7 @@ CASES = [
     (pp.bac_over_limit_drivers, pp.BAC_OVER_LIMIT_DRIVERS_SQL),
     (pp.death_hour_profile, pp.DEATH_HOUR_PROFILE_SQL),
     (pp.commercial_driver_fatal_crashes, pp.COMMERCIAL_DRIVER_FATAL_CRASHES_SQL),
+    (pp.injured_persons_by_unit_type, pp.INJURED_PERSONS_BY_UNIT_TYPE_SQL),
     (c.crash_severity_summary, c.CRASH_SEVERITY_SUMMARY_SQL),
     (c.multiway_charge_rows, c.MULTIWAY_CHARGE_ROWS_SQL),
     (c.count_over_join_style_severity, c.COUNT_OVER_JOIN_STYLE_SEVERITY_SQL),

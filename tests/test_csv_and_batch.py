@@ -98,3 +98,9 @@ def test_resume_finishes_a_stopped_batch(spark, sf001, tmp_root):
     assert again == after
     names = os.listdir(batch.report_folder(root, 6))
     assert sum(1 for n in names if n.startswith("part-")) >= 1 and "_manifest" in names
+
+
+def test_report_answers_match_sql(spark, sf001, duck001, tmp_root):
+    from tests.compare import assert_same_rows
+    answers = batch.crash_report_answers(spark, sf001, f"{tmp_root}/answers")
+    assert_same_rows(answers, duck001, batch.CRASH_REPORT_ANSWERS_SQL)
