@@ -23,7 +23,7 @@ from crashlens.functions import predicates as p
 from crashlens.functions.text import normalise_text
 from crashlens.plans.reports import ALCOHOL_FACTOR_COLUMNS, casualties
 from crashlens.streaming import pair_state
-from crashlens.streaming.runner import latest_snapshot, read_extract_stream, run_available, snapshot_writer
+from crashlens.streaming.runner import changelog_writer, latest_values, read_extract_stream, run_available
 
 # The stateful pair counter runs in Python workers; ship its module by value so executors need
 # only pandas, not this package.
@@ -50,16 +50,16 @@ def maintain_make_casualty_totals(
 ) -> DataFrame:
     """Keep per-make sums of injuries plus deaths (make ``NA`` and NULL left out) up to date.
 
-    The aggregate lives in the state store, one entry per make; every micro-batch publishes the
-    complete table as a new snapshot. Returns the newest snapshot.
+    The aggregate lives in the state store, one entry per make; every micro-batch appends the
+    makes it changed to a changelog at ``target``. Returns the current totals.
     """
     units = read_extract_stream(spark, incoming, schemas.UNITS, max_files_per_trigger)
     totals = units.where(p.known_make()).groupBy("VEH_MAKE_ID").agg(
         F.sum(casualties()).cast("long").alias("TOT_INJRY_DEATH_VEH_WISE")
     )
-    writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    run_available(writer.foreachBatch(snapshot_writer(target)))
-    return latest_snapshot(spark, target)
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    run_available(writer.foreachBatch(changelog_writer(target)))
+    return latest_values(spark, target, ["VEH_MAKE_ID"])
 
 
 def maintain_hit_and_run_units(
@@ -81,13 +81,17 @@ def maintain_hit_and_run_units(
 def maintain_charge_counts(
     spark: SparkSession, incoming: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Keep counts of normalised charge texts up to date as charge rows arrive."""
+    """Keep counts of normalised charge texts up to date as charge rows arrive.
+
+    Charge text is free text, so the number of groups grows with the data: only the texts a
+    micro-batch touched are written (a changelog at ``target``). Returns the current counts.
+    """
     charges = read_extract_stream(spark, incoming, schemas.CHARGES, max_files_per_trigger)
     texts = charges.select(normalise_text(F.col("CHARGE")).alias("charge_text")).where(F.col("charge_text").isNotNull())
     counts = texts.groupBy("charge_text").agg(F.count(F.lit(1)).alias("charges"))
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    run_available(writer.foreachBatch(snapshot_writer(target)))
-    return latest_snapshot(spark, target)
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    run_available(writer.foreachBatch(changelog_writer(target)))
+    return latest_values(spark, target, ["charge_text"])
 
 
 # ---------------------------------------------------------------------------------------------

@@ -1,12 +1,12 @@
-"""Running streaming queries to completion and publishing running-aggregate snapshots."""
+"""Running streaming queries to completion and storing running aggregates as changelogs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from crashlens import schemas
-from crashlens.sources.publish import child_names, path_exists
 
 
 def read_extract_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -28,28 +28,28 @@ def run_available(writer: DataStreamWriter, timeout_seconds: float | None = None
         raise query.exception()
 
 
-def snapshot_writer(target: str):
-    """A ``foreachBatch`` function that stores each micro-batch's complete result as a version.
+def changelog_writer(target: str):
+    """A ``foreachBatch`` function that stores the rows a micro-batch changed, under its batch id.
 
-    Version ``v=<batch id>`` is written with overwrite, so replaying a batch after a failure
-    rewrites the same version; readers take the newest complete version (``latest_snapshot``),
-    so they never see a half-written result.
+    Used with the ``update`` output mode: each micro-batch holds only the groups whose running
+    value changed, with their new values, so the cost per batch follows the batch, not the whole
+    state. The rows go to ``batch=<id>`` with overwrite, so replaying a batch after a failure
+    rewrites the same folder and never adds a second copy.
     """
     root = target.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/v={batch_id:012d}")
+        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
     return write
 
 
-def latest_snapshot(spark: SparkSession, target: str) -> DataFrame:
-    """The newest complete version written by ``snapshot_writer``."""
-    root = target.rstrip("/")
-    versions = sorted(
-        name for name in child_names(spark, root)
-        if name.startswith("v=") and path_exists(spark, f"{root}/{name}/_SUCCESS")
-    )
-    if not versions:
-        raise FileNotFoundError(f"no complete snapshot under {root}")
-    return spark.read.parquet(f"{root}/{versions[-1]}")
+def latest_values(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
+    """The current value of every group: its row from the newest batch that changed it.
+
+    One aggregation over the changelog, partitioned by the group keys.
+    """
+    log = spark.read.parquet(target.rstrip("/"))
+    values = [c for c in log.columns if c not in keys and c != "batch"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_latest"))
+    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
