@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,29 +107,47 @@ def report_answers(spark: SparkSession, output_root: str) -> DataFrame:
     return out
 
 
+def _each(work: Callable[[int], object], report_ids: list[int], parallelism: int) -> list:
+    """Run ``work`` for every report id, ``parallelism`` at a time.
+
+    Spark schedules jobs submitted from several threads side by side, so small reports fill the
+    cluster together instead of leaving it idle one after another. Errors are raised here.
+    """
+    if parallelism <= 1:
+        return [work(i) for i in report_ids]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(work, report_ids))
+
+
 def run_crash_reports(
-    spark: SparkSession, source, output_root: str, report_ids: Iterable[int] = REPORTS
+    spark: SparkSession, source, output_root: str, report_ids: Iterable[int] = REPORTS, parallelism: int = 4
 ) -> DataFrame:
-    """Compute and publish the given reports (all ten by default); returns ``batch_summary``."""
+    """Compute and publish the given reports (all ten by default); returns ``batch_summary``.
+
+    Every extract is resolved once and shared by all reports; up to ``parallelism`` reports are
+    computed at the same time.
+    """
     tables = crash_tables(spark, source)
     frames = {name: tables.table(name) for name in schemas.TABLE_NAMES}
     signature = input_signature(frames)
     run_id = uuid.uuid4().hex[:12]
     ids = list(report_ids)
-    for report_id in ids:
-        _write_report(spark, tables, report_id, output_root, signature, run_id)
+    _each(lambda i: _write_report(spark, tables, i, output_root, signature, run_id), ids, parallelism)
     return batch_summary(spark, output_root, ids)
 
 
-def resume_crash_reports(spark: SparkSession, source, output_root: str) -> DataFrame:
+def resume_crash_reports(spark: SparkSession, source, output_root: str, parallelism: int = 4) -> DataFrame:
     """Finish a stopped batch: recompute only reports that are missing, partial or stale."""
     tables = crash_tables(spark, source)
     frames = {name: tables.table(name) for name in schemas.TABLE_NAMES}
     signature = input_signature(frames)
     run_id = uuid.uuid4().hex[:12]
-    for report_id in REPORTS:
+
+    def finish(report_id: int) -> None:
         if not _is_current(spark, output_root, report_id, signature):
             _write_report(spark, tables, report_id, output_root, signature, run_id)
+
+    _each(finish, list(REPORTS), parallelism)
     return batch_summary(spark, output_root)
 
 
