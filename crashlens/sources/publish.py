@@ -78,8 +78,8 @@ def input_signature(frames: dict[str, DataFrame]) -> str:
     """A fingerprint of the input tables, to tell whether stored results are still current.
 
     File-based tables are fingerprinted by their files' paths, sizes and modification times (a
-    metadata listing, no data read); other tables by a hash of their rows, computed as a
-    distributed sum.
+    metadata listing, no data read); other tables by their rows. Either way the fingerprint is a
+    count and an order-independent sum of 64-bit hashes, computed as a distributed aggregate.
     """
     parts = []
     for name in sorted(frames):
@@ -88,10 +88,10 @@ def input_signature(frames: dict[str, DataFrame]) -> str:
         if files:
             spark = df.sparkSession
             meta = spark.read.format("binaryFile").load(files).select(
-                F.concat_ws(":", "path", F.col("length").cast("string"),
-                            F.col("modificationTime").cast("string")).alias("f")
+                F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h")
             )
-            digest = meta.agg(F.sha2(F.concat_ws("|", F.sort_array(F.collect_list("f"))), 256)).first()[0]
+            row = meta.agg(F.count(F.lit(1)), F.sum("h")).first()
+            digest = f"files={row[0]};hash={row[1]}"
         else:
             row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
             digest = f"rows={row[0]};hash={row[1]}"
