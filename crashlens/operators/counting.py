@@ -43,7 +43,9 @@ def count_over_join(
     joined = counted[0]
     for other in counted[1:]:
         joined = joined.join(other, keys, "inner")
-    product: Column = F.col("_n0").cast("long")
+    # Products are formed in 38-digit decimals: three per-crash counts of a huge crash can
+    # exceed 64 bits even when the group's total is representable.
+    product: Column = F.col("_n0").cast("decimal(38,0)")
     for i in range(1, len(counted)):
-        product = product * F.col(f"_n{i}")
+        product = product * F.col(f"_n{i}").cast("decimal(38,0)")
     return joined.groupBy(*groups).agg(F.sum(product).cast("long").alias(name))
