@@ -104,3 +104,25 @@ def test_report_answers_match_sql(spark, sf001, duck001, tmp_root):
     from tests.compare import assert_same_rows
     answers = batch.crash_report_answers(spark, sf001, f"{tmp_root}/answers")
     assert_same_rows(answers, duck001, batch.CRASH_REPORT_ANSWERS_SQL)
+
+
+def test_header_only_extract_keeps_declared_types(spark, tmp_root):
+    path = f"{tmp_root}/header-only.csv"
+    with open(path, "w") as f:
+        f.write("CRASH_ID,UNIT_NBR,DEATH_CNT,VEH_MAKE_ID\n")
+    df = csvio.read_crash_csv(spark, path, schemas.UNITS)
+    assert [(x.name, x.dataType.simpleString()) for x in df.schema.fields] == [
+        ("CRASH_ID", "bigint"), ("UNIT_NBR", "int"), ("VEH_MAKE_ID", "string"), ("DEATH_CNT", "int")]
+    assert df.count() == 0
+
+
+def test_inferred_read_guesses_types_the_typed_load_keeps_text(spark, tmp_root):
+    path = f"{tmp_root}/zips.csv"
+    with open(path, "w") as f:
+        # Made-up person rows: an all-digit zip column with a leading zero, and a time of death.
+        f.write("CRASH_ID,UNIT_NBR,PRSN_NBR,DRVR_ZIP,PRSN_DEATH_TIME,PRSN_AGE\n1,1,1,01234,21:40:00,NA\n2,1,1,76010,,34\n")
+    inferred = csvio.read_csv_inferred(spark, path)
+    assert dict(inferred.dtypes)["DRVR_ZIP"] == "int"
+    typed = csvio.read_crash_csv(spark, path, schemas.PERSONS)
+    assert [tuple(r) for r in typed.orderBy("CRASH_ID").select("DRVR_ZIP", "PRSN_DEATH_TIME", "PRSN_AGE").collect()] == [
+        ("01234", "21:40:00", "NA"), ("76010", None, "34")]
