@@ -148,13 +148,19 @@ GROUP BY DRVR_LIC_ENDORS_ID
 
 
 def endorsement_fatal_crashes(spark: SparkSession, source) -> DataFrame:
-    """Per licence endorsement: distinct driver units carrying it, and those in fatal crashes."""
+    """Per licence endorsement: distinct driver units carrying it, and those in fatal crashes.
+
+    Units are counted per (endorsement, crash) before the fatal-crash flag is attached, so the
+    join moves one row per endorsement and crash.
+    """
     t = crash_tables(spark, source)
     endorsed = t.endorsements.select("DRVR_LIC_ENDORS_ID", *UNIT_KEY).distinct()
-    fatal = t.persons.where(p.is_killed()).select("CRASH_ID").distinct().withColumn("_fatal", F.lit(1))
-    flagged = endorsed.join(fatal, "CRASH_ID", "left")
+    per_crash = endorsed.groupBy("DRVR_LIC_ENDORS_ID", "CRASH_ID").agg(F.count(F.lit(1)).alias("_units"))
+    fatal = t.persons.where(p.is_killed()).select("CRASH_ID").distinct().withColumn("_fatal", F.lit(True))
+    flagged = per_crash.join(fatal, "CRASH_ID", "left")
     return flagged.groupBy("DRVR_LIC_ENDORS_ID").agg(
-        F.count(F.lit(1)).alias("units"), F.count("_fatal").cast("long").alias("fatal_units")
+        F.sum("_units").cast("long").alias("units"),
+        F.coalesce(F.sum(F.when(F.col("_fatal"), F.col("_units"))), F.lit(0)).cast("long").alias("fatal_units"),
     )
 
 
