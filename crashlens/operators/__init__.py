@@ -1,6 +1,6 @@
 """Domain-free DataFrame operators used by the crash analyses."""
 
-from crashlens.operators.counting import count_over_join, frequency_table, row_count
+from crashlens.operators.counting import count_over_join, count_where, frequency_table, row_count
 from crashlens.operators.dedupe import distinct_by_key
 from crashlens.operators.ranking import (
     descending,
@@ -14,6 +14,7 @@ from crashlens.operators.ranking import (
 
 __all__ = [
     "count_over_join",
+    "count_where",
     "descending",
     "distinct_by_key",
     "frequency_table",

@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def count_where(test: Column) -> Column:
+    """Aggregate: rows for which ``test`` is true (NULL counts as false), as bigint."""
+    return F.count(F.when(test, F.lit(1))).cast("long")
+
+
 def row_count(df: DataFrame, name: str = "count") -> DataFrame:
     """A one-row table with the number of rows (0 for an empty input)."""
     return df.agg(F.count(F.lit(1)).alias(name))

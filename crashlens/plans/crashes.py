@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 from crashlens import schemas
 from crashlens.functions import predicates as p
 from crashlens.functions.text import normalise_text
-from crashlens.operators import count_over_join, distinct_by_key
+from crashlens.operators import count_over_join, count_where, distinct_by_key
 from crashlens.sources.tables import crash_tables
 
 UNIT_KEY = schemas.UNIT_KEY
 PERSON_KEY = schemas.PERSON_KEY
 
 
-def _count_if(test) -> "F.Column":
-    return F.count(F.when(test, F.lit(1))).cast("long")
-
-
 def crash_severity_summary(spark: SparkSession, source) -> DataFrame:
     """One row per crash seen in units or persons: units, persons, killed, injured, hit and run.
 
@@ -31,8 +27,8 @@ def crash_severity_summary(spark: SparkSession, source) -> DataFrame:
     )
     persons = distinct_by_key(t.persons, PERSON_KEY, ["PRSN_INJRY_SEV_ID"]).groupBy("CRASH_ID").agg(
         F.count(F.lit(1)).alias("persons"),
-        _count_if(p.is_killed()).alias("killed"),
-        _count_if(p.is_injured()).alias("injured"),
+        count_where(p.is_killed()).alias("killed"),
+        count_where(p.is_injured()).alias("injured"),
     )
     joined = units.join(persons, "CRASH_ID", "full")
     zero = F.lit(0).cast("long")

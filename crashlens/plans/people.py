@@ -15,17 +15,13 @@ from pyspark.sql import functions as F
 from crashlens import schemas
 from crashlens.functions import predicates as p
 from crashlens.functions.parse import age_years, clock_hour, decimal_value
-from crashlens.operators import distinct_by_key, frequency_table
+from crashlens.operators import count_where, distinct_by_key, frequency_table
 from crashlens.sources.tables import crash_tables
 
 UNIT_KEY = schemas.UNIT_KEY
 PERSON_KEY = schemas.PERSON_KEY
 
 
-def _count_if(test) -> "F.Column":
-    return F.count(F.when(test, F.lit(1))).cast("long")
-
-
 def injury_severity_frequency(spark: SparkSession, source) -> DataFrame:
     """Person rows per injury severity value, NULL a group, repeated rows counted."""
     return frequency_table(crash_tables(spark, source).persons, "PRSN_INJRY_SEV_ID")
@@ -74,8 +70,8 @@ def motorcycle_helmet_outcomes(spark: SparkSession, source) -> DataFrame:
     riders = distinct_by_key(persons, PERSON_KEY, ["PRSN_HELMET_ID", "PRSN_INJRY_SEV_ID"])
     counts = riders.groupBy("PRSN_HELMET_ID").agg(
         F.count(F.lit(1)).alias("riders"),
-        _count_if(p.is_killed()).alias("killed"),
-        _count_if(F.col("PRSN_INJRY_SEV_ID") == "INCAPACITATING INJURY").alias("incapacitated"),
+        count_where(p.is_killed()).alias("killed"),
+        count_where(F.col("PRSN_INJRY_SEV_ID") == "INCAPACITATING INJURY").alias("incapacitated"),
     )
     return counts.withColumn("killed_share", F.col("killed").cast("double") / F.col("riders"))
 
@@ -112,7 +108,7 @@ def driver_age_bands(spark: SparkSession, source) -> DataFrame:
     )
     banded = drivers.withColumn("age_band", age_band(age_years(F.col("PRSN_AGE"))))
     return banded.groupBy("age_band").agg(
-        F.count(F.lit(1)).alias("drivers"), _count_if(p.is_killed()).alias("killed")
+        F.count(F.lit(1)).alias("drivers"), count_where(p.is_killed()).alias("killed")
     )
 
 
@@ -142,7 +138,7 @@ def driver_zip_crash_counts(spark: SparkSession, source) -> DataFrame:
         crash_tables(spark, source).persons.where(p.is_driver()), PERSON_KEY, ["DRVR_ZIP", "PRSN_INJRY_SEV_ID"]
     )
     per_crash = drivers.groupBy("DRVR_ZIP", "CRASH_ID").agg(
-        F.count(F.lit(1)).alias("_drivers"), _count_if(p.is_killed()).alias("_killed")
+        F.count(F.lit(1)).alias("_drivers"), count_where(p.is_killed()).alias("_killed")
     )
     return per_crash.groupBy("DRVR_ZIP").agg(
         F.sum("_drivers").cast("long").alias("drivers"),
@@ -174,7 +170,7 @@ def bac_over_limit_drivers(spark: SparkSession, source) -> DataFrame:
     )
     return tested.groupBy("DRVR_LIC_STATE_ID").agg(
         F.count(F.lit(1)).alias("tested"),
-        _count_if(F.col("_bac") >= F.lit(BAC_LIMIT).cast("decimal(38,12)")).alias("over_limit"),
+        count_where(F.col("_bac") >= F.lit(BAC_LIMIT).cast("decimal(38,12)")).alias("over_limit"),
     )
 
 
@@ -217,7 +213,7 @@ def commercial_driver_fatal_crashes(spark: SparkSession, source) -> DataFrame:
     )
     commercial = p.is_driver() & (F.col("DRVR_LIC_TYPE_ID") == "COMMERCIAL DRIVER LIC.")
     per_crash = persons.groupBy("CRASH_ID").agg(
-        _count_if(p.is_killed()).alias("killed"), _count_if(commercial).alias("commercial_drivers")
+        count_where(p.is_killed()).alias("killed"), count_where(commercial).alias("commercial_drivers")
     )
     return per_crash.where((F.col("killed") > 0) & (F.col("commercial_drivers") > 0))
 

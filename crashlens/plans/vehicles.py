@@ -13,17 +13,13 @@ from pyspark.sql import functions as F
 
 from crashlens import schemas
 from crashlens.functions import predicates as p
-from crashlens.operators import descending, distinct_by_key, rank_slice, top_k, top_per_group
+from crashlens.operators import count_where, descending, distinct_by_key, rank_slice, top_k, top_per_group
 from crashlens.sources.tables import crash_tables
 
 UNIT_KEY = schemas.UNIT_KEY
 PERSON_KEY = schemas.PERSON_KEY
 
 
-def _count_if(test) -> "F.Column":
-    return F.count(F.when(test, F.lit(1))).cast("long")
-
-
 def airbag_deployment_by_make(spark: SparkSession, source) -> DataFrame:
     """Per make of the units: occupants recorded and occupants whose airbag deployed.
 
@@ -36,7 +32,7 @@ def airbag_deployment_by_make(spark: SparkSession, source) -> DataFrame:
     persons = distinct_by_key(t.persons, PERSON_KEY, ["PRSN_AIRBAG_ID"])
     per_unit = persons.groupBy(*UNIT_KEY).agg(
         F.count(F.lit(1)).alias("_occupants"),
-        _count_if(F.col("PRSN_AIRBAG_ID").startswith("DEPLOYED")).alias("_deployed"),
+        count_where(F.col("PRSN_AIRBAG_ID").startswith("DEPLOYED")).alias("_deployed"),
     )
     joined = units.join(per_unit, UNIT_KEY, "left")
     return joined.groupBy("VEH_MAKE_ID").agg(
@@ -61,7 +57,7 @@ def fatalities_by_body_style(spark: SparkSession, source) -> DataFrame:
     return units.groupBy("VEH_BODY_STYL_ID").agg(
         F.count(F.lit(1)).alias("units"),
         F.coalesce(F.sum("DEATH_CNT"), F.lit(0)).cast("long").alias("deaths"),
-        _count_if(F.col("DEATH_CNT") > 0).alias("fatal_units"),
+        count_where(F.col("DEATH_CNT") > 0).alias("fatal_units"),
     )
 
 
@@ -81,7 +77,7 @@ def alcohol_makes(spark: SparkSession, source) -> DataFrame:
     units = distinct_by_key(crash_tables(spark, source).units, UNIT_KEY, ["VEH_MAKE_ID", *ALL_FACTOR_COLUMNS])
     alcohol = p.contains_any(ALL_FACTOR_COLUMNS, ALCOHOL_WORDS[0]) | p.contains_any(ALL_FACTOR_COLUMNS, ALCOHOL_WORDS[1])
     return units.groupBy("VEH_MAKE_ID").agg(
-        F.count(F.lit(1)).alias("units"), _count_if(alcohol).alias("alcohol_units")
+        F.count(F.lit(1)).alias("units"), count_where(alcohol).alias("alcohol_units")
     )
 
 
@@ -143,7 +139,7 @@ def hit_and_run_by_plate_state(spark: SparkSession, source) -> DataFrame:
     """Per plate state: distinct units and the hit-and-run units among them."""
     units = distinct_by_key(crash_tables(spark, source).units, UNIT_KEY, ["VEH_LIC_STATE_ID", "VEH_HNR_FL"])
     return units.groupBy("VEH_LIC_STATE_ID").agg(
-        F.count(F.lit(1)).alias("units"), _count_if(F.col("VEH_HNR_FL") == "Y").alias("hit_and_run_units")
+        F.count(F.lit(1)).alias("units"), count_where(F.col("VEH_HNR_FL") == "Y").alias("hit_and_run_units")
     )
 
 
