@@ -4,6 +4,7 @@ from crashlens.operators.counting import count_over_join, count_where, frequency
 from crashlens.operators.dedupe import distinct_by_key
 from crashlens.operators.ranking import (
     descending,
+    global_rank,
     keep_top_values,
     number_rows,
     rank_slice,
@@ -18,6 +19,7 @@ __all__ = [
     "descending",
     "distinct_by_key",
     "frequency_table",
+    "global_rank",
     "keep_top_values",
     "number_rows",
     "rank_slice",

@@ -36,6 +36,32 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "rank", star
     return df.withColumn(name, (F.row_number().over(w) + F.lit(start - 1)).cast("int"))
 
 
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Add a 1-based position under ``order`` to a relation of any size, without one big task.
+
+    The rows are range-partitioned and sorted within each partition; a row's position inside its
+    partition comes from ``monotonically_increasing_id`` (partition index in the high bits, row
+    index in the low 33 bits), and the sizes of all earlier partitions, a table with one row per
+    partition, are added to it. Both branches read the same range exchange, which Spark plans
+    once and reuses; its sampling is deterministic, so they agree on the placement of every row.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    low_bits = (1 << 33) - 1
+    ranged = (
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        .withColumn("_id", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright("_id", 33))
+        .withColumn("_local", F.col("_id").bitwiseAND(F.lit(low_bits)))
+    )
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    joined = ranged.join(F.broadcast(offsets), "_part")
+    position = (F.col("_offset") + F.col("_local") + 1).cast("int").alias(name)
+    return joined.select(*df.columns, position)
+
+
 def rank_slice(
     df: DataFrame, order: Sequence[Column], first: int, last: int, rank: str | None = None
 ) -> DataFrame:

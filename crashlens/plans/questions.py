@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from crashlens import schemas
 from crashlens.functions import predicates as p
 from crashlens.functions.parse import damage_level
-from crashlens.operators import descending, distinct_by_key, number_rows, top_k, top_per_group, top_values
+from crashlens.operators import descending, distinct_by_key, global_rank, top_k, top_per_group, top_values
 from crashlens.sources.tables import crash_tables
 
 UNIT_KEY = schemas.UNIT_KEY
@@ -276,11 +276,11 @@ GROUP BY VEH_MAKE_ID ORDER BY count DESC, VEH_MAKE_ID LIMIT 5
 def plate_state_offence_ranking(spark: SparkSession, source) -> DataFrame:
     """All valid plate states ranked by the charges booked on vehicles registered there.
 
-    The ranked list has one row per plate-state code, a set bounded by the codes in use, so the
-    single ordered window over it stays small however large the extracts grow.
+    Positions come from ``global_rank``, so no single task has to hold the whole list, however
+    many distinct plate-state values the extracts carry.
     """
     counts = offence_counts_by_plate_state(spark, source)
-    ranked = number_rows(counts, descending("charges", "VEH_LIC_STATE_ID"))
+    ranked = global_rank(counts, descending("charges", "VEH_LIC_STATE_ID"))
     return ranked.select("rank", "VEH_LIC_STATE_ID", "charges")
 
 

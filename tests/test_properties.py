@@ -136,3 +136,16 @@ def test_pair_rows_of_a_huge_crash_are_complete(spark):
         (1, "Y", "COMMERCIAL DRIVER LIC."): 400 * 100, (1, "Y", "DRIVER LICENSE"): 400 * 200,
         (2, "Y", "COMMERCIAL DRIVER LIC."): 2 * 1, (2, "Y", "DRIVER LICENSE"): 2 * 2,
     })
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.tuples(st.integers(0, 5), st.sampled_from(["a", "b", "c", None])), min_size=0, max_size=60),
+       partitions=st.integers(1, 6))
+def test_global_rank_equals_sorted_positions(spark, values, partitions):
+    from crashlens.operators import descending, global_rank
+
+    df = spark.createDataFrame(values, "n int, k string").repartition(3)
+    got = sorted((r.rank, r.n, r.k) for r in global_rank(df, descending("n", "k"), partitions=partitions).collect())
+    ordered = sorted(values, key=lambda v: (-v[0], v[1] is None, v[1] or ""))
+    assert [g[0] for g in got] == list(range(1, len(values) + 1))
+    assert [(g[1], g[2]) for g in got] == ordered
