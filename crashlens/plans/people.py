@@ -252,3 +252,44 @@ LEFT JOIN (SELECT DISTINCT CRASH_ID, UNIT_NBR, UNIT_DESC_ID FROM crash_units) u
   ON p.CRASH_ID = u.CRASH_ID AND p.UNIT_NBR = u.UNIT_NBR
 GROUP BY 1, 2
 """
+
+
+def restraint_use_by_seat(spark: SparkSession, source) -> DataFrame:
+    """Distinct occupants per seat position and restraint use, with killed and incapacitated counts."""
+    persons = distinct_by_key(
+        crash_tables(spark, source).persons, PERSON_KEY, ["PRSN_OCCPNT_POS_ID", "PRSN_REST_ID", "PRSN_INJRY_SEV_ID"]
+    )
+    return persons.groupBy("PRSN_OCCPNT_POS_ID", "PRSN_REST_ID").agg(
+        F.count(F.lit(1)).alias("persons"),
+        count_where(p.is_killed()).alias("killed"),
+        count_where(F.col("PRSN_INJRY_SEV_ID") == "INCAPACITATING INJURY").alias("incapacitated"),
+    )
+
+
+RESTRAINT_USE_BY_SEAT_SQL = """
+SELECT PRSN_OCCPNT_POS_ID, PRSN_REST_ID, count(*)::BIGINT AS persons,
+       count(CASE WHEN PRSN_INJRY_SEV_ID = 'KILLED' THEN 1 END)::BIGINT AS killed,
+       count(CASE WHEN PRSN_INJRY_SEV_ID = 'INCAPACITATING INJURY' THEN 1 END)::BIGINT AS incapacitated
+FROM (SELECT DISTINCT CRASH_ID, UNIT_NBR, PRSN_NBR, PRSN_OCCPNT_POS_ID, PRSN_REST_ID, PRSN_INJRY_SEV_ID
+      FROM crash_persons)
+GROUP BY 1, 2
+"""
+
+
+def alcohol_test_outcomes_by_state(spark: SparkSession, source) -> DataFrame:
+    """Distinct drivers per licence state, alcohol specimen type and alcohol result."""
+    drivers = distinct_by_key(
+        crash_tables(spark, source).persons.where(p.is_driver()),
+        PERSON_KEY, ["DRVR_LIC_STATE_ID", "PRSN_ALC_SPEC_TYPE_ID", "PRSN_ALC_RSLT_ID"],
+    )
+    return drivers.groupBy("DRVR_LIC_STATE_ID", "PRSN_ALC_SPEC_TYPE_ID", "PRSN_ALC_RSLT_ID").agg(
+        F.count(F.lit(1)).alias("drivers")
+    )
+
+
+ALCOHOL_TEST_OUTCOMES_BY_STATE_SQL = """
+SELECT DRVR_LIC_STATE_ID, PRSN_ALC_SPEC_TYPE_ID, PRSN_ALC_RSLT_ID, count(*)::BIGINT AS drivers
+FROM (SELECT DISTINCT CRASH_ID, UNIT_NBR, PRSN_NBR, DRVR_LIC_STATE_ID, PRSN_ALC_SPEC_TYPE_ID, PRSN_ALC_RSLT_ID
+      FROM crash_persons WHERE starts_with(PRSN_TYPE_ID, 'DRIVER'))
+GROUP BY 1, 2, 3
+"""

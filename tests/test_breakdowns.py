@@ -32,6 +32,8 @@ CASES = [
     (pp.death_hour_profile, pp.DEATH_HOUR_PROFILE_SQL),
     (pp.commercial_driver_fatal_crashes, pp.COMMERCIAL_DRIVER_FATAL_CRASHES_SQL),
     (pp.injured_persons_by_unit_type, pp.INJURED_PERSONS_BY_UNIT_TYPE_SQL),
+    (pp.restraint_use_by_seat, pp.RESTRAINT_USE_BY_SEAT_SQL),
+    (pp.alcohol_test_outcomes_by_state, pp.ALCOHOL_TEST_OUTCOMES_BY_STATE_SQL),
     (c.crash_severity_summary, c.CRASH_SEVERITY_SUMMARY_SQL),
     (c.multiway_charge_rows, c.MULTIWAY_CHARGE_ROWS_SQL),
     (c.count_over_join_style_severity, c.COUNT_OVER_JOIN_STYLE_SEVERITY_SQL),
