@@ -126,3 +126,10 @@ def test_inferred_read_guesses_types_the_typed_load_keeps_text(spark, tmp_root):
     typed = csvio.read_crash_csv(spark, path, schemas.PERSONS)
     assert [tuple(r) for r in typed.orderBy("CRASH_ID").select("DRVR_ZIP", "PRSN_DEATH_TIME", "PRSN_AGE").collect()] == [
         ("01234", "21:40:00", "NA"), ("76010", None, "34")]
+
+
+def test_scratch_folders_are_new_and_under_the_checkpoint_dir(spark):
+    from crashlens.sources.workspace import checkpoint_root, fresh_folder
+
+    a, b = fresh_folder(spark, "x"), fresh_folder(spark, "x")
+    assert a != b and a.startswith(checkpoint_root(spark))
