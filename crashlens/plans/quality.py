@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crashlens import schemas
 from crashlens.functions import predicates as p
 from crashlens.functions.text import is_blank, strip_white_space
-from crashlens.operators import distinct_by_key
+from crashlens.operators import count_where, distinct_by_key
 from crashlens.sources.tables import CrashTables, crash_tables
 from crashlens.sources.workspace import fresh_folder
 
@@ -44,38 +44,47 @@ def _missing_key(table: str) -> "F.Column":
     return reduce(lambda a, b: a | b, tests)
 
 
-def _orphan_flags(t: CrashTables, table: str, df: DataFrame) -> DataFrame:
-    """``df`` with ``_orphan`` true where its crash (damages) or unit (others) has no unit row."""
-    if table == schemas.UNITS:
-        return df.withColumn("_orphan", F.lit(False))
-    key = ["CRASH_ID"] if table == schemas.DAMAGES else UNIT_KEY
-    known = t.units.select(*key).distinct().withColumn("_known", F.lit(True))
-    return df.join(known, key, "left").withColumn("_orphan", F.col("_known").isNull()).drop("_known")
+def _metric(table: str, name: str, value) -> list:
+    return [F.lit(table).alias("table_name"), F.lit(name).alias("metric"), F.coalesce(value, F.lit(0)).cast("long").alias("value")]
 
 
 def extract_checks(t: CrashTables, table: str) -> DataFrame:
-    """One row of counts for ``table``: rows, missing-key rows, repeated rows and orphan rows.
+    """Counts for ``table`` as (table_name, metric, value) rows: rows, missing-key rows, repeated
+    rows and orphan rows.
 
-    Rows are grouped by all their columns (NULL equal to NULL) with map-side combining, so copies
-    collapse before the shuffle; the orphan flag depends on the key only, so it rides along.
+    Each metric is its own aggregate, reading only the columns it needs: row and missing-key
+    counts read the keys; repeated rows group all columns (NULL equal to NULL) with map-side
+    combining, so copies collapse before the shuffle; orphans are counted per key first and only
+    then looked up among the unit keys, so the lookup moves one row per key, not every row.
     """
     df = t.table(table)
-    cols = df.columns
-    flagged = _orphan_flags(t, table, df).withColumn("_missing", _missing_key(table))
-    groups = flagged.groupBy(*cols, "_orphan", "_missing").agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(
-        F.lit(table).alias("table_name"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("_missing"), F.col("_n"))), F.lit(0)).cast("long").alias("missing_key_rows"),
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("repeated_rows"),
-        F.coalesce(F.sum(F.when(F.col("_orphan"), F.col("_n"))), F.lit(0)).cast("long").alias("orphan_rows"),
-    )
+    missing = _missing_key(table)
+    totals = df.agg(F.count(F.lit(1)).alias("_rows"), count_where(missing).alias("_missing"))
+    rows = totals.select(*_metric(table, "rows", F.col("_rows")))
+    missing_rows = totals.select(*_metric(table, "missing_key_rows", F.col("_missing")))
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = copies.agg(*_metric(table, "repeated_rows", F.sum(F.col("_n") - 1)))
+    if table == schemas.UNITS:
+        orphans = totals.select(*_metric(table, "orphan_rows", F.lit(0)))
+    else:
+        key = ["CRASH_ID"] if table == schemas.DAMAGES else UNIT_KEY
+        per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+        known = t.units.select(*key).distinct().withColumn("_known", F.lit(True))
+        looked_up = per_key.join(known, key, "left")
+        orphans = looked_up.agg(*_metric(table, "orphan_rows", F.sum(F.when(F.col("_known").isNull(), F.col("_n")))))
+    return rows.unionByName(missing_rows).unionByName(repeated).unionByName(orphans)
+
+
+VALIDATION_METRICS = ("rows", "missing_key_rows", "repeated_rows", "orphan_rows")
 
 
 def validation_report(spark: SparkSession, source) -> DataFrame:
     """The count report of all six extracts, one row per table, as one lazy plan."""
     t = crash_tables(spark, source)
-    return reduce(DataFrame.unionByName, [extract_checks(t, name) for name in schemas.TABLE_NAMES])
+    long = reduce(DataFrame.unionByName, [extract_checks(t, name) for name in schemas.TABLE_NAMES])
+    return long.groupBy("table_name").agg(
+        *[F.sum(F.when(F.col("metric") == m, F.col("value"))).cast("long").alias(m) for m in VALIDATION_METRICS]
+    )
 
 
 def write_validated_copies(spark: SparkSession, source, output_root: str) -> dict[str, str]:
