@@ -149,3 +149,55 @@ def test_global_rank_equals_sorted_positions(spark, values, partitions):
     ordered = sorted(values, key=lambda v: (-v[0], v[1] is None, v[1] or ""))
     assert [g[0] for g in got] == list(range(1, len(values) + 1))
     assert [(g[1], g[2]) for g in got] == ordered
+
+
+ranked_rows = st.lists(st.tuples(st.sampled_from(["x", "y", None]), st.sampled_from(["a", "b", "c", "d", None]),
+                                 st.integers(0, 3)), min_size=0, max_size=30)
+
+
+def _order_key(row):
+    group, key, n = row
+    return (-n, key is None, key or "")
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=ranked_rows, n=st.integers(1, 3))
+def test_top_per_group_equals_brute_force(spark, values, n):
+    from crashlens.operators import descending, top_per_group
+
+    df = spark.createDataFrame(values, "g string, k string, n int")
+    got = Counter(tuple(r) for r in top_per_group(df, ["g"], descending("n", "k"), n, rank="rank").collect())
+    want = Counter()
+    for group in {v[0] for v in values}:
+        members = sorted((v for v in values if v[0] == group), key=_order_key)[:n]
+        want.update((g, k, c, i + 1) for i, (g, k, c) in enumerate(members))
+    assert got == want
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=ranked_rows, first=st.integers(1, 8), width=st.integers(0, 6))
+def test_rank_slice_equals_brute_force(spark, values, first, width):
+    from crashlens.operators import descending, rank_slice
+
+    df = spark.createDataFrame(values, "g string, k string, n int")
+    got = [tuple(r) for r in rank_slice(df, descending("n", "k"), first, first + width, rank="rank").collect()]
+    ordered = sorted(values, key=_order_key)
+    want = [(first + i, *row) for i, row in enumerate(ordered[first - 1:first + width])]
+    assert [g[0] for g in got] == [w[0] for w in want]
+    assert [(g[2], g[3]) for g in got] == [(w[2], w[3]) for w in want]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.sampled_from(["TX", "LA", "OK", "NA", "98", None, "U.S."]), min_size=0, max_size=40),
+       k=st.integers(1, 4))
+def test_keep_top_values_equals_brute_force(spark, values, k):
+    from crashlens.functions.predicates import is_valid_plate_state
+    from crashlens.operators import keep_top_values, top_values
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, s string")
+    top = top_values(df, "s", k, is_valid_plate_state("s"))
+    got = sorted(r.id for r in keep_top_values(df, "s", top).collect())
+    valid = [v for v in values if v is not None and v != "NA" and not any(ch.isdigit() for ch in v)]
+    counts = Counter(valid)
+    chosen = {v for v, _ in sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]}
+    assert got == [i for i, v in enumerate(values) if v in chosen]
