@@ -33,3 +33,17 @@ def normalise_text(c: Column) -> Column:
 def is_blank(c: Column) -> Column:
     """Empty or made of white space only (NULL gives NULL)."""
     return c.rlike(f"^{WHITE_SPACE_CLASS}*$")
+
+
+# The same white space in RE2 syntax, for the DuckDB statements the tests compare against.
+WHITE_SPACE_CLASS_RE2 = (
+    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+)
+
+
+def normalise_text_sql(column: str) -> str:
+    """DuckDB expression equal to ``normalise_text`` of ``column``."""
+    ws = WHITE_SPACE_CLASS_RE2
+    stripped = f"regexp_replace({column}, '^{ws}+|{ws}+$', '', 'g')"
+    return f"nullif(upper(regexp_replace({stripped}, '{ws}+', ' ', 'g')), '')"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crashlens import schemas
 from crashlens.functions import predicates as p
-from crashlens.functions.text import normalise_text
+from crashlens.functions.text import normalise_text, normalise_text_sql
 from crashlens.operators import count_over_join, count_where, distinct_by_key
 from crashlens.sources.tables import crash_tables
 
@@ -115,16 +115,11 @@ def damaged_property_terms(spark: SparkSession, source) -> DataFrame:
     return text_frequency(crash_tables(spark, source).damages, "DAMAGED_PROPERTY", "property_text", "entries")
 
 
-# White space as ``functions.text.WHITE_SPACE_CLASS`` defines it, in DuckDB's regular expressions.
-_WS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
-
-
 def _text_frequency_sql(table: str, column: str, text_name: str, rows_name: str) -> str:
-    norm = f"upper(regexp_replace(regexp_replace({column}, '^{_WS}+|{_WS}+$', '', 'g'), '{_WS}+', ' ', 'g'))"
     return f"""
 SELECT {text_name}, count(*)::BIGINT AS {rows_name}, count(DISTINCT CRASH_ID)::BIGINT AS crashes
-FROM (SELECT {norm} AS {text_name}, CRASH_ID FROM {table})
-WHERE {text_name} IS NOT NULL AND {text_name} <> ''
+FROM (SELECT {normalise_text_sql(column)} AS {text_name}, CRASH_ID FROM {table})
+WHERE {text_name} IS NOT NULL
 GROUP BY {text_name}
 """
 

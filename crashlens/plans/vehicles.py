@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from crashlens import schemas
 from crashlens.functions import predicates as p
+from crashlens.functions.parse import damage_level
+from crashlens.functions.text import normalise_text, normalise_text_sql
 from crashlens.operators import count_where, descending, distinct_by_key, rank_slice, top_k, top_per_group
 from crashlens.sources.tables import crash_tables
 
@@ -259,3 +261,46 @@ SELECT n::BIGINT AS units_in_crash, count(*)::BIGINT AS crashes FROM (
   SELECT CRASH_ID, count(DISTINCT UNIT_NBR) AS n FROM crash_units GROUP BY CRASH_ID)
 GROUP BY n
 """
+
+
+def towed_units_by_firm(spark: SparkSession, source) -> DataFrame:
+    """Per towing firm: distinct units towed, distinct crashes, and units damaged above level 4.
+
+    The firm is the towing-name text normalised for case and spacing; units with no firm (NULL,
+    empty, or the ``NA`` sentinel) are left out. ``heavy_share`` is heavy units over units.
+    """
+    units = distinct_by_key(
+        crash_tables(spark, source).units.where(F.col("VEH_TRANSP_NAME") != "NA"),
+        UNIT_KEY, ["VEH_TRANSP_NAME", "VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID"],
+    )
+    heavy = p.definitely((damage_level(F.col("VEH_DMAG_SCL_1_ID")) > 4) | (damage_level(F.col("VEH_DMAG_SCL_2_ID")) > 4))
+    firms = units.select("CRASH_ID", normalise_text(F.col("VEH_TRANSP_NAME")).alias("towing_firm"), heavy.alias("_heavy"))
+    per_crash = firms.where(F.col("towing_firm").isNotNull()).groupBy("towing_firm", "CRASH_ID").agg(
+        F.count(F.lit(1)).alias("_units"), count_where(F.col("_heavy")).alias("_heavy_units")
+    )
+    counts = per_crash.groupBy("towing_firm").agg(
+        F.sum("_units").cast("long").alias("units"),
+        F.count(F.lit(1)).alias("crashes"),
+        F.sum("_heavy_units").cast("long").alias("heavy_units"),
+    )
+    return counts.withColumn("heavy_share", F.col("heavy_units").cast("double") / F.col("units"))
+
+
+_LEVEL = "TRY_CAST(regexp_extract({c}, '^DAMAGED ([0-9]+)( .+)?$', 1) AS DECIMAL(38,0))"
+
+TOWED_UNITS_BY_FIRM_SQL = f"""
+WITH u AS (
+  SELECT DISTINCT CRASH_ID, UNIT_NBR, VEH_TRANSP_NAME, VEH_DMAG_SCL_1_ID, VEH_DMAG_SCL_2_ID FROM crash_units
+  WHERE VEH_TRANSP_NAME <> 'NA'),
+f AS (
+  SELECT CRASH_ID,
+         {normalise_text_sql("VEH_TRANSP_NAME")} AS towing_firm,
+         coalesce({_LEVEL.format(c="VEH_DMAG_SCL_1_ID")} > 4, false) OR coalesce({_LEVEL.format(c="VEH_DMAG_SCL_2_ID")} > 4, false)
+           AS heavy
+  FROM u)
+SELECT towing_firm, count(*)::BIGINT AS units, count(DISTINCT CRASH_ID)::BIGINT AS crashes,
+       count(CASE WHEN heavy THEN 1 END)::BIGINT AS heavy_units,
+       count(CASE WHEN heavy THEN 1 END)::DOUBLE / count(*) AS heavy_share
+FROM f WHERE towing_firm IS NOT NULL
+GROUP BY towing_firm
+"""

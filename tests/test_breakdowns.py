@@ -22,6 +22,7 @@ CASES = [
     (v.rank_slice_make_units, v.RANK_SLICE_MAKE_UNITS_SQL),
     (v.top_makes_per_body_style, v.TOP_MAKES_PER_BODY_STYLE_SQL),
     (v.vehicles_per_crash, v.VEHICLES_PER_CRASH_SQL),
+    (v.towed_units_by_firm, v.TOWED_UNITS_BY_FIRM_SQL),
     (pp.injury_severity_frequency, pp.INJURY_SEVERITY_FREQUENCY_SQL),
     (pp.fatal_person_vehicle_extract, pp.FATAL_PERSON_VEHICLE_EXTRACT_SQL),
     (pp.injury_severity_by_restraint, pp.INJURY_SEVERITY_BY_RESTRAINT_SQL),
