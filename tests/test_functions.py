@@ -23,6 +23,7 @@ def _python_normalise(text):
 
 
 def test_normalise_text_matches_python_rules(spark):
+    # Made-up charge texts with odd spacing, accents and dashes.
     values = [
         "  speeding  - over limit ", "SPEEDING - OVER LIMIT", "Speeding -  over\tlimit",
         "conducción temeraria", "", "   ", None, "a  b", "ÑANDÚ – road",
@@ -32,6 +33,7 @@ def test_normalise_text_matches_python_rules(spark):
 
 
 def test_normalise_text_merges_case_and_spacing_variants(spark):
+    # Made-up charge texts.
     df = _one_column(spark, ["Failed to Yield", " FAILED  TO YIELD", "failed to yield "])
     assert df.select(normalise_text(F.col("v")).alias("t")).distinct().count() == 1
 
