@@ -4,6 +4,7 @@
         crash_units=/raw/Units.csv crash_persons=/raw/Primary_Person.csv ...
     spark-submit crashlens/cli.py reports --tables /data/crashes --output /reports
     spark-submit crashlens/cli.py resume --tables /data/crashes --output /reports
+    spark-submit crashlens/cli.py reports --tables /data/crashes --report-path 1=/out/males ... --report-path 10=/out/speed
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master, memory and the
 checkpoint directory are whatever ``spark-submit`` or the cluster configuration sets.
@@ -29,10 +30,28 @@ def build_parser() -> argparse.ArgumentParser:
     for name, text in (("reports", "compute and store the ten reports"), ("resume", "finish a stopped batch")):
         cmd = sub.add_parser(name, help=text)
         cmd.add_argument("--tables", required=True, help="folder holding <table>.parquet")
-        cmd.add_argument("--output", required=True, help="root folder for result_1 ... result_10")
+        where = cmd.add_mutually_exclusive_group(required=True)
+        where.add_argument("--output", help="root folder for result_1 ... result_10")
+        where.add_argument("--report-path", action="append", metavar="ID=PATH",
+                           help="folder of one report; give all ten")
     return parser
 
 
+def parse_report_paths(pairs: Sequence[str]) -> dict[int, str]:
+    """``ID=PATH`` arguments for all ten reports as a mapping."""
+    from crashlens.plans.batch import REPORTS
+
+    out = {}
+    for pair in pairs:
+        ident, sep, path = pair.partition("=")
+        if not sep or not ident.isdigit() or int(ident) not in REPORTS:
+            raise SystemExit(f"expected ID=PATH with ID from 1 to {len(REPORTS)}: {pair}")
+        out[int(ident)] = path
+    if set(out) != set(REPORTS):
+        raise SystemExit(f"give a path for every report: missing {sorted(set(REPORTS) - set(out))}")
+    return out
+
+
 def parse_extracts(pairs: Sequence[str]) -> dict[str, str]:
     """``TABLE=PATH`` arguments as a mapping; table names must be known."""
     out = {}
@@ -51,11 +70,13 @@ def run(spark: SparkSession, argv: Sequence[str]) -> None:
     args = build_parser().parse_args(list(argv))
     if args.command == "load-csv":
         load_crash_tables(spark, parse_extracts(args.extracts), args.output).show(truncate=False)
-    elif args.command == "reports":
-        batch.run_crash_reports(spark, args.tables, args.output).orderBy("report_id").show()
-        batch.report_answers(spark, args.output).orderBy("report_id").show(truncate=False)
+        return
+    output = args.output if args.output else parse_report_paths(args.report_path)
+    if args.command == "reports":
+        batch.run_crash_reports(spark, args.tables, output).orderBy("report_id").show()
     else:
-        batch.resume_crash_reports(spark, args.tables, args.output).orderBy("report_id").show()
+        batch.resume_crash_reports(spark, args.tables, output).orderBy("report_id").show()
+    batch.report_answers(spark, output).orderBy("report_id").show(truncate=False)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -2,7 +2,8 @@
 
 ``run_crash_reports`` computes each report from the same ``CrashTables`` (every extract is
 resolved once and shared), writes it to a staging folder, records a manifest and publishes the
-folder atomically as ``{output_root}/result_{N}``. ``resume_crash_reports`` finishes a batch that
+folder atomically as ``{root}/result_{N}`` (or at a folder configured per report id).
+``resume_crash_reports`` finishes a batch that
 stopped part-way: a published folder whose manifest matches the current input and whose row count
 matches its files is kept, anything else is recomputed. Running either twice changes nothing
 beyond the first run's result.
@@ -11,7 +12,7 @@ beyond the first run's result.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,34 +46,44 @@ ROW_COUNT_ANSWERS = (1, 2, 4, 9)
 LEADING_STATE_ANSWER = 5
 
 
-def report_folder(output_root: str, report_id: int) -> str:
-    return f"{output_root.rstrip('/')}/result_{report_id}"
+def report_folder(output: "str | Mapping[int, str]", report_id: int) -> str:
+    """Where report ``report_id`` is stored: ``output[report_id]`` when ``output`` maps report ids
+    to folders (as a deployment's configuration does), else ``{output}/result_{report_id}``."""
+    if isinstance(output, Mapping):
+        return str(output[report_id]).rstrip("/")
+    return f"{output.rstrip('/')}/result_{report_id}"
+
+
+def _side_folder(folder: str, kind: str, run_id: str) -> str:
+    """``{parent}/{kind}/{run}/{name}`` beside a report folder: staging and superseded copies."""
+    parent, _, name = folder.rpartition("/")
+    return f"{parent}/{kind}/{run_id}/{name}"
 
 
 def _stored_rows(spark: SparkSession, folder: str) -> int:
     return read_csv_report(spark, folder).count()
 
 
-def _write_report(spark, tables, report_id: int, output_root: str, signature: str, run_id: str) -> None:
-    root = output_root.rstrip("/")
-    staged = f"{root}/_staging/{run_id}/result_{report_id}"
+def _write_report(spark, tables, report_id: int, output, signature: str, run_id: str) -> None:
+    target = report_folder(output, report_id)
+    staged = _side_folder(target, "_staging", run_id)
     write_csv_report(REPORTS[report_id](spark, tables), staged)
     write_manifest(spark, staged, report_id, _stored_rows(spark, staged), signature, run_id)
-    publish(spark, staged, report_folder(root, report_id), f"{root}/_superseded/{run_id}/result_{report_id}")
+    publish(spark, staged, target, _side_folder(target, "_superseded", run_id))
 
 
-def _is_current(spark: SparkSession, output_root: str, report_id: int, signature: str) -> bool:
-    folder = report_folder(output_root, report_id)
+def _is_current(spark: SparkSession, output, report_id: int, signature: str) -> bool:
+    folder = report_folder(output, report_id)
     manifest = read_manifest(spark, folder)
     if manifest is None or manifest["input_signature"] != signature or manifest["report_id"] != report_id:
         return False
     return manifest["rows"] == _stored_rows(spark, folder)
 
 
-def batch_summary(spark: SparkSession, output_root: str, report_ids: Iterable[int] = REPORTS) -> DataFrame:
+def batch_summary(spark: SparkSession, output, report_ids: Iterable[int] = REPORTS) -> DataFrame:
     """(report_id, rows) for the stored report folders, read back from the files."""
     frames = [
-        read_csv_report(spark, report_folder(output_root, i)).agg(
+        read_csv_report(spark, report_folder(output, i)).agg(
             F.lit(i).cast("int").alias("report_id"), F.count(F.lit(1)).alias("rows")
         )
         for i in report_ids
@@ -83,19 +94,19 @@ def batch_summary(spark: SparkSession, output_root: str, report_ids: Iterable[in
     return out
 
 
-def report_answers(spark: SparkSession, output_root: str) -> DataFrame:
+def report_answers(spark: SparkSession, output) -> DataFrame:
     """The scalar answers of reports 1, 2, 4, 5 and 9, read from the stored folders.
 
     Reports 1, 2, 4 and 9 answer with their row count, report 5 with its leading state (no row
     when it is empty).
     """
     counts = [
-        read_csv_report(spark, report_folder(output_root, i)).agg(
+        read_csv_report(spark, report_folder(output, i)).agg(
             F.lit(i).cast("int").alias("report_id"), F.count(F.lit(1)).cast("string").alias("answer")
         )
         for i in ROW_COUNT_ANSWERS
     ]
-    states = read_csv_report(spark, report_folder(output_root, LEADING_STATE_ANSWER)).withColumn(
+    states = read_csv_report(spark, report_folder(output, LEADING_STATE_ANSWER)).withColumn(
         "count", F.col("count").cast("long")
     )
     leading = states.orderBy(*descending("count", "DRVR_LIC_STATE_ID")).limit(1).select(
@@ -120,23 +131,27 @@ def _each(work: Callable[[int], object], report_ids: list[int], parallelism: int
 
 
 def run_crash_reports(
-    spark: SparkSession, source, output_root: str, report_ids: Iterable[int] = REPORTS, parallelism: int = 4
+    spark: SparkSession, source, output: "str | Mapping[int, str]", report_ids: Iterable[int] = REPORTS,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Compute and publish the given reports (all ten by default); returns ``batch_summary``.
 
-    Every extract is resolved once and shared by all reports; up to ``parallelism`` reports are
-    computed at the same time.
+    ``output`` is a root folder (reports go to ``result_1`` … ``result_10`` in it) or a mapping
+    of report id to folder. Every extract is resolved once and shared by all reports; up to
+    ``parallelism`` reports are computed at the same time.
     """
     tables = crash_tables(spark, source)
     frames = {name: tables.table(name) for name in schemas.TABLE_NAMES}
     signature = input_signature(frames)
     run_id = uuid.uuid4().hex[:12]
     ids = list(report_ids)
-    _each(lambda i: _write_report(spark, tables, i, output_root, signature, run_id), ids, parallelism)
-    return batch_summary(spark, output_root, ids)
+    _each(lambda i: _write_report(spark, tables, i, output, signature, run_id), ids, parallelism)
+    return batch_summary(spark, output, ids)
 
 
-def resume_crash_reports(spark: SparkSession, source, output_root: str, parallelism: int = 4) -> DataFrame:
+def resume_crash_reports(
+    spark: SparkSession, source, output: "str | Mapping[int, str]", parallelism: int = 4
+) -> DataFrame:
     """Finish a stopped batch: recompute only reports that are missing, partial or stale."""
     tables = crash_tables(spark, source)
     frames = {name: tables.table(name) for name in schemas.TABLE_NAMES}
@@ -144,11 +159,11 @@ def resume_crash_reports(spark: SparkSession, source, output_root: str, parallel
     run_id = uuid.uuid4().hex[:12]
 
     def finish(report_id: int) -> None:
-        if not _is_current(spark, output_root, report_id, signature):
-            _write_report(spark, tables, report_id, output_root, signature, run_id)
+        if not _is_current(spark, output, report_id, signature):
+            _write_report(spark, tables, report_id, output, signature, run_id)
 
     _each(finish, list(REPORTS), parallelism)
-    return batch_summary(spark, output_root)
+    return batch_summary(spark, output)
 
 
 def crash_report_batch(spark: SparkSession, source, output_root: str | None = None) -> DataFrame:

@@ -22,3 +22,15 @@ def test_reports_then_resume(spark, sf0001, tmp_root):
     assert len(runs) == 1
     cli.run(spark, ["resume", "--tables", sf0001, "--output", root])
     assert {read_manifest(spark, batch.report_folder(root, i))["run_id"] for i in batch.REPORTS} == runs
+
+
+def test_reports_to_configured_folders(spark, sf0001, tmp_root):
+    folders = {i: f"{tmp_root}/configured/analysis-{i}" for i in batch.REPORTS}
+    args = ["reports", "--tables", sf0001]
+    for i, path in folders.items():
+        args += ["--report-path", f"{i}={path}"]
+    cli.run(spark, args)
+    for i, path in folders.items():
+        assert read_manifest(spark, path)["report_id"] == i
+    with pytest.raises(SystemExit):
+        cli.parse_report_paths(["1=/a"])
