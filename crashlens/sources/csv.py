@@ -63,6 +63,19 @@ def read_crash_csv(spark: SparkSession, path: str, table: str, multi_line: bool
     return type_by_header(read_text_csv(spark, path, multi_line), table)
 
 
+def csv_crash_tables(spark: SparkSession, csv_paths: Mapping[str, str], multi_line: bool = True):
+    """The crash extracts read straight from headed CSV, typed by header, as a ``CrashTables``.
+
+    Nothing is read until an analysis runs; each analysis then parses the CSV again, so convert
+    with ``load_crash_tables`` when the same extracts feed many analyses.
+    """
+    from crashlens.sources.tables import CrashTables
+
+    return CrashTables(
+        spark, frames={table: read_crash_csv(spark, path, table, multi_line) for table, path in csv_paths.items()}
+    )
+
+
 def load_crash_tables(
     spark: SparkSession, csv_paths: Mapping[str, str], output_root: str, multi_line: bool = True
 ) -> DataFrame:

@@ -133,3 +133,15 @@ def test_scratch_folders_are_new_and_under_the_checkpoint_dir(spark):
 
     a, b = fresh_folder(spark, "x"), fresh_folder(spark, "x")
     assert a != b and a.startswith(checkpoint_root(spark))
+
+
+def test_analyses_run_on_csv_extracts(spark, sf0001, tmp_root):
+    paths = {}
+    for name in schemas.TABLE_NAMES:
+        df = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        df.write.mode("overwrite").options(**csvio.CSV_OPTIONS).options(
+            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{tmp_root}/extracts/{name}")
+        paths[name] = f"{tmp_root}/extracts/{name}"
+    from_csv = csvio.csv_crash_tables(spark, paths)
+    for query in (r.speeding_makes, r.body_style_ethnicity, r.insured_damage_crash_count):
+        assert sorted(query(spark, from_csv).collect()) == sorted(query(spark, sf0001).collect())
