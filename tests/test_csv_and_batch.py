@@ -82,10 +82,11 @@ def test_batch_stores_every_report(spark, sf001, tmp_root):
 def test_resume_finishes_a_stopped_batch(spark, sf001, tmp_root):
     root = f"{tmp_root}/resume"
     tables = CrashTables(spark, folder=sf001)
-    # An earlier run on other input left report 6 stale, and the current run stopped after 1-3.
-    fewer = CrashTables(spark, frames={n: tables.table(n).where(F.col("CRASH_ID") % 2 == 0)
+    # An earlier run on another delivery (every row twice) left report 6 stale, and the current
+    # run stopped after reports 1-3.
+    doubled = CrashTables(spark, frames={n: tables.table(n).unionByName(tables.table(n))
                                       for n in schemas.TABLE_NAMES})
-    batch.run_crash_reports(spark, fewer, root, [6])
+    batch.run_crash_reports(spark, doubled, root, [6])
     batch.run_crash_reports(spark, tables, root, [1, 2, 3])
     before = {i: read_manifest(spark, batch.report_folder(root, i))["run_id"] for i in (1, 2, 3)}
     summary = {row.report_id: row.rows for row in batch.resume_crash_reports(spark, tables, root).collect()}

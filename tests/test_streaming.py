@@ -14,48 +14,49 @@ from crashlens.plans import crashes, reports
 from crashlens.streaming import jobs
 
 
-def _chunked(df, chunks=4):
-    hashed = df.withColumn("_chunk", F.abs(F.xxhash64("CRASH_ID")) % chunks)
-    return [hashed.where(F.col("_chunk") == i).drop("_chunk") for i in range(chunks)]
+def _split(df, staging, n=4):
+    """Write the whole table once as up to ``n`` files, rows of a crash in one file; files ``i`` of
+    two tables split alike hold the same crashes."""
+    folder = f"{staging}/{uuid.uuid4().hex}"
+    df.repartition(n, "CRASH_ID").write.parquet(folder)
+    return sorted(glob.glob(f"{folder}/part-*.parquet"))
+
+
+def _drop(path, incoming, i):
+    os.makedirs(incoming, exist_ok=True)
+    os.rename(path, f"{incoming}/{i:03d}-{os.path.basename(path)}")
 
 
 @pytest.fixture()
 def folders(tmp_root):
     base = f"{tmp_root}/stream-{uuid.uuid4().hex[:8]}"
-    return {k: f"{base}/{k}" for k in ("in", "in2", "out", "ckpt")}
+    return {k: f"{base}/{k}" for k in ("in", "in2", "out", "ckpt", "staging")}
 
 
-def _feed_and_run(parts, incoming, run):
-    """Deliver the chunks in two arrivals, running (and so restarting) the job after each."""
-    half = len(parts) // 2
-    for i, part in enumerate(parts[:half]):
-        _drop(part, incoming, i)
+def _feed_and_run(files, incoming, run):
+    """Deliver the files in two arrivals, running (and so restarting) the job after each, then
+    once more with nothing new."""
+    half = len(files) // 2
+    for i, path in enumerate(files[:half]):
+        _drop(path, incoming, i)
     run()
-    for i, part in enumerate(parts[half:], start=half):
-        _drop(part, incoming, i)
+    for i, path in enumerate(files[half:], start=half):
+        _drop(path, incoming, i)
     run()
     return run()
 
 
-def _drop(part, incoming, i):
-    staging = f"{incoming}-staging/{uuid.uuid4().hex}"
-    part.coalesce(1).write.parquet(staging)
-    os.makedirs(incoming, exist_ok=True)
-    for f in glob.glob(f"{staging}/part-*.parquet"):
-        os.rename(f, f"{incoming}/{i:03d}-{os.path.basename(f)}")
-
-
 def test_ingest_units_exactly_once(spark, sf0001, folders):
     units = spark.read.parquet(f"{sf0001}/crash_units.parquet")
     f = folders
-    out = _feed_and_run(_chunked(units), f["in"], lambda: jobs.ingest_units(spark, f["in"], f["out"], f["ckpt"], 1))
+    out = _feed_and_run(_split(units, f["staging"]), f["in"], lambda: jobs.ingest_units(spark, f["in"], f["out"], f["ckpt"], 1))
     assert Counter(tuple(r) for r in out.collect()) == Counter(tuple(r) for r in units.collect())
 
 
 def test_make_casualty_totals(spark, sf0001, folders):
     units = spark.read.parquet(f"{sf0001}/crash_units.parquet")
     f = folders
-    out = _feed_and_run(_chunked(units), f["in"],
+    out = _feed_and_run(_split(units, f["staging"]), f["in"],
                         lambda: jobs.maintain_make_casualty_totals(spark, f["in"], f["out"], f["ckpt"], 1))
     want = reports.make_casualty_sums(spark, sf0001)
     assert Counter(tuple(r) for r in out.collect()) == Counter(tuple(r) for r in want.collect())
@@ -65,7 +66,7 @@ def test_hit_and_run_units_never_count_twice(spark, sf0001, folders):
     units = spark.read.parquet(f"{sf0001}/crash_units.parquet")
     repeated = units.unionByName(units.where(F.col("VEH_HNR_FL") == "Y"))
     f = folders
-    out = _feed_and_run(_chunked(repeated), f["in"],
+    out = _feed_and_run(_split(repeated, f["staging"]), f["in"],
                         lambda: jobs.maintain_hit_and_run_units(spark, f["in"], f["out"], f["ckpt"], 1))
     want = units.where(F.col("VEH_HNR_FL") == "Y").select("CRASH_ID", "UNIT_NBR").distinct().count()
     assert out.collect()[0][0] == want
@@ -74,7 +75,7 @@ def test_hit_and_run_units_never_count_twice(spark, sf0001, folders):
 def test_charge_counts(spark, sf0001, folders):
     charges = spark.read.parquet(f"{sf0001}/crash_charges.parquet")
     f = folders
-    out = _feed_and_run(_chunked(charges), f["in"],
+    out = _feed_and_run(_split(charges, f["staging"]), f["in"],
                         lambda: jobs.maintain_charge_counts(spark, f["in"], f["out"], f["ckpt"], 1))
     want = crashes.charge_frequency(spark, sf0001).select("charge_text", "charges")
     assert Counter(tuple(r) for r in out.collect()) == Counter(tuple(r) for r in want.collect())
@@ -88,7 +89,8 @@ def test_alcohol_zip_pairs_with_either_side_first(spark, sf0001, folders):
     def run():
         return jobs.maintain_alcohol_zip_pairs(spark, f["in"], f["in2"], f["out"], f["ckpt"], 2)
 
-    u, pp = _chunked(units), _chunked(persons)
+    u, pp = _split(units, f["staging"]), _split(persons, f["staging"])
+    assert len(u) == len(pp) == 4
     # Persons of some crashes arrive before their units, units of others before their persons.
     _drop(u[0], f["in"], 0)
     _drop(pp[1], f["in2"], 1)
