@@ -216,6 +216,7 @@ def sentinel_profile(spark: SparkSession, source) -> DataFrame:
         "table_name string, column_name string",
     )
     zero = F.lit(0).cast("long")
+    # One row per extract: six rows to broadcast.
     out = listing.join(F.broadcast(table_rows), "table_name").join(per_column, ["table_name", "column_name"], "left")
     return out.select(
         "table_name", "column_name", F.col("rows").cast("long").alias("rows"),

@@ -238,6 +238,7 @@ def speeding_driver_makes(
     units = distinct_by_key(
         t.units.where(p.known_make()), UNIT_KEY, ["VEH_MAKE_ID", "VEH_LIC_STATE_ID", "VEH_COLOR_ID"]
     )
+    # Both lists are limited to ``states`` and ``colours`` rows, the bound that makes broadcasting safe.
     units = units.join(F.broadcast(top_states.select("VEH_LIC_STATE_ID")), "VEH_LIC_STATE_ID", "left_semi")
     units = units.join(F.broadcast(top_colours.select("VEH_COLOR_ID")), "VEH_COLOR_ID", "left_semi")
     speeding = t.charges.where(F.col("CHARGE").contains("SPEED")).select(*UNIT_KEY).distinct()
