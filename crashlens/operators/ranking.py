@@ -43,13 +43,15 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", part
     partition comes from ``monotonically_increasing_id`` (partition index in the high bits, row
     index in the low 33 bits), and the sizes of all earlier partitions, a table with one row per
     partition, are added to it. Both branches read the same range exchange, which Spark plans
-    once and reuses; its sampling is deterministic, so they agree on the placement of every row.
+    once and reuses, so they agree on the placement of every row. Being a user repartition, the
+    exchange is never turned into a local (per-mapper) read by adaptive execution, and any
+    coalescing of its partitions is computed from the same statistics for both readers.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     low_bits = (1 << 33) - 1
+    # Without a fixed count, adaptive execution sizes the range exchange to the data.
+    spread = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     ranged = (
-        df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        spread.sortWithinPartitions(*order)
         .withColumn("_id", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_id", 33))
         .withColumn("_local", F.col("_id").bitwiseAND(F.lit(low_bits)))

@@ -140,7 +140,7 @@ def test_pair_rows_of_a_huge_crash_are_complete(spark):
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(values=st.lists(st.tuples(st.integers(0, 5), st.sampled_from(["a", "b", "c", None])), min_size=0, max_size=60),
-       partitions=st.integers(1, 6))
+       partitions=st.sampled_from([None, 1, 2, 5]))
 def test_global_rank_equals_sorted_positions(spark, values, partitions):
     from crashlens.operators import descending, global_rank
 
