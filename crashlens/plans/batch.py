@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from crashlens import schemas
 from crashlens.operators import descending
 from crashlens.plans import reports as r
-from crashlens.sources.csv import read_csv_report, write_csv_report
-from crashlens.sources.publish import input_signature, publish, read_manifest, write_manifest
+from crashlens.sources.csv import read_csv_report, write_csv_folder
+from crashlens.sources.publish import input_signature, publish, read_manifest, side_folder, write_manifest
 from crashlens.sources.tables import crash_tables
 from crashlens.sources.workspace import fresh_folder
 
@@ -54,10 +54,6 @@ def report_folder(output: "str | Mapping[int, str]", report_id: int) -> str:
     return f"{output.rstrip('/')}/result_{report_id}"
 
 
-def _side_folder(folder: str, kind: str, run_id: str) -> str:
-    """``{parent}/{kind}/{run}/{name}`` beside a report folder: staging and superseded copies."""
-    parent, _, name = folder.rpartition("/")
-    return f"{parent}/{kind}/{run_id}/{name}"
 
 
 def _stored_rows(spark: SparkSession, folder: str) -> int:
@@ -66,10 +62,10 @@ def _stored_rows(spark: SparkSession, folder: str) -> int:
 
 def _write_report(spark, tables, report_id: int, output, signature: str, run_id: str) -> None:
     target = report_folder(output, report_id)
-    staged = _side_folder(target, "_staging", run_id)
-    write_csv_report(REPORTS[report_id](spark, tables), staged)
+    staged = side_folder(target, "_staging", run_id)
+    write_csv_folder(REPORTS[report_id](spark, tables), staged)
     write_manifest(spark, staged, report_id, _stored_rows(spark, staged), signature, run_id)
-    publish(spark, staged, target, _side_folder(target, "_superseded", run_id))
+    publish(spark, staged, target, side_folder(target, "_superseded", run_id))
 
 
 def _is_current(spark: SparkSession, output, report_id: int, signature: str) -> bool:

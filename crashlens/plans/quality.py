@@ -11,6 +11,7 @@ from crashlens import schemas
 from crashlens.functions import predicates as p
 from crashlens.functions.text import is_blank, strip_white_space
 from crashlens.operators import count_where, distinct_by_key
+from crashlens.sources.publish import replace_folder
 from crashlens.sources.tables import CrashTables, crash_tables
 from crashlens.sources.workspace import fresh_folder
 
@@ -93,7 +94,8 @@ def write_validated_copies(spark: SparkSession, source, output_root: str) -> dic
     Each table is written once, as Parquet at ``{output_root}/{table}``, partitioned by
     ``status`` (``valid`` or ``quarantine``): one scan and one write per table, and a reader of
     the valid copy prunes the quarantine away. Values are never changed; every row lands in
-    exactly one part. Returns the table paths.
+    exactly one part. An earlier copy at the same place is replaced atomically and moved aside.
+    Returns the table paths.
     """
     t = crash_tables(spark, source)
     root = output_root.rstrip("/")
@@ -101,7 +103,8 @@ def write_validated_copies(spark: SparkSession, source, output_root: str) -> dic
     for name in schemas.TABLE_NAMES:
         status = F.when(_missing_key(name), F.lit("quarantine")).otherwise(F.lit("valid"))
         path = f"{root}/{name}"
-        t.table(name).withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+        labelled = t.table(name).withColumn("status", status)
+        replace_folder(spark, path, labelled.write.partitionBy("status").parquet)
         written[name] = path
     return written
 

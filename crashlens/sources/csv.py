@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens import schemas
+from crashlens.sources.publish import replace_folder
 
 # Options shared by every CSV read and write: a header line, RFC 4180 quoting.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
@@ -82,14 +83,16 @@ def load_crash_tables(
     """Load the crash extracts from headed CSV and store each as a typed Parquet table.
 
     ``csv_paths`` maps table names to CSV files or folders. Each table is written to
-    ``{output_root}/{table}.parquet``, the layout every analysis reads. Returns the number of rows
-    loaded per table, read back from the stored tables.
+    ``{output_root}/{table}.parquet``, the layout every analysis reads; a table already there is
+    replaced atomically and moved aside, not deleted (see ``publish.replace_folder``). Returns the
+    number of rows loaded per table, read back from the stored tables.
     """
     root = output_root.rstrip("/")
     counts = []
     for table, path in csv_paths.items():
         target = f"{root}/{table}.parquet"
-        read_crash_csv(spark, path, table, multi_line).write.mode("overwrite").parquet(target)
+        typed = read_crash_csv(spark, path, table, multi_line)
+        replace_folder(spark, target, typed.write.parquet)
         counts.append(
             spark.read.parquet(target).agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("rows"))
         )
@@ -99,14 +102,23 @@ def load_crash_tables(
     return out
 
 
-def write_csv_report(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of headed CSV files, replacing whatever the folder held.
+def write_csv_folder(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a new folder of headed CSV files at ``path`` (which must not exist).
 
     Values containing commas, quotes or line breaks are quoted; leading and trailing blanks
     (spaces, tabs) are trimmed, as Spark's CSV writer does; NULL is an empty field. An empty
     table still gets a header-only file.
     """
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.options(**CSV_OPTIONS).csv(path)
+
+
+def write_csv_report(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a folder of headed CSV files at ``path``, replacing what the folder held.
+
+    The new files are written beside the folder first and then swapped in; the earlier content
+    is moved to ``_superseded/`` next to it, never mixed with the new files and never deleted.
+    """
+    replace_folder(df.sparkSession, path, lambda staged: write_csv_folder(df, staged))
 
 
 def read_csv_report(spark: SparkSession, path: str) -> DataFrame:

@@ -13,6 +13,9 @@ when reading the folder as CSV, so the manifest never shows up as data.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +57,7 @@ def write_manifest(spark: SparkSession, folder: str, report_id: int, rows: int,
         [(int(report_id), int(rows), signature, run_id)],
         "report_id int, rows bigint, input_signature string, run_id string",
     )
-    record.coalesce(1).write.mode("overwrite").json(f"{folder}/{MANIFEST}")
+    record.coalesce(1).write.json(f"{folder}/{MANIFEST}")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> dict | None:
@@ -74,6 +77,38 @@ def publish(spark: SparkSession, staged: str, target: str, superseded: str) -> N
     rename(spark, staged, target)
 
 
+def side_folder(target: str, kind: str, run_id: str) -> str:
+    """``{parent}/{kind}/{run}/{name}`` beside ``target``: where its staged or superseded copies go."""
+    parent, _, name = target.rstrip("/").rpartition("/")
+    return f"{parent}/{kind}/{run_id}/{name}"
+
+
+def replace_folder(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
+    """Replace the folder ``target`` with what ``write`` stores, atomically and deleting nothing.
+
+    ``write`` receives a new staging folder; the old ``target`` (if any) is moved to
+    ``_superseded/<run>/`` beside it and the staged folder takes its place.
+    """
+    run_id = uuid.uuid4().hex[:12]
+    staged = side_folder(target, "_staging", run_id)
+    write(staged)
+    publish(spark, staged, target.rstrip("/"), side_folder(target, "_superseded", run_id))
+
+
+def publish_once(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
+    """Create the folder ``target`` from what ``write`` stores, unless it already exists.
+
+    Folders appear only by rename, so an existing one is complete: writing the same content again
+    (a replayed streaming batch) is skipped, which makes the write idempotent.
+    """
+    if path_exists(spark, target):
+        return
+    staged = side_folder(target, "_staging", uuid.uuid4().hex[:12])
+    write(staged)
+    if not path_exists(spark, target):
+        rename(spark, staged, target)
+
+
 def input_signature(frames: dict[str, DataFrame]) -> str:
     """A fingerprint of the input tables, to tell whether stored results are still current.
 

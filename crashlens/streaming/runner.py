@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from crashlens import schemas
+from crashlens.sources.publish import publish_once
 
 
 def read_extract_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,13 +34,13 @@ def changelog_writer(target: str):
 
     Used with the ``update`` output mode: each micro-batch holds only the groups whose running
     value changed, with their new values, so the cost per batch follows the batch, not the whole
-    state. The rows go to ``batch=<id>`` with overwrite, so replaying a batch after a failure
-    rewrites the same folder and never adds a second copy.
+    state. The rows go to ``batch=<id>``, which appears only once complete (staged, then renamed);
+    a batch replayed after a failure finds it there and writes nothing, so no copy is added.
     """
     root = target.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        publish_once(batch.sparkSession, f"{root}/batch={batch_id}", batch.write.parquet)
 
     return write
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 from collections import Counter
 
@@ -146,3 +147,13 @@ def test_analyses_run_on_csv_extracts(spark, sf0001, tmp_root):
     from_csv = csvio.csv_crash_tables(spark, paths)
     for query in (r.speeding_makes, r.body_style_ethnicity, r.insured_damage_crash_count):
         assert sorted(query(spark, from_csv).collect()) == sorted(query(spark, sf0001).collect())
+
+
+def test_replacing_a_folder_moves_the_old_content_aside(spark, tmp_root):
+    path = f"{tmp_root}/replaced/report"
+    csvio.write_csv_report(spark.range(2).selectExpr("'old' AS x"), path)
+    csvio.write_csv_report(spark.range(3).selectExpr("'new' AS x"), path)
+    assert sorted(r.x for r in csvio.read_csv_report(spark, path).collect()) == ["new"] * 3
+    superseded = [os.path.join(d, "report") for d in glob.glob(f"{tmp_root}/replaced/_superseded/*")]
+    assert len(superseded) == 1
+    assert [r.x for r in csvio.read_csv_report(spark, superseded[0]).collect()] == ["old"] * 2
