@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from crashlens import schemas
 from crashlens.operators import descending
 from crashlens.plans import reports as r
-from crashlens.sources.csv import read_csv_report, write_csv_folder
+from crashlens.sources.csv import CSV_OPTIONS, read_csv_report, write_csv_folder
 from crashlens.sources.publish import input_signature, publish, read_manifest, side_folder, write_manifest
 from crashlens.sources.tables import crash_tables
 from crashlens.sources.workspace import fresh_folder
@@ -63,8 +63,12 @@ def _stored_rows(spark: SparkSession, folder: str) -> int:
 def _write_report(spark, tables, report_id: int, output, signature: str, run_id: str) -> None:
     target = report_folder(output, report_id)
     staged = side_folder(target, "_staging", run_id)
-    write_csv_folder(REPORTS[report_id](spark, tables), staged)
-    write_manifest(spark, staged, report_id, _stored_rows(spark, staged), signature, run_id)
+    report = REPORTS[report_id](spark, tables)
+    write_csv_folder(report, staged)
+    # The columns are known, so the count reads the files without a header-inference pass.
+    text_schema = ", ".join(f"`{c}` string" for c in report.columns)
+    rows = spark.read.schema(text_schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(staged).count()
+    write_manifest(spark, staged, report_id, rows, signature, run_id)
     publish(spark, staged, target, side_folder(target, "_superseded", run_id))
 
 
