@@ -19,8 +19,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 8192
 #: Documents of one source whose word counts one task adds up.
-RUN_DOCUMENTS = 50_000
+RUN_DOCUMENTS = 10_000
 SHUFFLE_ROUNDS = 16
+#: Slots that one task fills.
+TASK_SLOTS = 50_000
 
 
 def word_count(text: Column) -> Column:
@@ -125,7 +127,7 @@ class Mix:
 
     def placements(self, shard_blocks: int = SHARD_BLOCKS) -> DataFrame:
         """The mix itself: ``shard, position, mix_source, mix_block``, one row per slot."""
-        slots = self.sources.sparkSession.range(self.slots)
+        slots = self.sources.sparkSession.range(0, self.slots, 1, self.slots // TASK_SLOTS + 1)
         drawn = slots.withColumn("draw", _shuffled(F.col("id"), F.lit(self.slots), self.seed))
         # A source owns a range of draws. Both sides name the stretches of draws that they touch,
         # so that the range can be found by an equality join.

@@ -93,10 +93,13 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """The words of texts that stand back to back in ``data``."""
+def split_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> Words:
+    """The words of texts that stand back to back in ``data``.
+
+    ``between`` says for each of the 256 bytes whether it separates words.
+    """
     space = np.ones(len(data) + 2, dtype=bool)
-    space[1:-1] = _SPACE[data]
+    space[1:-1] = between[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     starts = np.flatnonzero(~space[1:-1] & (space[:-2] | edge[:-1]))
