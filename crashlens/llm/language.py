@@ -24,7 +24,8 @@ from crashlens.llm.storage import documents
 from crashlens.llm.words import Words, portions, range_hashes, split_words, utf8
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
-SAMPLE_DOCUMENTS = 300
+SAMPLE_DOCUMENTS = 150
+MOST_LANGUAGES = 10_000
 UNDETERMINED = "und"
 
 _PIECE_BYTES = 16
@@ -194,11 +195,12 @@ def learn_languages(
 
     About ``sample_documents`` documents of each language are used, chosen by the hash of their
     text; that bounds what reaches the driver, which is a count per distinct word of the sample.
+    Of more than ``MOST_LANGUAGES`` labels, the most frequent are learned.
     """
     usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text")
-    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("size")).orderBy(F.desc("size"), "lang").limit(MOST_LANGUAGES)
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sample = usable.join(sizes, "lang").where(chance * F.col("size") < sample_documents)
+    sample = usable.join(F.broadcast(sizes), "lang").where(chance * F.col("size") < sample_documents)
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
     rows = sample.select("lang", word.alias("word")).groupBy("lang", "word").count().collect()
     counts: dict[str, dict[str, int]] = {}
@@ -230,7 +232,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None, keep: tuple[
             score = np.zeros(len(text))
             if model is not None:
                 lettered = pc.fill_null(pc.match_substring_regex(text, r"\pL"), False).to_numpy(zero_copy_only=False)
-                for start, end, data, offsets in portions(pc.utf8_lower(text), 1 << 22):
+                for start, end, data, offsets in portions(pc.utf8_lower(text), 1 << 21):
                     sums = model.text_scores(_short(split_words(data, offsets, _NO_LETTER)))
                     best = sums.argmax(axis=1)
                     share = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)

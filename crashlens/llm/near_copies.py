@@ -250,6 +250,17 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     )
 
 
+def without_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``docs`` with one document of each group of near copies, all columns kept.
+
+    The one with the smallest id stays. Rows without an id can't be told apart by it and all stay;
+    of rows that repeat an id, all stay or go together.
+    """
+    grouped = group_near_copies(docs, similarity)
+    gone = grouped.where(F.col("doc_id") != F.col("class_id")).select(F.col("doc_id").alias("copy_id")).distinct()
+    return docs.join(gone, docs["doc_id"] == gone["copy_id"], "left_anti")
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return group_near_copies(documents(spark, folder))

@@ -47,6 +47,14 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
+def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """The hash of every run of ``size`` bytes, as ``range_hashes`` gives it."""
+    up, down = _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTES[data] * up[: len(data)], out=sums[1:])
+    return mixed((sums[size:] - sums[:-size]) * down[: len(sums) - size])
+
+
 @dataclass
 class Words:
     """The words of some texts: word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the
