@@ -101,15 +101,20 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> Words:
+def split_words(
+    data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE, cuts: np.ndarray | None = None
+) -> Words:
     """The words of texts that stand back to back in ``data``.
 
-    ``between`` says for each of the 256 bytes whether it separates words.
+    ``between`` says for each of the 256 bytes whether it separates words. At the positions
+    ``cuts`` a new word begins in any case.
     """
     space = np.ones(len(data) + 2, dtype=bool)
     space[1:-1] = between[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
+    if cuts is not None:
+        edge[cuts] = True
     starts = np.flatnonzero(~space[1:-1] & (space[:-2] | edge[:-1]))
     ends = np.flatnonzero(~space[1:-1] & (space[2:] | edge[1:])) + 1
     return Words(data, starts, ends, np.searchsorted(starts, offsets))
