@@ -17,7 +17,7 @@ import numpy as np
 
 BLOCK_IDS = 1024
 
-_HEAD = struct.Struct("<4sQII")  # format, ids, blocks, ids per block
+_HEAD = "<4sQII"  # format, ids, blocks, ids per block
 _FORMAT = b"ids1"
 _U64 = np.uint64
 _WORD = _U64(32)
@@ -156,7 +156,7 @@ def encode_ids(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> bytes:
         raise ValueError("a block has 1 to 1024 ids")
     blocks = -(-len(ids) // block_ids)
     length = -(-len(ids) // blocks) if blocks else 0
-    head = _HEAD.pack(_FORMAT, len(ids), blocks, length)
+    head = struct.pack(_HEAD, _FORMAT, len(ids), blocks, length)
     if not blocks:
         return head
     table = np.zeros(blocks * length, dtype=np.int64)
@@ -189,12 +189,12 @@ def _filled(values: np.ndarray, sizes: np.ndarray, room: int) -> np.ndarray:
 
 def decode_ids(data: bytes) -> np.ndarray:
     """The ids given to ``encode_ids``; ValueError if a block doesn't match its checksum."""
-    form, count, blocks, length = _HEAD.unpack_from(data)
+    form, count, blocks, length = struct.unpack_from(_HEAD, data)
     if form != _FORMAT:
         raise ValueError("not a block of token ids")
     if not blocks:
         return np.zeros(0, dtype=np.uint32)
-    numbers = np.frombuffer(data, dtype="<u4", offset=_HEAD.size)
+    numbers = np.frombuffer(data, dtype="<u4", offset=struct.calcsize(_HEAD))
     index = numbers[: 3 * blocks].reshape(3, blocks).astype(np.int64)
     fresh = numbers[3 * blocks : 3 * blocks + index[1].sum()]
     words = numbers[3 * blocks + index[1].sum() :]
