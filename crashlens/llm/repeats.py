@@ -25,7 +25,7 @@ from crashlens.llm.storage import documents, stored
 from crashlens.llm.words import portions, range_hashes, rolling_hashes
 
 LENGTH = 50
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 #: Text whose first digits one group of the sort takes.
 GROUP_BYTES = 16 << 20
 MOST_GROUPS = 1 << 16
@@ -68,7 +68,7 @@ class _Chunk:
 
     def stretches(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Runs of strings with the same first digit: the digit, and the bytes they cover."""
-        found, at, step = [], 0, 1 << 21
+        found, at, step = [], 0, 1 << 20
         while at < len(self.offsets) - 1:
             to = max(at + 1, int(np.searchsorted(self.offsets, self.offsets[at] + step, side="right")) - 1)
             low = self.offsets[at]

@@ -18,6 +18,7 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | _U64(1)
+_SLICE_BYTES = 1 << 22
 _POWERS: list[np.ndarray] = []
 
 
@@ -40,7 +41,16 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each ``data[start:end]``; equal bytes have equal hashes."""
+    """A 64-bit hash of each ``data[start:end]``; equal bytes have equal hashes.
+
+    Much data is taken in slices, which are small if ``starts`` is in order.
+    """
+    if len(data) > _SLICE_BYTES and len(starts):
+        low, high = int(starts.min()), int(ends.max())
+        if high - low > _SLICE_BYTES and len(starts) > 1:
+            half = len(starts) // 2
+            return np.concatenate([range_hashes(data, starts[part], ends[part]) for part in (slice(half), slice(half, None))])
+        data, starts, ends = data[low:high], starts - low, ends - low
     up, down = _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTES[data] * up[: len(data)], out=sums[1:])
