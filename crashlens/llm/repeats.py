@@ -27,21 +27,32 @@ from crashlens.llm.words import portions, range_hashes, rolling_hashes
 LENGTH = 50
 CHUNK_BYTES = 8 << 20
 #: Text whose first digits one group of the sort takes.
-GROUP_BYTES = 16 << 20
-MOST_GROUPS = 1 << 16
+GROUP_BYTES = 4 << 20
+MOST_GROUPS = 1 << 20
 
 _SEED = 24  # bytes of the substrings that give the first digit
 _LAST = np.iinfo(np.int64).max
 
 
-def _packed(*arrays: np.ndarray) -> bytes:
-    return pa.compress(b"".join(np.ascontiguousarray(a).tobytes() for a in arrays), codec="zstd", asbytes=True)
+def _packed(data: np.ndarray) -> bytes:
+    return pa.Codec("zstd", compression_level=7).compress(data.tobytes(), asbytes=True)
 
 
 def _unpacked(data: pa.Scalar, size: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(data.as_buffer(), decompressed_size=size, codec="zstd"), dtype=np.uint8)
 
 
+def _packed_numbers(*rows: np.ndarray) -> bytes:
+    """Rows of numbers, byte by byte: the high bytes of small numbers then take no room."""
+    table = np.array(rows, dtype="<i8")
+    return _packed(np.ascontiguousarray(table.view(np.uint8).reshape(len(rows), -1, 8).transpose(0, 2, 1)))
+
+
+def _unpacked_numbers(data: pa.Scalar, rows: int, size: int) -> np.ndarray:
+    table = _unpacked(data, 8 * rows * size).reshape(rows, 8, size).transpose(0, 2, 1)
+    return np.ascontiguousarray(table).view("<i8").reshape(rows, size)
+
+
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents put together to chunks that one step handles as a whole."""
     number = TaskContext.get().partitionId() << 32
@@ -102,6 +113,12 @@ def _keys(digits: np.ndarray, groups: int) -> np.ndarray:
     return ((digits >> np.uint64(32)) % np.uint64(groups)) << np.uint64(32) | (digits & np.uint64(0xFFFFFFFF))
 
 
+def _steps(values: np.ndarray) -> np.ndarray:
+    """Differences of the low halves of keys, or of document numbers; their sums give them back."""
+    values = values & np.uint64(0xFFFFFFFF) if values.dtype == np.uint64 else values
+    return np.diff(values.astype(np.int64), prepend=0)
+
+
 def _by_group(keys: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """``(group, from, to)`` over sorted keys."""
     group = (keys >> np.uint64(32)).astype(np.int64)
@@ -143,7 +160,7 @@ _SPANS = "chunk long, found long, spans binary"
 
 
 def _spans(chunk: int, start: np.ndarray, end: np.ndarray) -> dict:
-    return {"chunk": chunk, "found": len(start), "spans": _packed(start.astype(np.int64), end.astype(np.int64))}
+    return {"chunk": chunk, "found": len(start), "spans": _packed_numbers(start, end - start)}
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -168,7 +185,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 chunk = _Chunk(batch, at)
                 keys = np.unique(_keys(chunk.stretches(length)[0], groups))
                 rows = [
-                    (group, chunk.number, b - a, _packed(np.diff(keys[a:b].astype(np.uint32), prepend=np.uint32(0))))
+                    (group, chunk.number, b - a, _packed_numbers(_steps(keys[a:b])))
                     for group, a, b in _by_group(keys)
                 ]
                 if rows:
@@ -179,11 +196,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def repeated_digits(table: pa.Table) -> pa.Table:
         """The first digits that several chunks have, for each of them."""
         found = table["found"].to_pylist()
-        values = [np.cumsum(_unpacked(d, 4 * n).view(np.uint32), dtype=np.uint32) for d, n in zip(table["digits"], found)]
+        values = [np.cumsum(_unpacked_numbers(d, 1, n)[0]) for d, n in zip(table["digits"], found)]
         every = np.sort(np.concatenate(values))
         several = np.unique(every[1:][every[1:] == every[:-1]])
         kept = [v[np.isin(v, several, assume_unique=True)] for v in values]
-        packed = [_packed(k) for k in kept]
+        packed = [_packed_numbers(_steps(k)) for k in kept]
         return pa.table(
             {"part": table["part"], "chunk": table["chunk"], "found": pa.array([len(k) for k in kept], pa.int64()),
              "digits": pa.array(packed, pa.binary())}
@@ -195,7 +212,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         digit, start, end = chunk.stretches(length)
         keys = _keys(digit, groups)
         shared = [
-            _unpacked(d, 4 * n).view(np.uint32).astype(np.uint64) | np.uint64(part << 32)
+            np.cumsum(_unpacked_numbers(d, 1, n)[0]).astype(np.uint64) | np.uint64(part << 32)
             for part, n, d in zip(right["part"].to_pylist(), right["found"].to_pylist(), right["digits"])
             if n
         ]
@@ -210,7 +227,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             _, same = np.unique(range_hashes(chunk.data, start, end), return_inverse=True)
             known = _covered(order, same)[0]
             if known.any():
-                spans = _packed(start[known], end[known])
+                spans = _packed_numbers(start[known], end[known] - start[known])
                 rows.append((chunk.number % groups, chunk.number, int(known.sum()), -1, spans, b""))
             keys, start, end, order = (x[~known] for x in (keys, start, end, order))
             sort = np.argsort(keys, kind="stable")
@@ -218,7 +235,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             for group, a, b in _by_group(keys):
                 size = end[a:b] - start[a:b]
                 at = np.repeat(start[a:b] - np.cumsum(size) + size, size) + np.arange(size.sum())
-                meta = _packed(keys[a:b], order[a:b], start[a:b], end[a:b])
+                meta = _packed_numbers(_steps(keys[a:b]), _steps(order[a:b]), start[a:b], size)
                 rows.append((group, chunk.number, b - a, int(size.sum()), meta, _packed(chunk.data[at])))
         types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
         columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types]
@@ -232,13 +249,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             if size < 0:
                 out.append({"chunk": chunk, "found": found, "spans": table["meta"][row].as_py()})
                 continue
-            meta.append(_unpacked(table["meta"][row], 32 * found).view(np.int64).reshape(4, found))
+            numbers = _unpacked_numbers(table["meta"][row], 4, found)
+            meta.append(np.concatenate([np.cumsum(numbers[:2], axis=1), numbers[2:]]))
             data.append(_unpacked(table["data"][row], size))
             owner.append(np.full(found, chunk))
         if meta:
-            (key, order, start, end), text, chunk = np.concatenate(meta, axis=1), np.concatenate(data), np.concatenate(owner)
-            size = end - start
-            at = np.cumsum(size) - size
+            (key, order, start, size), text, chunk = np.concatenate(meta, axis=1), np.concatenate(data), np.concatenate(owner)
+            end, at = start + size, np.cumsum(size) - size
             _, same = np.unique(range_hashes(text, at, at + size), return_inverse=True)
             whole = _covered(order, same)[0]
             spans = [(chunk[whole], start[whole], end[whole])]
@@ -269,9 +286,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         chunk = _Chunk(left)
         change = np.zeros(len(chunk.data) + 1, dtype=np.int32)
         for found, spans in zip(right["found"].to_pylist(), right["spans"]):
-            start, end = _unpacked(spans, 16 * found).view(np.int64).reshape(2, found)
+            start, size = _unpacked_numbers(spans, 2, found)
             np.add.at(change, start, 1)
-            np.add.at(change, end, -1)
+            np.add.at(change, start + size, -1)
         gone = np.cumsum(change[:-1]) > 0
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
@@ -294,7 +311,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shared = digits.groupBy("part").applyInArrow(repeated_digits, "part int, chunk long, found long, digits binary")
     by_chunk = chunks.groupBy("chunk")
     sent = by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(send, _SENT)
-    spans = stored(sent.groupBy("part").applyInArrow(sort, _SPANS), "repeated-spans")
+    spans = sent.groupBy("part").applyInArrow(sort, _SPANS)
     result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     return by_chunk.cogroup(spans.groupBy("chunk")).applyInArrow(cut, result)
 
