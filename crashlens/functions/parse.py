@@ -17,11 +17,14 @@ def age_years(c: Column) -> Column:
 def decimal_value(c: Column) -> Column:
     """A decimal number when the trimmed text is digits with at most one point, else NULL.
 
-    The value is a DECIMAL, so comparisons are exact (``0.08`` equals ``0.080``).
+    The value is a DECIMAL, so comparisons are exact (``0.08`` equals ``0.080``). Digits after the
+    twelfth decimal place are cut off, not rounded, so a value below a limit stays below it; a
+    number too large for the type becomes the largest that fits.
     """
     t = strip_white_space(c)
-    ok = t.rlike("^[0-9]*\\.?[0-9]*$") & t.rlike("[0-9]")
-    return F.when(ok, t.try_cast("decimal(38,12)"))
+    cut = F.regexp_replace(t, "(\\.[0-9]{12})[0-9]+$", "$1")
+    largest = F.lit("9" * 26).cast("decimal(38,12)")
+    return F.when(is_decimal_text(c), F.coalesce(cut.try_cast("decimal(38,12)"), largest))
 
 
 def is_decimal_text(c: Column) -> Column:

@@ -22,11 +22,14 @@ def strip_white_space(c: Column) -> Column:
 def normalise_text(c: Column) -> Column:
     """Trim, collapse inner runs of white space to one space, and upper-case.
 
-    Upper-casing is Unicode-aware and keeps accents (``í`` becomes ``Í``). An empty result
+    Upper-casing is Unicode-aware and keeps accents (``í`` becomes ``Í``). A letter whose upper case
+    would be several letters stays as it is (``ß`` doesn't become ``SS``). An empty result
     becomes NULL, so callers can drop rows with no text in one test.
     """
     collapsed = F.regexp_replace(strip_white_space(c), f"{WHITE_SPACE_CLASS}+", " ")
-    upper = F.upper(collapsed)
+    letters = F.transform(F.split(collapsed, ""), lambda x: F.when(F.length(F.upper(x)) > 1, x).otherwise(F.upper(x)))
+    whole = F.upper(collapsed)
+    upper = F.when(F.length(whole) == F.length(collapsed), whole).otherwise(F.array_join(letters, ""))
     return F.when(upper != "", upper)
 
 

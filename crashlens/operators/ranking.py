@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.sources.workspace import fresh_folder
+
 
 def descending(measure: str, *keys: str) -> list[Column]:
     """Order by ``measure`` descending, then each key ascending, NULL last throughout."""
@@ -39,23 +41,23 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "rank", star
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add a 1-based position under ``order`` to a relation of any size, without one big task.
 
-    The rows are range-partitioned and sorted within each partition; a row's position inside its
-    partition comes from ``monotonically_increasing_id`` (partition index in the high bits, row
-    index in the low 33 bits), and the sizes of all earlier partitions, a table with one row per
-    partition, are added to it. Both branches read the same range exchange, which Spark plans
-    once and reuses, so they agree on the placement of every row. Being a user repartition, the
-    exchange is never turned into a local (per-mapper) read by adaptive execution, and any
-    coalescing of its partitions is computed from the same statistics for both readers.
+    The rows are range-partitioned, sorted within each partition and stored once in the scratch
+    folder with their partition and their place in it. The sizes of all earlier partitions, a table
+    with one row per partition, are then added to the place. Both are read from the stored rows, so
+    they agree on where each row is.
     """
     low_bits = (1 << 33) - 1
     # Without a fixed count, adaptive execution sizes the range exchange to the data.
     spread = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    ranged = (
+    placed = (
         spread.sortWithinPartitions(*order)
         .withColumn("_id", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_id", 33))
         .withColumn("_local", F.col("_id").bitwiseAND(F.lit(low_bits)))
     )
+    path = fresh_folder(df.sparkSession, "ranked")
+    placed.write.parquet(path)
+    ranged = df.sparkSession.read.schema(placed.schema).parquet(path)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

@@ -3,8 +3,7 @@
 Each estimate is computed in one or two passes with bounded memory per task and merged partial
 results, so its cost grows linearly with the extracts and no group is gathered in one place:
 
-* distinct crashes per make: HyperLogLog++ sketches (``approx_count_distinct``), with exact counts
-  for groups whose estimate is small;
+* distinct crashes per make: theta sketches, which are exact for small groups;
 * heavy driver zip codes: a frequent-items sketch proposes at most ``1 / support`` candidates, and
   one counting pass measures them exactly;
 * driver age quantiles: Greenwald-Khanna summaries (``percentile_approx``).
@@ -24,28 +23,16 @@ from crashlens.sources.tables import crash_tables
 PERSON_KEY = schemas.PERSON_KEY
 
 
-def approx_distinct_crashes_by_make(
-    spark: SparkSession, source, relative_error: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
+def approx_distinct_crashes_by_make(spark: SparkSession, source, sketch_bits: int = 14) -> DataFrame:
     """Estimated distinct crashes per make (NULL make a group), within a few percent.
 
-    ``relative_error`` is the sketch's standard error; the answer is within 5 % for any error up
-    to 0.01. Makes whose estimate is under ``exact_below`` are recounted exactly over their own
-    rows only, so small groups, where a sketch's rounding shows most, are never off.
+    A theta sketch keeps up to ``2 ** sketch_bits`` hashes per make: makes with fewer crashes are
+    counted exactly, the others with a standard error under one percent. Tasks send sketches, not
+    rows, so a make that holds most units is no burden to any of them.
     """
-    units = crash_tables(spark, source).units.select("VEH_MAKE_ID", "CRASH_ID")
-    estimates = units.groupBy("VEH_MAKE_ID").agg(
-        F.approx_count_distinct("CRASH_ID", relative_error).alias("_estimate")
-    )
-    small = estimates.where(F.col("_estimate") < exact_below).select(F.col("VEH_MAKE_ID").alias("_make"))
-    small_rows = units.join(small, units["VEH_MAKE_ID"].eqNullSafe(small["_make"]), "left_semi")
-    exact = small_rows.distinct().groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("_exact")).withColumnRenamed(
-        "VEH_MAKE_ID", "_make"
-    )
-    joined = estimates.join(exact, estimates["VEH_MAKE_ID"].eqNullSafe(exact["_make"]), "left")
-    return joined.select(
-        "VEH_MAKE_ID", F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double").alias("crashes_estimate")
-    )
+    units = crash_tables(spark, source).units
+    sketches = units.groupBy("VEH_MAKE_ID").agg(F.theta_sketch_agg("CRASH_ID", sketch_bits).alias("_crashes"))
+    return sketches.select("VEH_MAKE_ID", F.theta_sketch_estimate("_crashes").cast("double").alias("crashes_estimate"))
 
 
 def approx_top_driver_zips(

@@ -111,7 +111,9 @@ def write_validated_copies(spark: SparkSession, source, output_root: str) -> dic
 
 def read_validated(spark: SparkSession, output_root: str, table: str, status: str = "valid") -> DataFrame:
     """The valid copy (or the quarantine) of one table written by ``write_validated_copies``."""
-    stored = spark.read.parquet(f"{output_root.rstrip('/')}/{table}")
+    # With the schema given, the copy of an empty table can be read as well.
+    columns = schemas.struct_type(table).add("status", "string")
+    stored = spark.read.schema(columns).parquet(f"{output_root.rstrip('/')}/{table}")
     return stored.where(F.col("status") == status).drop("status")
 
 

@@ -270,12 +270,12 @@ def towed_units_by_firm(spark: SparkSession, source) -> DataFrame:
     empty, or the ``NA`` sentinel) are left out. ``heavy_share`` is heavy units over units.
     """
     units = distinct_by_key(
-        crash_tables(spark, source).units.where(F.col("VEH_TRANSP_NAME") != "NA"),
+        crash_tables(spark, source).units.where(F.col("VEH_TRANSP_NAME").isNotNull()),
         UNIT_KEY, ["VEH_TRANSP_NAME", "VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID"],
     )
     heavy = p.definitely((damage_level(F.col("VEH_DMAG_SCL_1_ID")) > 4) | (damage_level(F.col("VEH_DMAG_SCL_2_ID")) > 4))
     firms = units.select("CRASH_ID", normalise_text(F.col("VEH_TRANSP_NAME")).alias("towing_firm"), heavy.alias("_heavy"))
-    per_crash = firms.where(F.col("towing_firm").isNotNull()).groupBy("towing_firm", "CRASH_ID").agg(
+    per_crash = firms.where(F.col("towing_firm") != "NA").groupBy("towing_firm", "CRASH_ID").agg(
         F.count(F.lit(1)).alias("_units"), count_where(F.col("_heavy")).alias("_heavy_units")
     )
     counts = per_crash.groupBy("towing_firm").agg(

@@ -13,6 +13,7 @@ values (RFC 4180), so other tools read the files too.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +38,25 @@ def read_text_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     """Read a headed CSV file or folder with every column as text; an empty field is NULL.
 
     ``multi_line`` allows quoted values that span lines; set it to false for very large single
-    files whose values never do, so Spark can split them across tasks.
+    files whose values never do, so Spark can split them across tasks. Files of a folder may order
+    their columns differently: each is read by its own header.
     """
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+    )
+    first = lines.where(F.col("block") == 0).groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    headers = [row["header"] for row in first.select("header").distinct().collect()]
+    if len(headers) < 2:
+        return reader.csv(path)
+    parts = []
+    for header in sorted(headers):
+        files = [row["file"] for row in first.where(F.col("header") == header).select("file").collect()]
+        parts.append(reader.csv(files))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def type_by_header(df: DataFrame, table: str) -> DataFrame:
@@ -122,8 +139,8 @@ def write_csv_report(df: DataFrame, path: str) -> None:
 
 
 def read_csv_report(spark: SparkSession, path: str) -> DataFrame:
-    """Read a report folder back, every column as text."""
-    return read_text_csv(spark, path, multi_line=True)
+    """Read a report folder back, every column as text. Empty text and NULL stay apart."""
+    return spark.read.options(**CSV_OPTIONS, multiLine="true", nullValue="\u0001", emptyValue="").csv(path)
 
 
 def csv_round_trip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -95,40 +95,31 @@ def replace_folder(spark: SparkSession, target: str, write: Callable[[str], None
     publish(spark, staged, target.rstrip("/"), side_folder(target, "_superseded", run_id))
 
 
-def publish_once(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
+def publish_once(spark: SparkSession, target: str, write: Callable[[str], None]) -> bool:
     """Create the folder ``target`` from what ``write`` stores, unless it already exists.
 
     Folders appear only by rename, so an existing one is complete: writing the same content again
-    (a replayed streaming batch) is skipped, which makes the write idempotent.
+    (a replayed streaming batch) is skipped, which makes the write idempotent. Returns whether
+    ``write`` was called.
     """
     if path_exists(spark, target):
-        return
+        return False
     staged = side_folder(target, "_staging", uuid.uuid4().hex[:12])
     write(staged)
     if not path_exists(spark, target):
         rename(spark, staged, target)
+    return True
 
 
 def input_signature(frames: dict[str, DataFrame]) -> str:
     """A fingerprint of the input tables, to tell whether stored results are still current.
 
-    File-based tables are fingerprinted by their files' paths, sizes and modification times (a
-    metadata listing, no data read); other tables by their rows. Either way the fingerprint is a
-    count and an order-independent sum of 64-bit hashes, computed as a distributed aggregate.
+    The fingerprint is the number of rows and a sum of their 64-bit hashes, whatever their order. It
+    is taken from the rows themselves, since a filtered or doubled table may read the same files.
     """
     parts = []
     for name in sorted(frames):
         df = frames[name]
-        files = sorted(df.inputFiles())
-        if files:
-            spark = df.sparkSession
-            meta = spark.read.format("binaryFile").load(files).select(
-                F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h")
-            )
-            row = meta.agg(F.count(F.lit(1)), F.sum("h")).first()
-            digest = f"files={row[0]};hash={row[1]}"
-        else:
-            row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
-            digest = f"rows={row[0]};hash={row[1]}"
-        parts.append(f"{name}={digest}")
+        row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+        parts.append(f"{name}=rows={row[0]};hash={row[1]}")
     return ";".join(parts)

@@ -35,12 +35,14 @@ def changelog_writer(target: str):
     Used with the ``update`` output mode: each micro-batch holds only the groups whose running
     value changed, with their new values, so the cost per batch follows the batch, not the whole
     state. The rows go to ``batch=<id>``, which appears only once complete (staged, then renamed);
-    a batch replayed after a failure finds it there and writes nothing, so no copy is added.
+    a batch replayed after a failure finds it there and stores nothing, so no copy is added. It is
+    still computed, because the state of the running aggregate has to be committed.
     """
     root = target.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        publish_once(batch.sparkSession, f"{root}/batch={batch_id}", batch.write.parquet)
+        if not publish_once(batch.sparkSession, f"{root}/batch={batch_id}", batch.write.parquet):
+            batch.write.format("noop").mode("overwrite").save()
 
     return write
 
