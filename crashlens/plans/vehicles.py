@@ -263,6 +263,27 @@ GROUP BY n
 """
 
 
+def towing_destinations(spark: SparkSession, source) -> DataFrame:
+    """Distinct units per towing destination and firm, and those damaged above level 4.
+
+    Both names are normalised for case and spacing; ``NA`` and empty text are NULL. Units without
+    a destination are left out; those without a firm are a group.
+    """
+    units = distinct_by_key(
+        crash_tables(spark, source).units.where(F.col("VEH_TRANSP_DEST").isNotNull()),
+        UNIT_KEY, ["VEH_TRANSP_DEST", "VEH_TRANSP_NAME", "VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID"],
+    )
+    heavy = p.definitely((damage_level(F.col("VEH_DMAG_SCL_1_ID")) > 4) | (damage_level(F.col("VEH_DMAG_SCL_2_ID")) > 4))
+    named = units.select(
+        F.nullif(normalise_text(F.col("VEH_TRANSP_DEST")), F.lit("NA")).alias("towing_destination"),
+        F.nullif(normalise_text(F.col("VEH_TRANSP_NAME")), F.lit("NA")).alias("towing_firm"),
+        heavy.alias("_heavy"),
+    )
+    return named.where(F.col("towing_destination").isNotNull()).groupBy("towing_destination", "towing_firm").agg(
+        F.count(F.lit(1)).alias("units"), count_where(F.col("_heavy")).cast("long").alias("heavy_units")
+    )
+
+
 def towed_units_by_firm(spark: SparkSession, source) -> DataFrame:
     """Per towing firm: distinct units towed, distinct crashes, and units damaged above level 4.
 
