@@ -1,9 +1,10 @@
 """Compression of token ids by adaptive prediction and range coding.
 
 Ids are cut into blocks of equal length, and every block starts with an empty model, so blocks can
-be read on their own. Three predictions are weighed by how well each did so far in the block: the
-id that followed the last two ids before, the id that followed the last one, and the frequencies of
-all ids. The range coder then spends few bits on what the model expects.
+be read on their own. A block lists its different ids once, in order of appearance, and codes the
+place of each id in that list. Three predictions are mixed, each weighed by how well it did so far
+in the block: what followed the last two ids before, what followed the last one, and the
+frequencies of all ids. The range coder then spends few bits on what the model expects.
 
 A step handles one id of every block at once, as numpy operations over all blocks.
 """
@@ -14,17 +15,20 @@ import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 
 BLOCK_IDS = 1024
 
-_HEAD = "<4sQII"  # format, ids, blocks, ids per block
-_FORMAT = b"ids1"
+_HEAD = "<4sQIII"  # format, ids, blocks, ids per block, bytes per listed id
+_FORMAT = b"ids2"
 _U64 = np.uint64
 _WORD = _U64(32)
 _MASK = _U64(0xFFFFFFFF)
-_CHOICE_BITS = 16
-_SIDE = 32  # frequencies are kept as 32 sums of 32 counts each
-_SLOTS = 1024  # remembered successors per block
+#: An interval never gets smaller than this; the model's totals stay far below it.
+_LEAST = _U64(1 << 30)
+_TRUST_BITS = 12
+_TRUST = 1 << _TRUST_BITS
+_TRUST_PACE = 5
 
 
 class _Coder:
@@ -40,30 +44,35 @@ class _Coder:
             self.code = words[:, 0].astype(np.uint64) << _WORD | words[:, 1]
             self.at += 2
 
-    def value(self, blocks: np.ndarray, total: np.ndarray) -> np.ndarray:
-        """Where in ``0 .. total - 1`` the code of each block lies."""
-        return np.minimum((self.code[blocks] - self.low[blocks]) // (self.range[blocks] // total), total - _U64(1))
+    def divide(self, total: np.ndarray) -> None:
+        """Cuts the interval of each block into ``total`` equal units."""
+        self.unit = self.range // total.view(np.uint64)
 
-    def narrow(self, blocks: np.ndarray, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
-        unit = self.range[blocks] // total
-        low, wide = self.low[blocks] + unit * start, unit * size
-        settled = (low ^ (low + (wide - _U64(1)))) >> _WORD == 0
+    def value(self, total: np.ndarray) -> np.ndarray:
+        """The unit in which the code of each block lies."""
+        return np.minimum(((self.code - self.low) // self.unit).view(np.int64), total - 1)
+
+    def narrow(self, start: np.ndarray, size: np.ndarray) -> None:
+        """Goes on with ``size`` units from ``start`` on."""
+        low = self.low + self.unit * start.view(np.uint64)
+        wide = self.unit * size.view(np.uint64)
+        settled = (low ^ (low + (wide - _U64(1)))) <= _MASK
         # A small interval across a word boundary is cut off there, which settles its first word.
-        small = ~settled & (wide < _U64(1 << 24))
-        if small.any():
-            wide = np.where(small, (~low + _U64(1)) & _MASK, wide)
-            settled |= small
-        full = np.flatnonzero(settled)
-        if len(full):
-            own = blocks[full]
+        small = np.flatnonzero((wide < _LEAST) & ~settled)
+        if len(small):
+            wide[small] = (~low[small] + _U64(1)) & _MASK
+            settled[small] = True
+        own = np.flatnonzero(settled)
+        if len(own):
+            top = low[own]
             if self.reading:
                 self.code[own] = self.code[own] << _WORD | self.words[own, self.at[own]]
             else:
-                self.words[own, self.at[own]] = low[full] >> _WORD
+                self.words[own, self.at[own]] = top >> _WORD
             self.at[own] += 1
-            low[full] <<= _WORD
-            wide[full] = np.minimum(wide[full], _MASK) << _WORD
-        self.low[blocks], self.range[blocks] = low, wide
+            low[own] = top << _WORD
+            wide[own] = np.minimum(wide[own], _MASK) << _WORD
+        self.low, self.range = low, wide
 
     def finish(self) -> None:
         every = np.arange(len(self.low))
@@ -72,81 +81,93 @@ class _Coder:
             self.at += 1
 
 
-def _run(coder: _Coder, ids: np.ndarray, ranks: np.ndarray, fresh: np.ndarray) -> None:
-    """Codes all ids. ``fresh`` lists the different ids of each block in order of appearance.
+class _Frequencies:
+    """How often each place was coded, by block.
 
-    When writing, ``ids`` and ``ranks`` (the place of each id in ``fresh``) are given; when
-    reading, ``ids`` is filled.
+    The counts are brought up to date now and then. Places listed since then count once each, and
+    the next new one counts a quarter of all that are known. Only ``searched`` ones can ``find``.
     """
-    length, blocks = ids.shape
-    every = np.arange(blocks)
-    after_one = np.full((blocks, _SLOTS), -1, dtype=np.int32)
-    after_two = np.full((blocks, _SLOTS), -1, dtype=np.int32)
-    hits, tries = np.zeros((2, blocks), dtype=np.int64), np.zeros((2, blocks), dtype=np.int64)
-    sums = np.zeros((blocks, _SIDE), dtype=np.uint16)  # running totals of the sums
-    counts = np.zeros((blocks, _SIDE, _SIDE), dtype=np.uint16)  # running totals within each sum
-    # Row i adds one to the running totals from i on.
-    one_more = (np.arange(_SIDE) >= np.arange(_SIDE)[:, None]).astype(np.uint16)
-    seen, known = np.zeros(blocks, dtype=np.int64), np.zeros(blocks, dtype=np.int64)
-    last, before = np.zeros(blocks, dtype=np.int64), np.zeros(blocks, dtype=np.int64)
-    choices = _U64(1 << _CHOICE_BITS)
+
+    def __init__(self, places: np.ndarray, searched: bool):
+        self.places, self.searched = places, searched
+        self.base = np.arange(places.shape[1]) * BLOCK_IDS
+        self.counts = np.zeros(places.shape[1] * BLOCK_IDS, dtype=np.int16)
+        self.counted, self.due = 0, 16
+        self.known = np.zeros(places.shape[1], dtype=np.int64)
+        self.known_then = self.known
+        self.below = self.counts
+        self.sorted = np.zeros(1, dtype=np.int16)
+
+    def total(self, step: int) -> np.ndarray:
+        if step >= self.due:
+            self._count(step)
+        return self.counted + self.known - self.known_then + self.known // 4 + 1
+
+    def _count(self, step: int) -> None:
+        for row in self.places[self.counted : step]:
+            self.counts[self.base + row] += 1
+        table = self.counts.reshape(-1, BLOCK_IDS)
+        self.below = (np.cumsum(table, axis=1, dtype=np.int16) - table).ravel()
+        if self.searched:
+            self.sorted = np.sort(self.places[:step].T.astype(np.int16), axis=1, kind="stable").ravel()
+        self.counted, self.due, self.known_then = step, step + max(16, step // 2), self.known.copy()
+        self.begin = np.arange(len(self.base)) * step
+
+    def find(self, value: np.ndarray) -> np.ndarray:
+        """The place whose share of the total has ``value``."""
+        later = self.known_then + np.minimum(value - self.counted, self.known - self.known_then)
+        if not self.counted:
+            return later
+        return np.where(value < self.counted, self.sorted[self.begin + np.minimum(value, self.counted - 1)], later)
+
+    def share(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the share of ``place`` begins and how large it is."""
+        later, new = place >= self.known_then, place == self.known
+        at = self.base + place
+        start = np.where(later, self.counted + place - self.known_then, self.below[at])
+        size = np.where(later, np.where(new, self.known // 4 + 1, 1), self.counts[at])
+        self.known = self.known + new
+        return start, size
+
+
+def _run(coder: _Coder, places: np.ndarray) -> None:
+    """Codes ``places``, a row per step and a column per block, or fills it when reading."""
+    length, blocks = places.shape
+    frequencies = _Frequencies(places, searched=coder.reading)
+    base = frequencies.base
+    after_one = np.full(blocks * BLOCK_IDS, -1, dtype=np.int16)
+    after_two = np.full(blocks * BLOCK_IDS, -1, dtype=np.int16)
+    # The chance of each prediction, where it has one, in parts of _TRUST.
+    chance_two, chance_one = np.full((2, blocks), _TRUST // 2)
+    last, before = np.zeros((2, blocks), dtype=np.int64)
     for step in range(length):
-        one, two = last & (_SLOTS - 1), (last * 0x2F0B + before * 0x9E35) >> 3 & (_SLOTS - 1)
-        guess_two, guess_one = after_two[every, two], after_one[every, one]
+        one, two = base + last, base + ((last * 37 + before * 641) & (BLOCK_IDS - 1))
+        guess_two, guess_one = after_two[two], after_one[one]
         has_two, has_one = guess_two >= 0, (guess_one >= 0) & (guess_one != guess_two)
-        trust_two = np.where(has_two, 1 + 64000 * hits[0] // (tries[0] + 1), 0)
-        trust_one = np.where(has_one, 1 + (65000 - trust_two) * hits[1] // (tries[1] + 1), 0)
+        trust_two = (1 + chance_two) * has_two
+        trust_one = (1 + ((_TRUST - 2 - trust_two) * chance_one >> _TRUST_BITS)) * has_one
         both = trust_two + trust_one
+        total = frequencies.total(step)
+        guesses = both * total
+        coder.divide(total << _TRUST_BITS)
         if coder.reading:
-            value = coder.value(every, choices).astype(np.int64)
-            is_two, is_one = value < trust_two, (value >= trust_two) & (value < both)
-            now = np.where(is_two, guess_two, guess_one).astype(np.int64)
+            value = coder.value(total << _TRUST_BITS)
+            is_two, guessed = value < trust_two * total, value < guesses
+            is_one = guessed & ~is_two
+            place = frequencies.find(np.maximum(value - guesses, 0) // (_TRUST - both))
+            now = np.where(guessed, np.where(is_two, guess_two, guess_one), place)
+            places[step] = now
         else:
-            now = ids[step].astype(np.int64)
-            is_two = has_two & (guess_two == now)
-            is_one = has_one & (guess_one == now)
-        start = np.where(is_two, 0, np.where(is_one, trust_two, both))
-        size = np.where(is_two, trust_two, np.where(is_one, trust_one, (1 << _CHOICE_BITS) - both))
-        coder.narrow(every, start.astype(np.uint64), size.astype(np.uint64), choices)
-
-        rest = np.flatnonzero(~(is_two | is_one))
-        if len(rest):
-            total, novel = seen[rest], known[rest] // 4 + 1
-            every_count = (total + novel).astype(np.uint64)
-            tops = sums[rest]
-            if coder.reading:
-                value = coder.value(rest, every_count).astype(np.int64)
-                new = value >= total
-                top = np.minimum(np.count_nonzero(tops <= value.astype(np.uint16)[:, None], axis=1), _SIDE - 1)
-                top = np.where(new, known[rest] // _SIDE, top)
-            else:
-                rank = ranks[step, rest]
-                new = rank == known[rest]
-                top = rank // _SIDE
-            own = np.arange(len(rest))
-            below = np.where(top > 0, tops[own, top - 1], 0).astype(np.int64)
-            row = counts[rest, top]
-            if coder.reading:
-                low = np.minimum(np.count_nonzero(row <= (value - below).astype(np.uint16)[:, None], axis=1), _SIDE - 1)
-                low = np.where(new, known[rest] % _SIDE, low)
-                now[rest] = fresh[rest, top * _SIDE + low]
-            else:
-                low = rank % _SIDE
-            under = np.where(low > 0, row[own, low - 1], 0).astype(np.int64)
-            start = np.where(new, total, below + under)
-            size = np.where(new, novel, row[own, low] - under)
-            coder.narrow(rest, start.astype(np.uint64), size.astype(np.uint64), every_count)
-            sums[rest] = tops + one_more[top]
-            counts[rest, top] = row + one_more[low]
-            seen[rest] += 1
-            known[rest] += new
-        if coder.reading:
-            ids[step] = now
-        tries[0] += has_two
-        hits[0] += is_two
-        tries[1] += has_one & ~is_two
-        hits[1] += is_one
-        after_two[every, two] = after_one[every, one] = now
+            now = places[step]
+            is_two, is_one = has_two & (guess_two == now), has_one & (guess_one == now)
+            guessed = is_two | is_one
+        start, size = frequencies.share(now)
+        start = np.where(guessed, trust_two * is_one * total, guesses + (_TRUST - both) * start)
+        size = np.where(guessed, np.where(is_two, trust_two, trust_one) * total, (_TRUST - both) * size)
+        coder.narrow(start, size)
+        chance_two += (is_two * _TRUST - chance_two >> _TRUST_PACE) * has_two
+        chance_one += (is_one * _TRUST - chance_one >> _TRUST_PACE) * (has_one & ~is_two)
+        after_two[two] = after_one[one] = now.astype(np.int16)
         before, last = last, now
 
 
@@ -156,28 +177,24 @@ def encode_ids(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> bytes:
         raise ValueError("a block has 1 to 1024 ids")
     blocks = -(-len(ids) // block_ids)
     length = -(-len(ids) // blocks) if blocks else 0
-    head = struct.pack(_HEAD, _FORMAT, len(ids), blocks, length)
+    listed = "<u2" if len(ids) and ids.max() < 1 << 16 else "<u4"
+    head = struct.pack(_HEAD, _FORMAT, len(ids), blocks, length, np.dtype(listed).itemsize)
     if not blocks:
         return head
     table = np.zeros(blocks * length, dtype=np.int64)
     table[: len(ids)] = ids
     keys = table + (np.repeat(np.arange(blocks), length) << 32)
-    _, first, same = np.unique(keys, return_index=True, return_inverse=True)
-    appeared = np.argsort(first)
-    place = np.empty(len(first), dtype=np.int64)
-    place[appeared] = np.arange(len(first))
-    distinct = np.bincount(first // length, minlength=blocks)
-    begin = np.cumsum(distinct) - distinct
-    ranks = (place[same].reshape(blocks, length) - begin[:, None]).T
+    places, fresh = pd.factorize(keys)  # numbered in order of appearance
+    distinct = np.bincount(fresh >> 32, minlength=blocks)
+    places = places.reshape(blocks, length) - (np.cumsum(distinct) - distinct)[:, None]
     table = table.reshape(blocks, length)
-    coder = _Coder(blocks, 2 * length + 4)
-    _run(coder, np.ascontiguousarray(table.T), np.ascontiguousarray(ranks), np.zeros((0, 0)))
+    coder = _Coder(blocks, length + 2)
+    _run(coder, np.ascontiguousarray(places.T))
     coder.finish()
     sums = [zlib.crc32(row.astype("<u4").tobytes()) for row in table]
     written = np.arange(coder.words.shape[1]) < coder.at[:, None]
-    fresh = table.ravel()[first[appeared]]
     index = np.array([coder.at, distinct, sums]).astype("<u4")
-    return b"".join([head, index.tobytes(), fresh.astype("<u4").tobytes(), coder.words[written].astype("<u4").tobytes()])
+    return b"".join([head, index.tobytes(), (fresh & 0xFFFFFFFF).astype(listed).tobytes(), coder.words[written].astype("<u4").tobytes()])
 
 
 def _filled(values: np.ndarray, sizes: np.ndarray, room: int) -> np.ndarray:
@@ -189,19 +206,23 @@ def _filled(values: np.ndarray, sizes: np.ndarray, room: int) -> np.ndarray:
 
 def decode_ids(data: bytes) -> np.ndarray:
     """The ids given to ``encode_ids``; ValueError if a block doesn't match its checksum."""
-    form, count, blocks, length = struct.unpack_from(_HEAD, data)
+    form, count, blocks, length, listed = struct.unpack_from(_HEAD, data)
     if form != _FORMAT:
         raise ValueError("not a block of token ids")
     if not blocks:
         return np.zeros(0, dtype=np.uint32)
-    numbers = np.frombuffer(data, dtype="<u4", offset=struct.calcsize(_HEAD))
-    index = numbers[: 3 * blocks].reshape(3, blocks).astype(np.int64)
-    fresh = numbers[3 * blocks : 3 * blocks + index[1].sum()]
-    words = numbers[3 * blocks + index[1].sum() :]
+    at = struct.calcsize(_HEAD)
+    index = np.frombuffer(data, "<u4", 3 * blocks, at).reshape(3, blocks).astype(np.int64)
+    at += 12 * blocks
+    distinct = index[1]
+    fresh = np.frombuffer(data, f"<u{listed}", distinct.sum(), at).astype(np.uint32)
+    words = np.frombuffer(data, "<u4", index[0].sum(), at + listed * len(fresh))
     coder = _Coder(blocks, 0, _filled(words, index[0], int(index[0].max()) + 2))
-    ids = np.zeros((length, blocks), dtype=np.uint32)
-    _run(coder, ids, np.zeros((0, 0)), _filled(fresh, index[1], BLOCK_IDS))
-    table = np.ascontiguousarray(ids.T)
+    places = np.zeros((length, blocks), dtype=np.int64)
+    _run(coder, places)
+    # Damaged data may name places that are not listed; the checksums tell.
+    places = np.minimum(places, distinct - 1) + np.cumsum(distinct) - distinct
+    table = fresh[np.ascontiguousarray(places.T)]
     for block, (row, expected) in enumerate(zip(table, index[2])):
         if zlib.crc32(row.astype("<u4").tobytes()) != expected:
             raise ValueError(f"block {block} is damaged")

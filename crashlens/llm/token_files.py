@@ -12,6 +12,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +26,8 @@ from crashlens.sources.workspace import fresh_folder
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SEGMENT_BYTES = 12 << 20
+#: Words whose ids a task remembers, in about 100 MB.
+WORDS_KEPT = 2_000_000
 
 _LOWER = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
 _LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz"))
@@ -37,30 +40,55 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def token_ids(tokenizer, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of texts that stand back to back, each followed by ``end_id``, and their numbers.
+class WordEncoder:
+    """A tokenizer that encodes each different word once and remembers it.
 
     The tokenizer ignores case and never joins text across white space, nor a letter to a stop
-    after it, so each different word is encoded once.
+    after it, so the ids of a text are those of its words in a row. When more than ``WORDS_KEPT``
+    words are remembered, they are learned anew; this bounds the memory and changes no result.
     """
-    data = _LOWER[data]
-    stops = np.flatnonzero(_STOP[data[1:]] & _LETTER[data[:-1]]) + 1
-    words = split_words(data, offsets, cuts=stops)
-    _, sample, same = np.unique(words.hashes(), return_index=True, return_inverse=True)
-    text = data.tobytes()
-    different = [text[a:b].decode() for a, b in zip(words.starts[sample].tolist(), words.ends[sample].tolist())]
-    encoded = [e.ids for e in tokenizer.encode_batch_fast(different, add_special_tokens=False)]
-    sizes = np.array([len(e) for e in encoded], dtype=np.int64)
-    flat = np.array([i for e in encoded for i in e], dtype=np.int64)
-    begin = np.cumsum(sizes) - sizes
-    # The end of a text is one more word, with one id.
-    texts = len(offsets) - 1
-    begin, sizes, flat = np.append(begin, len(flat)), np.append(sizes, 1), np.append(flat, end_id)
-    order = np.insert(same, words.first[1:], len(sizes) - 1)
-    size = sizes[order]
-    ends = np.cumsum(size)
-    ids = flat[np.repeat(begin[order] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
-    return ids, np.diff(ends[words.first[1:] + np.arange(texts)], prepend=0)
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.zeros(0, dtype=np.uint64)  # in order
+        self.begin, self.sizes, self.flat = np.zeros((3, 0), dtype=np.int64)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.array([len(e) for e in encoded], dtype=np.int64)
+        begin = len(self.flat) + np.cumsum(sizes) - sizes
+        self.flat = np.concatenate([self.flat, np.array([i for e in encoded for i in e], dtype=np.int64)])
+        hashes = np.concatenate([self.hashes, hashes])
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.begin = np.concatenate([self.begin, begin])[order]
+        self.sizes = np.concatenate([self.sizes, sizes])[order]
+
+    def token_ids(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of texts that stand back to back, each followed by ``end_id``, and their numbers."""
+        data = _LOWER[data]
+        stops = np.flatnonzero(_STOP[data[1:]] & _LETTER[data[:-1]]) + 1
+        words = split_words(data, offsets, cuts=stops)
+        same, different = pd.factorize(words.hashes())
+        sample = np.empty(len(different), dtype=np.int64)
+        sample[same] = np.arange(len(same))
+        if len(self.hashes) > WORDS_KEPT:
+            self._forget()
+        new = np.flatnonzero(~np.isin(different, self.hashes))
+        text, at = data.tobytes(), sample[new]
+        self._learn(different[new], [text[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())])
+        place = np.searchsorted(self.hashes, different)
+        # The end of a text is one more word, with one id.
+        begin, sizes = np.append(self.begin[place], len(self.flat)), np.append(self.sizes[place], 1)
+        order = np.insert(same, words.first[1:], len(different))
+        size = sizes[order]
+        ends = np.cumsum(size)
+        flat = np.append(self.flat, end_id)
+        ids = flat[np.repeat(begin[order] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
+        return ids, np.diff(ends[words.first[1:] + np.arange(len(offsets) - 1)], prepend=0)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
@@ -77,10 +105,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.encode_special_tokens = True
+        encoder = WordEncoder(tokenizer)
         segment, file = 0, TaskContext.get().partitionId()
         for batch in batches:
             for start, end, data, offsets in portions(batch.column(1), SEGMENT_BYTES):
-                ids, lengths = token_ids(tokenizer, data, offsets, end_id)
+                ids, lengths = encoder.token_ids(data, offsets, end_id)
                 row = {
                     "file": file, "segment": segment, "n_tokens": len(ids), "doc_ids": batch.column(0)[start:end].to_pylist(),
                     "lengths": lengths, "data": encode_ids(ids),
