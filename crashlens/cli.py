@@ -26,6 +26,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub = parser.add_subparsers(dest="command", required=True)
     load = sub.add_parser("load-csv", help="load headed CSV extracts into typed Parquet tables")
     load.add_argument("--output", required=True, help="folder to hold <table>.parquet")
+    load.add_argument("--single-line", action="store_true",
+                      help="no value spans lines, so large files can be split across tasks")
     load.add_argument("extracts", nargs="+", metavar="TABLE=PATH", help=f"tables: {', '.join(schemas.TABLE_NAMES)}")
     for name, text in (("reports", "compute and store the ten reports"), ("resume", "finish a stopped batch")):
         cmd = sub.add_parser(name, help=text)
@@ -69,7 +71,8 @@ def run(spark: SparkSession, argv: Sequence[str]) -> None:
 
     args = build_parser().parse_args(list(argv))
     if args.command == "load-csv":
-        load_crash_tables(spark, parse_extracts(args.extracts), args.output).show(truncate=False)
+        loaded = load_crash_tables(spark, parse_extracts(args.extracts), args.output, multi_line=not args.single_line)
+        loaded.show(truncate=False)
         return
     output = args.output if args.output else parse_report_paths(args.report_path)
     if args.command == "reports":

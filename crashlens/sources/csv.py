@@ -25,13 +25,14 @@ from crashlens.sources.publish import replace_folder
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read a headed CSV file or folder, guessing each column's type from its contents.
 
     Guessing costs an extra pass over the data and can turn zip codes into numbers (dropping
-    leading zeros); use ``read_crash_csv`` to load extracts for analysis.
+    leading zeros); use ``read_crash_csv`` to load extracts for analysis. ``multi_line`` is as in ``read_text_csv``.
     """
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").option("multiLine", "true").csv(path)
+    reader = spark.read.options(**CSV_OPTIONS).option("inferSchema", "true")
+    return reader.option("multiLine", str(multi_line).lower()).csv(path)
 
 
 def read_text_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

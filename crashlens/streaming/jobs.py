@@ -23,7 +23,7 @@ from crashlens.functions import predicates as p
 from crashlens.functions.text import normalise_text
 from crashlens.plans.reports import ALCOHOL_FACTOR_COLUMNS, casualties
 from crashlens.streaming import pair_state
-from crashlens.streaming.runner import changelog_writer, latest_values, read_extract_stream, run_available
+from crashlens.streaming.runner import appended_rows, changelog_writer, latest_values, read_extract_stream, run_available
 
 # The stateful pair counter runs in Python workers; ship its module by value so executors need
 # only pandas, not this package.
@@ -42,7 +42,7 @@ def ingest_units(
     stream = read_extract_stream(spark, incoming, schemas.UNITS, max_files_per_trigger)
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", target)
     run_available(writer.outputMode("append"))
-    return spark.read.parquet(target)
+    return appended_rows(spark, target, stream.schema)
 
 
 def maintain_make_casualty_totals(
@@ -75,7 +75,7 @@ def maintain_hit_and_run_units(
     first_seen = units.where(F.col("VEH_HNR_FL") == "Y").select(*schemas.UNIT_KEY).dropDuplicates(schemas.UNIT_KEY)
     writer = first_seen.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", target)
     run_available(writer.outputMode("append"))
-    return spark.read.parquet(target).agg(F.count(F.lit(1)).alias("hit_and_run_units"))
+    return appended_rows(spark, target, first_seen.schema).agg(F.count(F.lit(1)).alias("hit_and_run_units"))
 
 
 def maintain_charge_counts(

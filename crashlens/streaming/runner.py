@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from crashlens import schemas
-from crashlens.sources.publish import publish_once
+from crashlens.sources.publish import path_exists, publish_once
 
 
 def read_extract_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -56,3 +57,10 @@ def latest_values(spark: SparkSession, target: str, keys: list[str]) -> DataFram
     values = [c for c in log.columns if c not in keys and c != "batch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
+
+
+def appended_rows(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The table that a job appends to; it has no rows before the first file has arrived."""
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(target)

@@ -34,3 +34,11 @@ def test_reports_to_configured_folders(spark, sf0001, tmp_root):
         assert read_manifest(spark, path)["report_id"] == i
     with pytest.raises(SystemExit):
         cli.parse_report_paths(["1=/a"])
+
+
+def test_load_single_line_extract(spark, tmp_path):
+    extract = tmp_path / "damages.csv"
+    extract.write_text("DAMAGED_PROPERTY,CRASH_ID\nGATE,4\nFENCE,5\n")
+    cli.run(spark, ["load-csv", "--single-line", "--output", str(tmp_path / "typed"), f"crash_damages={extract}"])
+    rows = spark.read.parquet(str(tmp_path / "typed" / "crash_damages.parquet")).collect()
+    assert sorted((row["CRASH_ID"], row["DAMAGED_PROPERTY"]) for row in rows) == [(4, "GATE"), (5, "FENCE")]

@@ -105,3 +105,11 @@ def test_alcohol_zip_pairs_with_either_side_first(spark, sf0001, folders):
     out = run()
     want = reports.alcohol_zip_pair_counts(spark, sf0001).where(F.col("pairs") > 0)
     assert Counter(tuple(r) for r in out.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_jobs_without_any_file_yet(spark, folders):
+    os.makedirs(folders["in"])
+    count = jobs.maintain_hit_and_run_units(spark, folders["in"], folders["out"], folders["ckpt"])
+    assert [row[0] for row in count.collect()] == [0]
+    units = jobs.ingest_units(spark, folders["in"], folders["out"] + "-units", folders["ckpt"] + "-units")
+    assert units.count() == 0 and "CRASH_ID" in units.columns
