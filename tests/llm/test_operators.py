@@ -137,6 +137,19 @@ def test_damaged_ids_are_noticed():
         range_coder.decode_ids(bytes(data))
 
 
+@pytest.mark.parametrize("kept", [0, 10**6])
+def test_remembered_words_have_the_ids_of_whole_texts(monkeypatch, kept):
+    monkeypatch.setattr(token_files, "WORDS_KEPT", kept)
+    tokenizer = Tokenizer.from_file(token_files.tokenizer_path())
+    encoder = token_files.WordEncoder(tokenizer)
+    for texts in (["It's 12.5 km, ok?", "", "Élan it's"], ["ok? new.words", "12.5 km"], [""]):
+        data = "".join(texts).encode()
+        offsets = np.cumsum([0, *(len(text.encode()) for text in texts)])
+        ids, sizes = encoder.token_ids(np.frombuffer(data, dtype=np.uint8), offsets, 1)
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids + [1] for text in texts]
+        assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+
+
 def test_token_files_read_back(docs, empty, spark, tmp_path):
     tokenizer = Tokenizer.from_file(token_files.tokenizer_path())
     rows = sorted(made_up_rows(), key=lambda r: (r[0] is None, r[0] or 0, r[1] is not None, r[1] or ""))
