@@ -59,7 +59,7 @@ def maintain_make_casualty_totals(
     )
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     run_available(writer.foreachBatch(changelog_writer(target)))
-    return latest_values(spark, target, ["VEH_MAKE_ID"])
+    return latest_values(spark, target, ["VEH_MAKE_ID"], totals.schema)
 
 
 def maintain_hit_and_run_units(
@@ -91,7 +91,7 @@ def maintain_charge_counts(
     counts = texts.groupBy("charge_text").agg(F.count(F.lit(1)).alias("charges"))
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     run_available(writer.foreachBatch(changelog_writer(target)))
-    return latest_values(spark, target, ["charge_text"])
+    return latest_values(spark, target, ["charge_text"], counts.schema)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -48,11 +48,14 @@ def changelog_writer(target: str):
     return write
 
 
-def latest_values(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
+def latest_values(spark: SparkSession, target: str, keys: list[str], schema: StructType) -> DataFrame:
     """The current value of every group: its row from the newest batch that changed it.
 
-    One aggregation over the changelog, partitioned by the group keys.
+    One aggregation over the changelog, partitioned by the group keys. Before the first batch
+    there are no groups, and the result is empty with the given ``schema``.
     """
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], schema)
     log = spark.read.parquet(target.rstrip("/"))
     values = [c for c in log.columns if c not in keys and c != "batch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_latest"))

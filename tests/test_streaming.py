@@ -113,3 +113,5 @@ def test_jobs_without_any_file_yet(spark, folders):
     assert [row[0] for row in count.collect()] == [0]
     units = jobs.ingest_units(spark, folders["in"], folders["out"] + "-units", folders["ckpt"] + "-units")
     assert units.count() == 0 and "CRASH_ID" in units.columns
+    totals = jobs.maintain_make_casualty_totals(spark, folders["in"], folders["out"] + "-sums", folders["ckpt"] + "-sums")
+    assert totals.count() == 0 and totals.columns == ["VEH_MAKE_ID", "TOT_INJRY_DEATH_VEH_WISE"]
