@@ -3,15 +3,17 @@
 Each document is tiled with each item it shares a run of words with. The longest match that is
 still free is marked first, then the next, so that no word belongs to two tiles; matches are
 found by comparing rolling hashes of word runs. An item counts as leaked when the tiles cover
-enough of it, wherever in the document they stand.
+enough of it, wherever in the document they stand. Letter case and punctuation make no difference.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +24,21 @@ TILE_WORDS = 5
 COVERAGE = 0.8
 #: Bytes of benchmark text that are sent to the executors at a time.
 BENCHMARK_BYTES = 8 << 20
+#: Bytes that separate words: all of ASCII but letters and digits.
+_NO_WORD = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
+#: Punctuation and spaces outside ASCII.
+_WIDE_MARKS = "[" + "".join(c for c in map(chr, range(128, 0x110000)) if unicodedata.category(c)[0] in "PZ") + "]+"
 _LEAKS = "doc_id long, item_id long, coverage double, tiles long"
 
 
+def _plain_words(texts: pa.Array) -> Words:
+    """The words of ``texts`` in one letter case, without punctuation."""
+    read = [(t or b"").decode(errors="replace").casefold() for t in texts.cast(pa.large_binary()).to_pylist()]
+    # ASCII is left to ``_NO_WORD``.
+    spaced = pc.replace_substring_regex(pa.array(read, pa.large_string()), _WIDE_MARKS, " ")
+    return split_words(*utf8(spaced), _NO_WORD)
+
+
 def greedy_tiles(item: np.ndarray, text: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """Longest-first, non-overlapping common runs of two sequences: ``(item at, text at, size)``.
 
@@ -116,7 +130,7 @@ def _leaks(words: Words, items: dict, tile_words: int, coverage: float) -> Itera
 
 def _prepared(texts: list[str | None], tile_words: int) -> dict:
     """Word hashes of benchmark items and an index from their runs of words to the items."""
-    words = split_words(*utf8(pa.array(texts, pa.large_string())))
+    words = _plain_words(pa.array(texts, pa.large_string()))
     hashes = words.hashes()
     runs, begin = words.shingles(tile_words)
     owner = np.repeat(np.arange(len(texts)), np.diff(begin))
@@ -142,8 +156,8 @@ def leaked_items(
 
     Only pairs in which tiles of at least ``tile_words`` words cover ``coverage`` of the item are
     returned, so clean documents have no row. An item with fewer words than a tile matches only a
-    document that has just these words. NULL and empty texts, on either side, match nothing. Repeated documents or items each have their
-    own rows.
+    document that has just these words. NULL texts and texts without words, on either side, match
+    nothing. Repeated documents or items each have their own rows.
 
     Items go to the executors in groups of bounded size, each group as one pass over ``docs``.
     """
@@ -161,8 +175,9 @@ def leaked_items(
             names, prepared = sent.value
             for batch in batches:
                 ids, found = batch.column(0), []
-                for start, _, data, offsets in portions(batch.column(1)):
-                    for text, item, share, tiles in _leaks(split_words(data, offsets), prepared, tile_words, coverage):
+                for start, end, _, _ in portions(batch.column(1)):
+                    words = _plain_words(batch.column(1)[start:end])
+                    for text, item, share, tiles in _leaks(words, prepared, tile_words, coverage):
                         found.append((ids[start + text].as_py(), names[item], share, tiles))
                 if found:
                     columns = [pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.float64(), pa.int64()))]

@@ -202,6 +202,15 @@ def test_benchmark_items_are_found_in_another_order(docs, empty, spark):
     assert benchmark_overlap.leaked_items(empty, benchmark).count() == 0
 
 
+def test_benchmark_items_are_found_in_another_case_and_punctuation(spark):
+    item = "Die Straße war lang, und der König ging zu Fuß nach Hause."
+    written = [item.upper(), item.replace(" ", "\u00a0"), "«" + item.replace(", ", " — ").replace(" zu", "… „zu") + "»"]
+    texts = spark.createDataFrame(list(enumerate([*written, "Die Straße war kurz."])), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(9, item), (10, "?!")], "item_id long, text string")
+    found = benchmark_overlap.leaked_items(texts, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 9), (1, 9), (2, 9)]
+
+
 def test_language_of_documents_held_out(spark, sf001, docs, empty):
     labelled = spark.read.parquet(f"{sf001}/documents.parquet")
     judged = language.document_languages(spark, sf001).join(labelled.select("doc_id", "lang"), "doc_id").where("held_out")
