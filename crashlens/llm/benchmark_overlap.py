@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,54 +100,76 @@ def _near_seeds(seeds: np.ndarray, size: int, reach: int) -> np.ndarray:
     return np.flatnonzero(np.cumsum(change[:-1]) > 0)
 
 
-def _leaks(words: Words, items: dict, tile_words: int, coverage: float) -> Iterator[tuple[int, int, float, int]]:
+def _leaks(words: Words, items: dict, coverage: float) -> Iterator[tuple[int, int, float, int]]:
     """Leaked items of some texts: ``(text, item, share of the item's words, tiles)``."""
-    runs, begin = words.shingles(tile_words)
-    place = np.searchsorted(items["seeds"], runs)
-    place[place == len(items["seeds"])] = 0
-    found = np.flatnonzero(items["seeds"][place] == runs) if len(items["seeds"]) else np.zeros(0, dtype=np.int64)
-    if not len(found):
-        return
     hashes = words.hashes()
-    text_of = np.searchsorted(begin, found, side="right") - 1
-    for text in np.unique(text_of):
-        seeds = found[text_of == text]
-        low, high = items["from"][place[seeds]], items["to"][place[seeds]]
-        rank = np.arange((high - low).sum()) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
-        owners = items["owners"][np.repeat(low, high - low) + rank]
-        at = np.repeat(seeds - begin[text], high - low)
-        own = hashes[words.first[text] : words.first[text + 1]]
-        for item in np.unique(owners):
-            wanted = items["words"][item]
-            least = min(tile_words, len(wanted))
-            near = _near_seeds(at[owners == item], len(own), least)
-            # Words that are left out between two seeds become a gap that matches nothing.
-            gaps = np.flatnonzero(np.diff(near) > 1) + 1
-            tiles = greedy_tiles(wanted, np.insert(own[near], gaps, np.uint64(0)), least)
-            share = sum(size for _, _, size in tiles) / len(wanted)
-            if share >= coverage:
-                yield int(text), int(item), share, len(tiles)
+    for least, index in items["runs"].items():
+        runs, begin = words.shingles(least)
+        place = np.searchsorted(index["seeds"], runs)
+        place[place == len(index["seeds"])] = 0
+        found = np.flatnonzero(index["seeds"][place] == runs)
+        text_of = np.searchsorted(begin, found, side="right") - 1
+        for text in np.unique(text_of):
+            seeds = found[text_of == text]
+            low, high = index["from"][place[seeds]], index["to"][place[seeds]]
+            rank = np.arange((high - low).sum()) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
+            owners = index["owners"][np.repeat(low, high - low) + rank]
+            at = np.repeat(seeds - begin[text], high - low)
+            own = hashes[words.first[text] : words.first[text + 1]]
+            for item in np.unique(owners):
+                wanted = items["words"][item]
+                near = _near_seeds(at[owners == item], len(own), least)
+                # Words that are left out between two seeds become a gap that matches nothing.
+                gaps = np.flatnonzero(np.diff(near) > 1) + 1
+                tiles = greedy_tiles(wanted, np.insert(own[near], gaps, np.uint64(0)), least)
+                share = sum(size for _, _, size in tiles) / len(wanted)
+                if share >= coverage:
+                    yield int(text), int(item), share, len(tiles)
 
 
 def _prepared(texts: list[str | None], tile_words: int) -> dict:
-    """Word hashes of benchmark items and an index from their runs of words to the items."""
+    """Word hashes of benchmark items and indexes from their runs of words to the items.
+
+    There is an index for runs of ``tile_words`` words and one for each length of shorter items.
+    """
     words = _plain_words(pa.array(texts, pa.large_string()))
     hashes = words.hashes()
-    runs, begin = words.shingles(tile_words)
-    owner = np.repeat(np.arange(len(texts)), np.diff(begin))
+    run_words = np.minimum(words.counts(), tile_words)
+    indexes = {int(size): _run_index(words, run_words == size, int(size)) for size in np.unique(run_words[run_words > 0])}
+    return {"words": [hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])], "runs": indexes}
+
+
+def _run_index(words: Words, chosen: np.ndarray, size: int) -> dict[str, np.ndarray]:
+    """The different runs of ``size`` words of the ``chosen`` texts, and which texts have each."""
+    runs, begin = words.shingles(size)
+    owner = np.repeat(np.arange(len(chosen)), np.diff(begin))
+    runs, owner = runs[chosen[owner]], owner[chosen[owner]]
     order = np.lexsort((owner, runs))
     runs, owner = runs[order], owner[order]
     fresh = np.ones(len(runs), dtype=bool)
     fresh[1:] = (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])
     runs, owner = runs[fresh], owner[fresh]
     seeds, start = np.unique(runs, return_index=True)
-    return {
-        "words": [hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])],
-        "seeds": seeds,
-        "from": start,
-        "to": np.append(start[1:], len(runs)),
-        "owners": owner,
-    }
+    return {"seeds": seeds, "from": start, "to": np.append(start[1:], len(runs)), "owners": owner}
+
+
+def _sent_items(benchmark: DataFrame, tile_words: int) -> Iterator[Broadcast]:
+    """Ids and prepared texts of the items, in groups of bounded size."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") > 0)
+    size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n")).first()["n"]
+    groups = int(size // BENCHMARK_BYTES) + 1
+    for group in range(groups):
+        # A group is an even share of a benchmark that was measured above.
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).collect()
+        prepared = _prepared([r["text"] for r in rows], tile_words)
+        yield benchmark.sparkSession.sparkContext.broadcast(([r["item_id"] for r in rows], prepared))
+
+
+def _batch_leaks(texts: pa.Array, prepared: dict, coverage: float) -> Iterator[tuple[int, int, float, int]]:
+    """As ``_leaks``, for a column of texts."""
+    for start, end, _, _ in portions(texts):
+        for text, item, share, tiles in _leaks(_plain_words(texts[start:end]), prepared, coverage):
+            yield start + text, item, share, tiles
 
 
 def leaked_items(
@@ -155,30 +178,21 @@ def leaked_items(
     """Which documents contain which items: ``doc_id, item_id, coverage, tiles``.
 
     Only pairs in which tiles of at least ``tile_words`` words cover ``coverage`` of the item are
-    returned, so clean documents have no row. An item with fewer words than a tile matches only a
-    document that has just these words. NULL texts and texts without words, on either side, match
-    nothing. Repeated documents or items each have their own rows.
+    returned, so clean documents have no row. An item with fewer words than a tile is one tile, and
+    leaks where all its words stand in a row. NULL texts and texts without words, on either side,
+    match nothing. Repeated documents or items each have their own rows.
 
     Items go to the executors in groups of bounded size, each group as one pass over ``docs``.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") > 0)
-    size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n")).first()["n"]
-    groups = int(size // BENCHMARK_BYTES) + 1
-    spark, result = docs.sparkSession, None
+    result = None
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    for group in range(groups):
-        # A group is an even share of a benchmark that was measured above.
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).collect()
-        sent = spark.sparkContext.broadcast(([r["item_id"] for r in rows], _prepared([r["text"] for r in rows], tile_words)))
+    for sent in _sent_items(benchmark, tile_words):
 
         def search(batches: Iterable[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             names, prepared = sent.value
             for batch in batches:
-                ids, found = batch.column(0), []
-                for start, end, _, _ in portions(batch.column(1)):
-                    words = _plain_words(batch.column(1)[start:end])
-                    for text, item, share, tiles in _leaks(words, prepared, tile_words, coverage):
-                        found.append((ids[start + text].as_py(), names[item], share, tiles))
+                ids = batch.column(0)
+                found = [(ids[text].as_py(), names[item], *rest) for text, item, *rest in _batch_leaks(batch.column(1), prepared, coverage)]
                 if found:
                     columns = [pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.float64(), pa.int64()))]
                     yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "item_id", "coverage", "tiles"])

@@ -211,6 +211,13 @@ def test_benchmark_items_are_found_in_another_case_and_punctuation(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 9), (1, 9), (2, 9)]
 
 
+def test_short_benchmark_items_are_found_inside_documents(spark):
+    texts = spark.createDataFrame([(1, "So what is love, he asked."), (2, "What love is"), (3, "what is love")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "What is love?"), (8, "asked")], "item_id long, text string")
+    found = benchmark_overlap.leaked_items(texts, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 7), (1, 8), (3, 7)]
+
+
 def test_language_of_documents_held_out(spark, sf001, docs, empty):
     labelled = spark.read.parquet(f"{sf001}/documents.parquet")
     judged = language.document_languages(spark, sf001).join(labelled.select("doc_id", "lang"), "doc_id").where("held_out")
