@@ -202,13 +202,24 @@ def leaked_items(
     return result
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item.
+def without_leaks(
+    docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, tile_words: int = TILE_WORDS
+) -> DataFrame:
+    """``docs`` without the rows whose text contains a benchmark item, all columns kept.
 
-    Documents without an id are judged together: if one of them leaks, all of them go.
+    Each row is judged by its own text, so ids may be missing or repeated.
     """
-    leaked = leaked_items(docs, benchmark, **options).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["leaked_id"]), "left_anti")
+    at, schema = docs.columns.index("text"), docs.schema
+    for sent in _sent_items(benchmark, tile_words):
+
+        def clean(batches: Iterable[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keep = np.ones(batch.num_rows, dtype=bool)
+                keep[[text for text, *_ in _batch_leaks(batch.column(at), sent.value[1], coverage)]] = False
+                yield batch.filter(pa.array(keep))
+
+        docs = docs.mapInArrow(clean, schema)
+    return docs
 
 
 def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -218,6 +218,14 @@ def test_short_benchmark_items_are_found_inside_documents(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, 7), (1, 8), (3, 7)]
 
 
+def test_clean_rows_stay_if_a_leaking_row_has_their_id(docs, spark):
+    rows = [(None, prose(1, 40), "a"), (None, prose(2, 40), "b"), (7, prose(1, 40), "c"), (7, prose(3, 40), "d"), (8, None, "e")]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, name string")
+    benchmark = spark.createDataFrame([(1, prose(1, 30))], "item_id long, text string")
+    assert {r["name"] for r in benchmark_overlap.without_leaks(texts, benchmark).collect()} == {"b", "d", "e"}
+    assert benchmark_overlap.without_leaks(docs, benchmark.limit(0)).count() == docs.count()
+
+
 def test_language_of_documents_held_out(spark, sf001, docs, empty):
     labelled = spark.read.parquet(f"{sf001}/documents.parquet")
     judged = language.document_languages(spark, sf001).join(labelled.select("doc_id", "lang"), "doc_id").where("held_out")
