@@ -32,6 +32,8 @@ RARITY_SHARE = 0.25
 PART_SHINGLES = 4_000_000
 
 _COUNTER_BLOCK = 1 << 12
+#: A number that tells rows apart, added to tables whose ids may be missing or repeated.
+_ROW = "near_copies_row"
 _U64 = np.uint64
 _DRAWS = 1 << 16
 _RNG = np.random.default_rng(11)
@@ -112,7 +114,7 @@ def _samples(runs: np.ndarray, weights: np.ndarray, begin: np.ndarray, count: in
 
 
 def _sketches(docs: DataFrame, weights) -> DataFrame:
-    """``row, doc_id, digest, runs, bands`` per document; no bands for a text without words."""
+    """``row, doc_id, digest, runs, bands`` per numbered row; no bands for a text without words."""
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,9 +139,7 @@ def _sketches(docs: DataFrame, weights) -> DataFrame:
                 [*batch.columns[:3], pa.array(runs_of), listed], names=["row", "doc_id", "digest", "runs", "bands"]
             )
 
-    rows = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.unhex(F.md5("text")).alias("digest"), "text"
-    )
+    rows = docs.select(F.col(_ROW).alias("row"), F.col("doc_id").cast("long"), F.unhex(F.md5("text")).alias("digest"), "text")
     return rows.mapInArrow(sketch, "row long, doc_id long, digest binary, runs long, bands array<long>")
 
 
@@ -233,6 +233,11 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     compared as one run. Rows without an id come last in their class. Only ``doc_id`` and
     ``text`` are read.
     """
+    return _grouped(docs.withColumn(_ROW, F.monotonically_increasing_id()), similarity).drop("row")
+
+
+def _grouped(docs: DataFrame, similarity: float) -> DataFrame:
+    """What ``group_near_copies`` returns, with the ``row`` that each line is about."""
     weights = docs.sparkSession.sparkContext.broadcast(rarity(docs))
     sketches = stored(_sketches(docs, weights), "sketches")
     worded = sketches.where("runs > 0")
@@ -246,19 +251,20 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")
     classes = placed.groupBy("class").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("class_size"))
     return placed.join(classes, "class").select(
-        "doc_id", F.col("first.doc_id").alias("class_id"), "class_size", (F.col("row") == F.col("first.row")).alias("kept")
+        "row", "doc_id", F.col("first.doc_id").alias("class_id"), "class_size", (F.col("row") == F.col("first.row")).alias("kept")
     )
 
 
 def without_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each group of near copies, all columns kept.
+    """``docs`` with one row of each group of near copies, all columns kept.
 
-    The one with the smallest id stays. Rows without an id can't be told apart by it and all stay;
-    of rows that repeat an id, all stay or go together.
+    The one with the smallest id stays. Rows are told apart by a number of their own, so ids may
+    be missing or repeated.
     """
-    grouped = group_near_copies(docs, similarity)
-    gone = grouped.where(F.col("doc_id") != F.col("class_id")).select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["copy_id"], "left_anti")
+    # Stored, as the numbers could be others if ``docs`` were computed again.
+    numbered = stored(docs.withColumn(_ROW, F.monotonically_increasing_id()), "numbered-rows")
+    gone = _grouped(numbered, similarity).where(~F.col("kept")).select(F.col("row").alias(_ROW))
+    return numbered.join(gone, _ROW, "left_anti").select(*docs.columns)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -190,6 +190,13 @@ def test_near_copies_share_a_class(docs, empty):
     assert near_copies.group_near_copies(empty).count() == 0
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    a, b, c = (prose(i, 40) for i in (1, 2, 3))
+    rows = [(None, a), (None, a), (7, a), (7, b), (7, b), (9, a), (9, c), (None, prose(4, 40)), (None, None), (None, None)]
+    left = near_copies.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert Counter(map(tuple, left.collect())) == Counter([(7, a), (7, b), (9, c), (None, prose(4, 40)), (None, None), (None, None)])
+
+
 def test_benchmark_items_are_found_in_another_order(docs, empty, spark):
     item = prose(100, 40).split()
     moved = " ".join([*WORDS[:30], *item[20:], "between", *item[:20], *WORDS[40:60]])
