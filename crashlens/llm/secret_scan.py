@@ -2,20 +2,21 @@
 
 A text is searched as it stands. Then every layer found in it goes on a list of work: the text
 with its URL escapes resolved, the text with its Unicode escapes resolved, and what base64 runs
-decode to, unpacked if compressed. Each layer is searched and unwrapped like the text itself until
+decode to, unpacked if compressed. A run may go on over several lines, and what is encoded may begin
+anywhere in it, as in a link. Each layer is searched and unwrapped like the text itself until
 nothing new turns up; a layer that was seen before is not opened again. A secret is reported where
 its encoded form stands in the original text.
 """
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,18 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|\\U[0-9A-Fa-f]{8}|\\x[0-9A-Fa-f]{2}|\\u\{[0-9A-Fa-f]{1,6}\}")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
+_BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+_URL_SAFE = str.maketrans("-_", "+/")
+#: How gzip and zlib data begin.
+_PACKED = re.compile(
+    b"|".join(
+        [rb"\x1f\x8b\x08"]
+        + [re.escape(bytes([a, b])) for a in range(0x08, 0x80, 16) for b in range(256) if (a << 8 | b) % 31 == 0 and not b & 32]
+    )
+)
+#: Every secret, and every encoded form of one, has so many of these characters in a row.
+_READABLE = re.compile(rb"[\x20-\x7e]{16}")
 
 Span = tuple[int, int]
 Place = Callable[[int, int], Span]
@@ -93,48 +105,78 @@ def _replaced(text: str, pattern: re.Pattern, decode: Callable[[re.Match], str |
     return "".join([*parts, text[at:]]), place
 
 
-def _unpacked(data: bytes, room: int) -> bytes | None:
-    """``data`` decompressed if it is gzip or zlib; None if it is neither."""
-    if data[:2] != b"\x1f\x8b" and (len(data) < 2 or data[0] & 15 != 8 or (data[0] << 8 | data[1]) % 31):
-        return None
+def _unpacked(data: bytes, begin: int, room: int) -> tuple[bytes, int] | None:
+    """The gzip or zlib stream at ``begin`` decompressed, and where it ends; None if there is none."""
     opener = zlib.decompressobj(47)
     try:
-        out = opener.decompress(data, room + 1)
+        out = opener.decompress(memoryview(data)[begin:], room + 1)
     except zlib.error:
         return None
     if len(out) > room:
         raise MemoryError
-    return out if opener.eof else None
+    return (out, len(data) - len(opener.unused_data)) if opener.eof else None
 
 
-def _base64_layers(text: str, room: int) -> Iterator[tuple[str, Place] | None]:
-    """Texts in the base64 runs of ``text``; None for one too large to unpack."""
-    for match in _BASE64.finditer(text):
-        run = match[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(run) % 4 == 1:
-            continue
+def _contents(data: bytes, room: int) -> Iterator[tuple[bytes, int, int] | None]:
+    """Compressed streams in ``data``, unpacked, and where they stand; None for one too large."""
+    at = 0
+    while header := _PACKED.search(data, at):
+        begin = at = header.start()
+        at += 1
         try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-            whole = False
-            while (inner := _unpacked(data, room)) is not None:
-                data, whole = inner, True
-            said = data.decode()
+            if (opened := _unpacked(data, begin, room)) is None:
+                continue
+            inner, at = opened
+            while _PACKED.match(inner) and (again := _unpacked(inner, 0, room)):
+                inner = again[0]
         except MemoryError:
             yield None
             continue
-        except (binascii.Error, UnicodeDecodeError):
-            continue
-        if not said or not all(c.isprintable() or c in "\t\r\n" for c in said[:256]):
-            continue
+        yield inner, begin, at
+
+
+def _base64_runs(text: str) -> Iterator[list[Span]]:
+    """The lines of each base64 run. Those of several lines come as a whole and line by line, as
+    lines that follow each other may also be encoded one by one."""
+    for match in _BASE64.finditer(text):
+        lines = [line.span() for line in _BASE64_LINE.finditer(text, *match.span())]
+        if len(lines) > 1:
+            yield lines
+        yield from ([line] for line in lines if line[1] - line[0] >= 16)
 
-        def place(start: int, end: int, begin=match.start(), stop=match.end(), said=said, whole=whole) -> Span:
-            if whole:
-                return begin, stop
-            # Three bytes stand in four characters.
-            first, last = len(said[:start].encode()), len(said[:end].encode())
-            return begin + first * 4 // 3, min(stop, begin + -(-last * 4 // 3))
 
-        yield said, place
+def _base64_layers(text: str, room: int) -> Iterator[tuple[str, Place] | None]:
+    """Texts in the base64 runs of ``text``; None for one too large to unpack.
+
+    Four characters stand for three bytes, so each run is decoded from its first four characters
+    on. Bytes that are no text, such as those before the encoded part, become lone surrogates.
+    """
+    for lines in _base64_runs(text):
+        run = "".join(text[start:end] for start, end in lines).translate(_URL_SAFE)
+        before = [0, *accumulate(end - start for start, end in lines)]
+        for shift in range(4):
+            size = len(run) - shift
+            size -= size % 4 == 1
+            data = binascii.a2b_base64(run[shift : shift + size] + "=" * (-size % 4))
+
+            def bytes_at(first: int, last: int, lines=lines, before=before, shift=shift) -> Span:
+                begin, end = shift + first * 4 // 3, min(before[-1], shift - (-last * 4 // 3)) - 1
+                one, other = bisect_right(before, begin) - 1, bisect_right(before, end) - 1
+                return lines[one][0] + begin - before[one], lines[other][0] + end - before[other] + 1
+
+            for opened in _contents(data, room):
+                if opened is None:
+                    yield None
+                elif _READABLE.search(opened[0]):
+                    span = bytes_at(*opened[1:])
+                    yield opened[0].decode(errors="surrogateescape"), lambda start, end, span=span: span
+            if _READABLE.search(data):
+                said = data.decode(errors="surrogateescape")
+
+                def place(start: int, end: int, said=said, bytes_at=bytes_at) -> Span:
+                    return bytes_at(*(len(said[:at].encode(errors="surrogateescape")) for at in (start, end)))
+
+                yield said, place
 
 
 def hidden_spans(text: str, room: int = UNPACKED_BYTES) -> tuple[set[tuple[int, int, str]], int]:

@@ -123,6 +123,23 @@ def test_secrets_in_nested_layers(docs, empty, spark):
     assert secret_scan.find_secrets(empty).count() == 0
 
 
+def test_secrets_in_wrapped_base64_and_in_links():
+    # Made-up secrets.
+    secret = "password=hunter2hunter2"
+    noise = hashlib.shake_256(b"noise").hexdigest(90).replace("", " ")
+    for content in (gzip.compress(f"{noise} {secret}".encode()), f"{'some words ' * 4}{secret} and more".encode()):
+        wrapped = base64.encodebytes(content).decode().replace("\n", "\r\n")
+        text = f"before\n{wrapped}after"
+        found, _ = secret_scan.hidden_spans(text)
+        start, end, kind = max(found, key=lambda span: span[1] - span[0])
+        assert kind == "assign" and 7 <= start < text.index("\r\n") < end <= 7 + len(wrapped)
+    for content in (secret.encode(), zlib.compress(secret.encode())):
+        payload = base64.urlsafe_b64encode(content).decode().rstrip("=")
+        for prefix in ("https://example.com/p/", "https://example.com/pa/", "https://example.com/a-b_", "x.com/abc/"):
+            found, _ = secret_scan.hidden_spans(f"{prefix}{payload} after")
+            assert found == {(len(prefix), len(prefix) + len(payload), "assign")}
+
+
 @settings(max_examples=30, deadline=None)
 @given(st.lists(st.integers(0, 60000), max_size=300), st.integers(1, 1024))
 def test_ids_survive_coding(ids, block):
