@@ -140,6 +140,14 @@ def test_secrets_in_wrapped_base64_and_in_links():
             assert found == {(len(prefix), len(prefix) + len(payload), "assign")}
 
 
+@pytest.mark.parametrize("before", ["\ufeff[db]\r\n", "Réglages\u00a0: ", "a\u200bb ", "\x00\x01"])
+def test_secrets_in_encoded_text_with_unprintable_characters(before):
+    # A made-up secret.
+    layer = base64.b64encode(f"{before}password=hunter2hunter2".encode()).decode()
+    found, unopened = secret_scan.hidden_spans(layer)
+    assert [kind for _, _, kind in found] == ["assign"] and unopened == 0
+
+
 @settings(max_examples=30, deadline=None)
 @given(st.lists(st.integers(0, 60000), max_size=300), st.integers(1, 1024))
 def test_ids_survive_coding(ids, block):
