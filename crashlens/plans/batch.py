@@ -174,7 +174,7 @@ def crash_report_batch(spark: SparkSession, source, output_root: str | None = No
 
 
 # DuckDB statement of the rows each report stores, from the reports' own statements.
-_REPORT_SQL = {
+REPORT_SQL = {
     1: r.MALE_FATALITY_RECORDS_SQL,
     2: r.TWO_WHEELER_UNITS_SQL,
     3: r.FATAL_NO_AIRBAG_MAKES_SQL,
@@ -189,7 +189,7 @@ _REPORT_SQL = {
 
 CRASH_REPORT_BATCH_SQL = "\nUNION ALL\n".join(
     f"SELECT {i}::INT AS report_id, (SELECT count(*) FROM ({sql.strip()}))::BIGINT AS rows"
-    for i, sql in _REPORT_SQL.items()
+    for i, sql in REPORT_SQL.items()
 )
 
 
@@ -205,7 +205,7 @@ def crash_report_answers(spark: SparkSession, source, output_root: str | None =
 
 
 CRASH_REPORT_ANSWERS_SQL = "\nUNION ALL\n".join(
-    [f"SELECT {i}::INT AS report_id, (SELECT count(*) FROM ({_REPORT_SQL[i].strip()}))::VARCHAR AS answer"
+    [f"SELECT {i}::INT AS report_id, (SELECT count(*) FROM ({REPORT_SQL[i].strip()}))::VARCHAR AS answer"
      for i in ROW_COUNT_ANSWERS]
     + [f"SELECT {LEADING_STATE_ANSWER}::INT AS report_id, DRVR_LIC_STATE_ID AS answer FROM ({r.TOP_NON_FEMALE_STATE_SQL.strip()})"]
 )
