@@ -2,6 +2,7 @@
 
 from crashlens.operators.counting import count_over_join, count_where, frequency_table, row_count
 from crashlens.operators.dedupe import distinct_by_key
+from crashlens.operators.frequent_sets import frequent_sets
 from crashlens.operators.ranking import (
     descending,
     global_rank,
@@ -19,6 +20,7 @@ __all__ = [
     "descending",
     "distinct_by_key",
     "frequency_table",
+    "frequent_sets",
     "global_rank",
     "keep_top_values",
     "number_rows",

@@ -18,7 +18,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens import schemas
 from crashlens.operators import descending
 from crashlens.plans import reports as r
 from crashlens.sources.csv import CSV_OPTIONS, read_csv_report, write_csv_folder
@@ -54,8 +53,6 @@ def report_folder(output: "str | Mapping[int, str]", report_id: int) -> str:
     return f"{output.rstrip('/')}/result_{report_id}"
 
 
-
-
 def _stored_rows(spark: SparkSession, folder: str) -> int:
     return read_csv_report(spark, folder).count()
 
@@ -141,8 +138,7 @@ def run_crash_reports(
     ``parallelism`` reports are computed at the same time.
     """
     tables = crash_tables(spark, source)
-    frames = {name: tables.table(name) for name in schemas.TABLE_NAMES}
-    signature = input_signature(frames)
+    signature = input_signature(tables)
     run_id = uuid.uuid4().hex[:12]
     ids = list(report_ids)
     _each(lambda i: _write_report(spark, tables, i, output, signature, run_id), ids, parallelism)
@@ -154,8 +150,7 @@ def resume_crash_reports(
 ) -> DataFrame:
     """Finish a stopped batch: recompute only reports that are missing, partial or stale."""
     tables = crash_tables(spark, source)
-    frames = {name: tables.table(name) for name in schemas.TABLE_NAMES}
-    signature = input_signature(frames)
+    signature = input_signature(tables)
     run_id = uuid.uuid4().hex[:12]
 
     def finish(report_id: int) -> None:

@@ -13,6 +13,7 @@ values (RFC 4180), so other tools read the files too.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from crashlens.sources.publish import replace_folder
 
 # Options shared by every CSV read and write: a header line, RFC 4180 quoting.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+# Files whose first lines are fetched at the same time.
+HEADER_READERS = 16
 
 
 def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -35,6 +38,33 @@ def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -
     return reader.option("multiLine", str(multi_line).lower()).csv(path)
 
 
+def _first_line(spark: SparkSession, uri: str) -> str | None:
+    """The first line of one file, decompressed if its name says so; None for an empty file."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        content = codec.createInputStream(stream) if codec else stream
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(content, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files of a CSV folder by their first line. Only the beginning of each file is read."""
+    uris = spark.read.text(path).inputFiles()
+    with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
+        headers = list(pool.map(lambda uri: _first_line(spark, uri), uris))
+    files: dict[str, list[str]] = {}
+    for uri, header in zip(uris, headers):
+        if header is not None:
+            name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(uri))
+            files.setdefault(header, []).append(name.toString())
+    return files
+
+
 def read_text_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read a headed CSV file or folder with every column as text; an empty field is NULL.
 
@@ -43,20 +73,10 @@ def read_text_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     their columns differently: each is read by its own header.
     """
     reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        "value",
-    )
-    first = lines.where(F.col("block") == 0).groupBy("file").agg(F.min_by("value", "line").alias("header"))
-    headers = [row["header"] for row in first.select("header").distinct().collect()]
-    if len(headers) < 2:
+    files = files_by_header(spark, path)
+    if len(files) < 2:
         return reader.csv(path)
-    parts = []
-    for header in sorted(headers):
-        files = [row["file"] for row in first.where(F.col("header") == header).select("file").collect()]
-        parts.append(reader.csv(files))
+    parts = [reader.csv(files[header]) for header in sorted(files)]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 

@@ -13,12 +13,16 @@ when reading the folder as CSV, so the manifest never shows up as data.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens import schemas
+from crashlens.sources.tables import CrashTables
+
 MANIFEST = "_manifest"
 
 
@@ -111,15 +115,37 @@ def publish_once(spark: SparkSession, target: str, write: Callable[[str], None])
     return True
 
 
-def input_signature(frames: dict[str, DataFrame]) -> str:
+def _files_signature(spark: SparkSession, path: str) -> str:
+    """The files under ``path`` by name, size and time of change; no data is read."""
+    fs, hpath = _hadoop_path(spark, path)
+    found = fs.listFiles(hpath, True)
+    lines = []
+    while found.hasNext():
+        status = found.next()
+        lines.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+    return f"files={len(lines)};list={hashlib.sha256(chr(10).join(sorted(lines)).encode()).hexdigest()}"
+
+
+def _rows_signature(df: DataFrame) -> str:
+    """The number of rows and a sum of their 64-bit hashes, whatever their order.
+
+    The hash of a row passes over NULL, so each column also says whether it is NULL: a value that moves to
+    an empty column next to it changes the row.
+    """
+    cells = [cell for name in df.columns for cell in (df[f"`{name}`"], df[f"`{name}`"].isNull())]
+    rows, total = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*cells).cast("decimal(38,0)"))).first()
+    return f"rows={rows};hash={total}"
+
+
+def input_signature(tables: CrashTables) -> str:
     """A fingerprint of the input tables, to tell whether stored results are still current.
 
-    The fingerprint is the number of rows and a sum of their 64-bit hashes, whatever their order. It
-    is taken from the rows themselves, since a filtered or doubled table may read the same files.
+    Tables in a folder are known by their files. DataFrames that were given are known by their rows, since
+    a filtered or doubled table may read the same files.
     """
     parts = []
-    for name in sorted(frames):
-        df = frames[name]
-        row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
-        parts.append(f"{name}=rows={row[0]};hash={row[1]}")
-    return ";".join(parts)
+    for name in schemas.TABLE_NAMES:
+        path = tables.path(name)
+        found = _files_signature(tables.spark, path) if path else _rows_signature(tables.table(name))
+        parts.append(f"{name}:{found}")
+    return " ".join(parts)

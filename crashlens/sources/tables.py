@@ -28,11 +28,19 @@ class CrashTables:
     folder: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        self._given = frozenset(self.frames)
+
+    def path(self, name: str) -> str | None:
+        """Where a table is read from; None if its DataFrame was given, which may be any query."""
+        return None if name in self._given or self.folder is None else f"{self.folder.rstrip('/')}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
         if name not in self.frames:
-            if self.folder is None:
+            path = self.path(name)
+            if path is None:
                 raise KeyError(f"table {name} was not supplied")
-            self.frames[name] = self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+            self.frames[name] = self.spark.read.parquet(path)
         return self.frames[name]
 
     @property

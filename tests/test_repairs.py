@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from crashlens.functions.parse import decimal_value
 from crashlens.functions.text import normalise_text
 from crashlens.operators import descending, global_rank
 from crashlens.plans import approx, batch
-from crashlens.sources.csv import csv_round_trip, read_csv_report, read_text_csv
+from crashlens.sources.csv import csv_round_trip, files_by_header, read_csv_report, read_text_csv
+from crashlens.sources.publish import input_signature
 from crashlens.sources.tables import CrashTables
 from crashlens.streaming.runner import changelog_writer
 
@@ -30,6 +32,27 @@ def test_resume_replaces_reports_of_other_input_over_the_same_files(spark, sf000
         assert Counter(map(tuple, got)) == Counter(map(tuple, want)), report_id
 
 
+def test_a_value_that_moves_to_an_empty_column_makes_reports_stale(spark, sf0001):
+    tables = CrashTables(spark, folder=sf0001)
+    frames = {name: tables.table(name) for name in schemas.TABLE_NAMES}
+
+    def with_counts(injured, killed) -> str:
+        counts = {"TOT_INJRY_CNT": F.lit(injured).cast("int"), "DEATH_CNT": F.lit(killed).cast("int")}
+        return input_signature(CrashTables(spark, frames=frames | {schemas.UNITS: tables.units.withColumns(counts)}))
+
+    assert with_counts(5, None) != with_counts(None, 5)
+    assert with_counts(5, None) == with_counts(5, None)
+
+
+def test_files_of_a_folder_are_known_without_reading_them(spark, sf0001, tmp_path):
+    for name in schemas.TABLE_NAMES:
+        (tmp_path / f"{name}.parquet").write_bytes(b"no table")
+    first = input_signature(CrashTables(spark, folder=str(tmp_path)))
+    assert first == input_signature(CrashTables(spark, folder=str(tmp_path)))
+    (tmp_path / f"{schemas.DAMAGES}.parquet").write_bytes(b"another length")
+    assert first != input_signature(CrashTables(spark, folder=str(tmp_path)))
+
+
 def test_replayed_batch_is_computed_but_stored_once(spark, tmp_path):
     seen = spark.sparkContext.accumulator(0)
 
@@ -61,6 +84,14 @@ def test_files_with_other_column_orders_load_by_name(spark, tmp_path):
     assert sorted(map(tuple, got)) == [("1", "FENCE"), ("4", "GATE")]
 
 
+def test_headers_come_from_the_first_lines(spark, tmp_path):
+    (tmp_path / "a b.csv").write_text("X,Y\n1,2\n")
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"Y,X\n3,4\n"))
+    (tmp_path / "empty.csv").write_text("")
+    assert {h: len(files) for h, files in files_by_header(spark, str(tmp_path)).items()} == {"X,Y": 1, "Y,X": 1}
+    assert sorted(map(tuple, read_text_csv(spark, str(tmp_path)).select("X", "Y").collect())) == [("1", "2"), ("4", "3")]
+
+
 def test_empty_text_and_null_stay_apart_in_csv(spark, tmp_path):
     df = spark.createDataFrame([("1", ""), ("2", None), ("3", "x")], "a string, b string")
     assert sorted(map(tuple, csv_round_trip(spark, df, str(tmp_path / "r")).collect())) == [("1", ""), ("2", None), ("3", "x")]
