@@ -24,7 +24,7 @@ from crashlens.llm.storage import documents, stored
 from crashlens.llm.words import mixed, portions, split_words
 
 #: Rows of weights. Features share them by hash.
-BUCKETS = 1 << 16
+BUCKETS = 1 << 15
 #: The end of a text and the most frequent words are classes of their own; other words go by their endings.
 OWN_CLASSES = 16
 ENDING_CLASSES = 48
@@ -297,8 +297,8 @@ class WordModel:
                     count, text = numbers[place[known]], tokens.text[known]
                     sums = [
                         np.bincount(text, minlength=texts),
-                        np.bincount(text, np.log10(count + 1.0), texts),
-                        np.bincount(text, np.log10(count) + context[known], texts),
+                        np.bincount(text, np.log10(count + 1.0), texts).astype(np.float64),
+                        np.bincount(text, np.log10(count) + context[known], texts).astype(np.float64),
                     ]
                     # Other words meet their counts in a join.
                     rare = np.flatnonzero(~known)
