@@ -28,10 +28,11 @@ SAMPLE_DOCUMENTS = 150
 MOST_LANGUAGES = 10_000
 UNDETERMINED = "und"
 
-_PIECE_BYTES = 16
-_WORD_BYTES = 48
+#: Longer stretches that no cut divides are added up one byte at a time.
+_RUN_BYTES = 200
 _WORD_START = 1  # a byte that no text has inside a word; it marks pieces that open one
 _UNKNOWN = 1e-9
+_SLICE_PLACES = 1 << 14
 _FILTER_BITS = 20
 
 _NO_LETTER = np.ones(256, dtype=bool)
@@ -49,9 +50,7 @@ def vocabulary(path: str) -> list[bytes]:
         piece = model.id_to_piece(i)
         letters = piece.removeprefix("▁").lower()
         if letters.isalpha() and not model.is_byte(i) and not model.is_control(i):
-            marked = bytes([_WORD_START]) * (piece[0] == "▁") + letters.encode()
-            if len(marked) <= _PIECE_BYTES:
-                pieces.add(marked)
+            pieces.add(bytes([_WORD_START]) * (piece[0] == "▁") + letters.encode())
     return sorted(pieces)
 
 
@@ -62,6 +61,7 @@ class PieceTable:
     hashes: np.ndarray
     ids: np.ndarray
     likely: np.ndarray
+    sizes: list[int]
 
     @classmethod
     def of(cls, pieces: list[bytes]) -> PieceTable:
@@ -71,7 +71,7 @@ class PieceTable:
         order = np.argsort(hashes)
         likely = np.zeros(1 << _FILTER_BITS, dtype=bool)
         likely[hashes & np.uint64(len(likely) - 1)] = True
-        return cls(hashes[order], order, likely)
+        return cls(hashes[order], order, likely, sorted({len(p) for p in pieces}))
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Indexes of the hashes that are pieces, and those pieces."""
@@ -84,52 +84,101 @@ class PieceTable:
 class Lattice:
     """All ways to cut some words into pieces: steps from one place in a word to a later one.
 
-    Steps are kept in groups with the same end and length, in order of their ends. Within a group
-    no two steps share a place, so a group is one array operation.
+    A place that no piece reaches across divides its word into runs, whose sums multiply. Steps are kept in
+    groups with the same end and length, in order of their ends. Within a group no two steps share a
+    place, so a group is one array operation.
     """
 
     def __init__(self, words: Words, table: PieceTable):
         sizes = words.ends - words.starts + 1
-        self.first = np.concatenate([[0], np.cumsum(sizes)])[:-1]
-        self.last = self.first + sizes
+        self.word_first = np.concatenate([[0], np.cumsum(sizes)])
         word = np.repeat(np.arange(len(sizes)), sizes)
-        at = np.arange(len(word)) - self.first[word]
+        at = np.arange(len(word)) - self.word_first[word]
         text = np.full(len(word), _WORD_START, dtype=np.uint8)
         text[at > 0] = words.data[(words.starts[word] + at - 1)[at > 0]]
         room = sizes[word] - at
         steps = [(np.arange(len(word)), np.full(len(word), -1), 1)]
-        for size in range(1, _PIECE_BYTES + 1):
+        crossed = np.zeros(len(word) + 2, dtype=np.int64)
+        for size in table.sizes:
             begin = np.flatnonzero(room >= size)
             if not len(begin):
                 break
             hit, piece = table.find(range_hashes(text, begin, begin + size))
             steps.append((begin[hit], piece, size))
-        # A place is numbered within its word, plus one for each word before it (its end).
-        self.place = word + np.arange(len(word))
-        self.places = len(word) + len(sizes)
-        self.groups = []
-        ordered = [(b[o], p[o], s, at[b[o]] + s) for b, p, s in steps for o in [np.argsort(at[b], kind="stable")]]
-        for end in range(1, int(sizes.max(initial=0)) + 1):
+            crossed[begin[hit] + 1] += 1
+            crossed[begin[hit] + size] -= 1
+        first = np.flatnonzero((np.cumsum(crossed)[: len(word)] == 0) | (at == 0))
+        length = np.diff(np.append(first, len(word)))
+        run = np.repeat(np.arange(len(first)), length)
+        at = np.arange(len(word)) - first[run]
+        self.run_word = word[first]
+        # A place is numbered within its run, plus one for each run before it (its end).
+        place = run + np.arange(len(word))
+        self.places = len(word) + len(first)
+        self.start_places = first + np.arange(len(first))
+        self.end_places = self.start_places + length
+        self.long = np.flatnonzero(length > _RUN_BYTES)
+        short = length[run] <= _RUN_BYTES
+        self.groups, self.long_steps = [], []
+        ordered = []
+        for begin, piece, size in steps:
+            if len(self.long):
+                late = ~short[begin]
+                self.long_steps.append((place[begin[late]], piece[late], size))
+                begin, piece = begin[~late], piece[~late]
+            order = np.argsort(at[begin], kind="stable")
+            ordered.append((begin[order], piece[order], size, at[begin[order]] + size))
+        for end in range(1, int(length[length <= _RUN_BYTES].max(initial=0)) + 1):
             for begin, piece, size, ends in ordered:
                 low, high = np.searchsorted(ends, [end, end + 1])
                 if low < high:
-                    self.groups.append((self.place[begin[low:high]], piece[low:high], size))
-        self.start_places = self.first + np.arange(len(sizes))
-        self.end_places = self.last + np.arange(len(sizes))
+                    self.groups.append((place[begin[low:high]], piece[low:high], size))
 
     def forward(self, chances: np.ndarray) -> np.ndarray:
-        """For each place, the summed probability of all ways to reach it, per language."""
+        """For each place, the summed probability of all ways to reach it, per language; not in long runs."""
         reached = np.zeros((self.places, chances.shape[1]))
         reached[self.start_places] = 1
         for begin, piece, size in self.groups:
             reached[begin + size] += reached[begin] * chances[piece]
         return reached
 
+    def _long_run(self, start: int, end: int, chances: np.ndarray) -> np.ndarray:
+        """Log probability of one long run, place by place; sums are scaled so that they don't vanish."""
+        widest = max(size for _, _, size in self.long_steps)
+        recent, scale = np.zeros((widest, chances.shape[1])), np.zeros(chances.shape[1])
+        recent[-1] = 1
+        for low in range(start, end, _SLICE_PLACES):
+            high = min(low + _SLICE_PLACES, end)
+            step = np.zeros((high - low, widest, chances.shape[1]))
+            for begin, piece, size in self.long_steps:
+                # Steps are in the order of their beginnings, and so of their ends.
+                part = slice(*np.searchsorted(begin + size, [low + 1, high + 1]))
+                inside = begin[part] >= start
+                step[begin[part][inside] + size - low - 1, widest - size] = chances[piece[part][inside]]
+            for ways in step:
+                total = (recent * ways).sum(axis=0)
+                recent[:-1] = recent[1:]
+                recent[-1] = total
+                if total.min() < 1e-100:
+                    most = np.maximum(recent.max(axis=0), 1e-300)
+                    recent /= most
+                    scale += np.log(most)
+        return np.log(np.maximum(recent[-1], 1e-300)) + scale
+
+    def word_logs(self, chances: np.ndarray) -> np.ndarray:
+        """The log probability of each word in each language."""
+        runs = np.log(np.maximum(self.forward(chances)[self.end_places], 1e-300))
+        for run in self.long:
+            runs[run] = self._long_run(self.start_places[run], self.end_places[run], chances)
+        if not len(runs):
+            return runs
+        return np.add.reduceat(runs, np.searchsorted(self.run_word, np.arange(len(self.word_first) - 1)), axis=0)
+
     def expected(self, chances: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """How often each piece is used if the words occur ``counts`` times, per language."""
+        """How often each piece is used if the words occur ``counts`` times, per language, but for long runs."""
         reached = self.forward(chances)
         onward = np.zeros_like(reached)
-        onward[self.end_places] = counts / np.maximum(reached[self.end_places], 1e-300)
+        onward[self.end_places] = counts[self.run_word] / np.maximum(reached[self.end_places], 1e-300)
         used = np.zeros_like(chances)
         for begin, piece, size in reversed(self.groups):
             flow = onward[begin + size] * chances[piece]
@@ -141,15 +190,6 @@ class Lattice:
         return used
 
 
-def _short(words: Words) -> Words:
-    """Words cut to lengths that a forward pass can hold; nothing is left out."""
-    parts = -(-(words.ends - words.starts) // _WORD_BYTES)
-    before = np.concatenate([[0], np.cumsum(parts)])
-    word = np.repeat(np.arange(len(parts)), parts)
-    starts = words.starts[word] + (np.arange(before[-1]) - before[word]) * _WORD_BYTES
-    return Words(words.data, starts, np.minimum(starts + _WORD_BYTES, words.ends[word]), before[words.first])
-
-
 @dataclass
 class LanguageModel:
     """Piece probabilities: ``chances[piece, language]``; the last row is for unknown bytes."""
@@ -159,8 +199,7 @@ class LanguageModel:
     chances: np.ndarray
 
     def word_scores(self, words: Words) -> np.ndarray:
-        lattice = Lattice(words, self.table)
-        return np.log(np.maximum(lattice.forward(self.chances)[lattice.end_places], 1e-300))
+        return Lattice(words, self.table).word_logs(self.chances)
 
     def text_scores(self, words: Words) -> np.ndarray:
         """Log probability of each text in each language. A word that repeats is scored once."""
@@ -174,7 +213,7 @@ def fit(counts: dict[str, dict[str, int]], pieces: list[bytes], passes: int = 4)
     """A model from word counts: ``counts[language][word]``; words are lower-case letters."""
     languages = sorted(counts)
     texts = sorted({word for own in counts.values() for word in own})
-    words = _short(split_words(*utf8(pa.array(texts, pa.large_string())), _NO_LETTER))
+    words = split_words(*utf8(pa.array(texts, pa.large_string())), _NO_LETTER)
     text = np.repeat(np.arange(len(texts)), words.counts())
     often = np.array([[counts[language].get(word, 0) for language in languages] for word in texts], dtype=float)
     table = PieceTable.of(pieces)
@@ -218,28 +257,30 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None, keep: tuple[
     """
     from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-    chosen = docs.select(*keep, F.col("text").alias("predicted_text"))
+    # Each text is sent once, also if it is to be kept.
+    chosen = docs.select(*keep) if "text" in keep else docs.select(*keep, "text")
+    at = chosen.columns.index("text")
     added = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
-    schema = StructType([*chosen.schema.fields[:-1], *added])
+    schema = StructType([*chosen.schema.fields[: len(keep)], *added])
     # The size is that of the vocabulary times the number of languages.
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
         for batch in batches:
-            text = batch.column(batch.num_columns - 1)
+            text = batch.column(at)
             names = np.full(len(text), UNDETERMINED, dtype=object)
             score = np.zeros(len(text))
             if model is not None:
                 lettered = pc.fill_null(pc.match_substring_regex(text, r"\pL"), False).to_numpy(zero_copy_only=False)
                 for start, end, data, offsets in portions(pc.utf8_lower(text), 1 << 21):
-                    sums = model.text_scores(_short(split_words(data, offsets, _NO_LETTER)))
+                    sums = model.text_scores(split_words(data, offsets, _NO_LETTER))
                     best = sums.argmax(axis=1)
                     share = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
                     known = lettered[start:end]
                     names[start:end][known] = np.array(model.languages, dtype=object)[best[known]]
                     score[start:end][known] = share[known]
-            columns = [*batch.columns[:-1], pa.array(names, pa.string()), pa.array(score)]
+            columns = [*batch.columns[: len(keep)], pa.array(names, pa.string()), pa.array(score)]
             yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in schema.fields])
 
     return chosen.mapInArrow(predict, schema)
