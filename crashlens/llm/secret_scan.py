@@ -6,6 +6,9 @@ decode to, unpacked if compressed. A run may go on over several lines, and what
 anywhere in it, as in a link. Each layer is searched and unwrapped like the text itself until
 nothing new turns up; a layer that was seen before is not opened again. A secret is reported where
 its encoded form stands in the original text.
+
+Compressed data is unpacked and searched in windows that overlap, so a small text that unpacks to a very
+large one takes time but little memory.
 """
 
 from __future__ import annotations
@@ -14,9 +17,9 @@ import binascii
 import re
 import zlib
 from bisect import bisect_right
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Generator, Iterable, Iterator
 from hashlib import sha256
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.llm.storage import documents
 
 KINDS = ("assign", "access", "hex")
-#: What one document may unpack to; layers beyond it are counted in ``n_unopened``.
-UNPACKED_BYTES = 64 << 20
+#: Unpacked data is searched in windows of this size, each beginning with the end of the one before.
+WINDOW_BYTES = 8 << 20
+OVERLAP_BYTES = 64 << 10
 
 _ASSIGN = re.compile(
     r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII
@@ -105,34 +109,67 @@ def _replaced(text: str, pattern: re.Pattern, decode: Callable[[re.Match], str |
     return "".join([*parts, text[at:]]), place
 
 
-def _unpacked(data: bytes, begin: int, room: int) -> tuple[bytes, int] | None:
-    """The gzip or zlib stream at ``begin`` decompressed, and where it ends; None if there is none."""
+def _inflated(pieces: Iterable[bytes]) -> Generator[bytes, None, int | None]:
+    """A gzip or zlib stream piece by piece. Returns the bytes left behind its end, or None if it is broken."""
     opener = zlib.decompressobj(47)
-    try:
-        out = opener.decompress(memoryview(data)[begin:], room + 1)
-    except zlib.error:
-        return None
-    if len(out) > room:
-        raise MemoryError
-    return (out, len(data) - len(opener.unused_data)) if opener.eof else None
+    for piece in pieces:
+        while piece:
+            try:
+                yield opener.decompress(piece, WINDOW_BYTES)
+            except zlib.error:
+                return None
+            if opener.eof:
+                return len(opener.unused_data)
+            piece = opener.unconsumed_tail
+    while more := opener.decompress(b"", WINDOW_BYTES):
+        yield more
+    return len(opener.unused_data) if opener.eof else None
+
+
+def _rest_behind(pieces: Iterable[bytes]) -> int | None:
+    """What ``_inflated`` returns for a stream, of which nothing is kept."""
+    stream = _inflated(pieces)
+    while True:
+        try:
+            next(stream)
+        except StopIteration as end:
+            return end.value
 
 
-def _contents(data: bytes, room: int) -> Iterator[tuple[bytes, int, int] | None]:
-    """Compressed streams in ``data``, unpacked, and where they stand; None for one too large."""
+def _windows(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """The pieces joined to windows, each but the first beginning with the end of the one before."""
+    window, fresh = b"", False
+    for piece in pieces:
+        window, fresh = window + piece, fresh or bool(piece)
+        if len(window) >= WINDOW_BYTES:
+            yield window
+            window, fresh = window[-OVERLAP_BYTES:], False
+    if fresh:
+        yield window
+
+
+def _contents(data: bytes) -> Iterator[tuple[bytes, int, int]]:
+    """Compressed streams in ``data``, unpacked as often as they are packed, in windows; and where each stands."""
     at = 0
     while header := _PACKED.search(data, at):
         begin = at = header.start()
         at += 1
-        try:
-            if (opened := _unpacked(data, begin, room)) is None:
-                continue
-            inner, at = opened
-            while _PACKED.match(inner) and (again := _unpacked(inner, 0, room)):
-                inner = again[0]
-        except MemoryError:
-            yield None
+        rest = _rest_behind([data[begin:]])
+        if rest is None:
             continue
-        yield inner, begin, at
+        at = len(data) - rest
+        depth = 1
+
+        def unpacked(times: int, begin=begin) -> Iterable[bytes]:
+            pieces: Iterable[bytes] = [data[begin:]]
+            for _ in range(times):
+                pieces = _inflated(pieces)
+            return pieces
+
+        while _PACKED.match(next(filter(None, unpacked(depth)), b"")) and _rest_behind(unpacked(depth)) is not None:
+            depth += 1
+        for window in _windows(unpacked(depth)):
+            yield window, begin, at
 
 
 def _base64_runs(text: str) -> Iterator[list[Span]]:
@@ -145,8 +182,8 @@ def _base64_runs(text: str) -> Iterator[list[Span]]:
         yield from ([line] for line in lines if line[1] - line[0] >= 16)
 
 
-def _base64_layers(text: str, room: int) -> Iterator[tuple[str, Place] | None]:
-    """Texts in the base64 runs of ``text``; None for one too large to unpack.
+def _base64_layers(text: str) -> Iterator[tuple[str, Place]]:
+    """Texts in the base64 runs of ``text``.
 
     Four characters stand for three bytes, so each run is decoded from its first four characters
     on. Bytes that are no text, such as those before the encoded part, become lone surrogates.
@@ -164,12 +201,10 @@ def _base64_layers(text: str, room: int) -> Iterator[tuple[str, Place] | None]:
                 one, other = bisect_right(before, begin) - 1, bisect_right(before, end) - 1
                 return lines[one][0] + begin - before[one], lines[other][0] + end - before[other] + 1
 
-            for opened in _contents(data, room):
-                if opened is None:
-                    yield None
-                elif _READABLE.search(opened[0]):
-                    span = bytes_at(*opened[1:])
-                    yield opened[0].decode(errors="surrogateescape"), lambda start, end, span=span: span
+            for window, first, last in _contents(data):
+                if _READABLE.search(window):
+                    span = bytes_at(first, last)
+                    yield window.decode(errors="surrogateescape"), lambda start, end, span=span: span
             if _READABLE.search(data):
                 said = data.decode(errors="surrogateescape")
 
@@ -179,37 +214,33 @@ def _base64_layers(text: str, room: int) -> Iterator[tuple[str, Place] | None]:
                 yield said, place
 
 
-def hidden_spans(text: str, room: int = UNPACKED_BYTES) -> tuple[set[tuple[int, int, str]], int]:
-    """Secrets in the encoded layers of ``text``, as spans of ``text``, and layers not opened."""
-    found, unopened = set(), 0
-    seen = {sha256(text.encode("utf-8", "surrogatepass")).digest()}
-    work: list[tuple[str, Place]] = [(text, lambda start, end: (start, end))]
+def _layers(text: str, outer: Place) -> Iterator[tuple[str, Place]]:
+    """What ``text`` becomes with one kind of encoding undone, and where that stands in the original text."""
+    escaped = [("%", _URL, _url), ("\\", _UNICODE, _unicode)]
+    undone = (_replaced(text, pattern, decode) for mark, pattern, decode in escaped if mark in text)
+    for said, place in chain(filter(None, undone), _base64_layers(text)):
+        yield said, lambda start, end, place=place: outer(*place(start, end))
+
+
+def hidden_spans(text: str) -> set[tuple[int, int, str]]:
+    """Secrets in the encoded layers of ``text``, as spans of ``text``."""
+    found, seen = set(), {sha256(text.encode("utf-8", "surrogatepass")).digest()}
+    # The layers that are being unwrapped, one within the other; each makes the next one when it is asked.
+    work = [_layers(text, lambda start, end: (start, end))]
     while work:
-        layer, outer = work.pop()
-        inner = [_replaced(layer, _URL, _url) if "%" in layer else None]
-        inner.append(_replaced(layer, _UNICODE, _unicode) if "\\" in layer else None)
-        layers = [x for x in inner if x]
-        for opened in _base64_layers(layer, room):
-            if opened is None:
-                unopened += 1
-            else:
-                layers.append(opened)
-        for said, place in layers:
-            mark = sha256(said.encode("utf-8", "surrogatepass")).digest() + repr(outer(*place(0, len(said)))).encode()
-            if mark in seen or mark[:32] in seen:
-                continue
-            seen.add(mark)
-            if len(said) > room:
-                unopened += 1
-                continue
-            room -= len(said) if len(said) > len(layer) else 0
-
-            def through(start: int, end: int, place=place, outer=outer) -> Span:
-                return outer(*place(start, end))
-
-            found.update((*through(start, end), kind) for start, end, kind in base_spans(said))
-            work.append((said, through))
-    return found, unopened
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        said, place = layer
+        digest = sha256(said.encode("utf-8", "surrogatepass")).digest()
+        mark = digest + repr(place(0, len(said))).encode()
+        if mark in seen or digest in seen:
+            continue
+        seen.add(mark)
+        found.update((*place(start, end), kind) for start, end, kind in base_spans(said))
+        work.append(_layers(said, place))
+    return found
 
 
 def _listed(spans: Iterable[tuple[int, int, str]]) -> str:
@@ -218,16 +249,13 @@ def _listed(spans: Iterable[tuple[int, int, str]]) -> str:
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_hidden, n_unopened`` per row.
+    """``doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_hidden`` per row.
 
     Counts and digest are of the secrets that stand in the text as it is; ``spans`` also lists
     those in encoded layers, each as ``kind:start:end`` in code points, by start. NULL text counts
     as empty, and an empty text has no spans. Only ``doc_id`` and ``text`` are read.
     """
-    schema = (
-        "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, "
-        "n_hidden long, n_unopened long"
-    )
+    schema = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_hidden long"
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -235,12 +263,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             for value in batch.column(1):
                 text = value.as_py() or ""
                 base = base_spans(text)
-                hidden, unopened = hidden_spans(text)
+                hidden = hidden_spans(text)
                 counts = [sum(kind == k for _, _, kind in base) for k in KINDS]
                 hidden -= set(base)
                 digest = sha256(_listed(base).encode()).hexdigest()
-                rows.append((*counts, digest, _listed([*base, *hidden]), len(hidden), unopened))
-            types = [pa.int64()] * 3 + [pa.string()] * 2 + [pa.int64()] * 2
+                rows.append((*counts, digest, _listed([*base, *hidden]), len(hidden)))
+            types = [pa.int64()] * 3 + [pa.string()] * 2 + [pa.int64()]
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types]
             names = [part.split()[0] for part in schema.split(", ")]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=names)

@@ -114,8 +114,8 @@ def test_secrets_in_nested_layers(docs, empty, spark):
     ]
     for layer in layers:
         text = f"before {layer} after"
-        found, unopened = secret_scan.hidden_spans(text)
-        assert unopened == 0 and [k for _, _, k in found] == ["assign"]
+        found = secret_scan.hidden_spans(text)
+        assert [k for _, _, k in found] == ["assign"]
         start, end, _ = next(iter(found))
         assert 7 <= start < end <= 7 + len(layer)
     assert secret_scan.base_spans('secret: "token: abcdefghijklmnop') == []  # the first match takes the second word
@@ -130,13 +130,13 @@ def test_secrets_in_wrapped_base64_and_in_links():
     for content in (gzip.compress(f"{noise} {secret}".encode()), f"{'some words ' * 4}{secret} and more".encode()):
         wrapped = base64.encodebytes(content).decode().replace("\n", "\r\n")
         text = f"before\n{wrapped}after"
-        found, _ = secret_scan.hidden_spans(text)
+        found = secret_scan.hidden_spans(text)
         start, end, kind = max(found, key=lambda span: span[1] - span[0])
         assert kind == "assign" and 7 <= start < text.index("\r\n") < end <= 7 + len(wrapped)
     for content in (secret.encode(), zlib.compress(secret.encode())):
         payload = base64.urlsafe_b64encode(content).decode().rstrip("=")
         for prefix in ("https://example.com/p/", "https://example.com/pa/", "https://example.com/a-b_", "x.com/abc/"):
-            found, _ = secret_scan.hidden_spans(f"{prefix}{payload} after")
+            found = secret_scan.hidden_spans(f"{prefix}{payload} after")
             assert found == {(len(prefix), len(prefix) + len(payload), "assign")}
 
 
@@ -144,8 +144,8 @@ def test_secrets_in_wrapped_base64_and_in_links():
 def test_secrets_in_encoded_text_with_unprintable_characters(before):
     # A made-up secret.
     layer = base64.b64encode(f"{before}password=hunter2hunter2".encode()).decode()
-    found, unopened = secret_scan.hidden_spans(layer)
-    assert [kind for _, _, kind in found] == ["assign"] and unopened == 0
+    found = secret_scan.hidden_spans(layer)
+    assert [kind for _, _, kind in found] == ["assign"]
 
 
 @settings(max_examples=30, deadline=None)
