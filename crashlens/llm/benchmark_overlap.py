@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.storage import documents
-from crashlens.llm.words import Words, portions, split_words, utf8
+from crashlens.llm.words import Words, mixed, portions, powers, split_words, utf8
 
 TILE_WORDS = 5
 COVERAGE = 0.8
@@ -29,6 +29,8 @@ BENCHMARK_BYTES = 8 << 20
 _NO_WORD = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 #: Punctuation and spaces outside ASCII.
 _WIDE_MARKS = "[" + "".join(c for c in map(chr, range(128, 0x110000)) if unicodedata.category(c)[0] in "PZ") + "]+"
+#: Letters of scripts that put no spaces between words. Each counts as a word.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 _LEAKS = "doc_id long, item_id long, coverage double, tiles long"
 
 
@@ -37,59 +39,64 @@ def _plain_words(texts: pa.Array) -> Words:
     read = [(t or b"").decode(errors="replace").casefold() for t in texts.cast(pa.large_binary()).to_pylist()]
     # ASCII is left to ``_NO_WORD``.
     spaced = pc.replace_substring_regex(pa.array(read, pa.large_string()), _WIDE_MARKS, " ")
+    if (utf8(spaced)[0] >= 0xE0).any():
+        spaced = pc.replace_substring_regex(spaced, _UNSPACED, r" \1 ")
     return split_words(*utf8(spaced), _NO_WORD)
 
 
 def greedy_tiles(item: np.ndarray, text: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """Longest-first, non-overlapping common runs of two sequences: ``(item at, text at, size)``.
 
-    Both hold one hash per word. ``text`` may be long: only places where it shares a run of
-    ``least`` words with ``item`` are looked at again, with longer and longer runs.
+    Both hold one hash per word. The greatest length of a common free run is found by halving, as every
+    run holds shorter ones. Equal runs are never paired with each other, so words that repeat cost no more.
     """
     tiles = []
-    free_item, free_text = np.ones(len(item), dtype=bool), np.ones(len(text), dtype=bool)
-    while True:
-        best, size = None, least
-        pairs = _common_runs(item, text, free_item, free_text, least)
-        while len(pairs[0]):
-            best = pairs
-            a, b = pairs
-            inside = (a + size < len(item)) & (b + size < len(text))
-            a, b = a[inside], b[inside]
-            more = (item[a + size] == text[b + size]) & free_item[a + size] & free_text[b + size]
-            pairs = a[more], b[more]
-            size += 1
-        if best is None:
-            return tiles
-        size -= 1
-        for a, b in zip(*(x.tolist() for x in best)):
-            if free_item[a : a + size].all() and free_text[b : b + size].all():
-                free_item[a : a + size] = free_text[b : b + size] = False
-                tiles.append((a, b, size))
-
-
-def _run_hashes(words: np.ndarray, free: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and rolling hashes of the runs of ``size`` words that are wholly free."""
-    count = len(words) - size + 1
-    if count <= 0:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-    taken = np.concatenate([[0], np.cumsum(~free)])
-    starts = np.flatnonzero(taken[size:] == taken[:count])
-    total = np.zeros(len(starts), dtype=np.uint64)
-    for k in range(size):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + words[starts + k]
-    return starts, total
-
-
-def _common_runs(item, text, free_item, free_text, size) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of free runs of ``size`` words with equal hashes, in order."""
-    at_item, item_runs = _run_hashes(item, free_item, size)
-    at_text, text_runs = _run_hashes(text, free_text, size)
-    order = np.argsort(item_runs, kind="stable")
-    low = np.searchsorted(item_runs[order], text_runs, side="left")
-    hits = np.searchsorted(item_runs[order], text_runs, side="right") - low
-    rank = np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits)
-    return at_item[order[np.repeat(low, hits) + rank]], np.repeat(at_text, hits)
+    item_runs, text_runs = _Runs(item), _Runs(text)
+    longest = min(len(item), len(text))
+    while longest >= least and _shared(item_runs, text_runs, least):
+        size, above = least, longest + 1
+        while above - size > 1:
+            middle = (size + above) // 2
+            size, above = (middle, above) if _shared(item_runs, text_runs, middle) else (size, middle)
+        longest = size
+        waiting: dict[int, list[int]] = {}
+        for at, run in zip(*(x[::-1].tolist() for x in item_runs.free_runs(size))):
+            waiting.setdefault(run, []).append(at)
+        starts, runs = text_runs.free_runs(size)
+        met = np.isin(runs, np.fromiter(waiting, dtype=np.uint64, count=len(waiting)))
+        end = 0
+        for b, run in zip(starts[met].tolist(), runs[met].tolist()):
+            places = waiting.get(run)
+            while b >= end and places:
+                a = places.pop()
+                if item_runs.free[a : a + size].all():
+                    item_runs.free[a : a + size] = text_runs.free[b : b + size] = False
+                    tiles.append((a, b, size))
+                    end = b + size
+            if places is not None and not places:
+                del waiting[run]
+                if not waiting:
+                    break
+    return tiles
+
+
+class _Runs:
+    """Runs of words in a sequence, of any size, by rolling hashes; and which words are still free."""
+
+    def __init__(self, words: np.ndarray):
+        self.free = np.ones(len(words), dtype=bool)
+        self.up, self.down = powers(len(words) + 1)
+        self.sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mixed(words) * self.up[: len(words)])])
+
+    def free_runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and hashes of the runs of ``size`` words that are wholly free."""
+        taken = np.concatenate([[0], np.cumsum(~self.free)])
+        starts = np.flatnonzero(taken[size:] == taken[: len(taken) - size])
+        return starts, mixed((self.sums[starts + size] - self.sums[starts]) * self.down[starts])
+
+
+def _shared(one: _Runs, other: _Runs, size: int) -> bool:
+    return bool(np.isin(one.free_runs(size)[1], other.free_runs(size)[1]).any())
 
 
 def _near_seeds(seeds: np.ndarray, size: int, reach: int) -> np.ndarray:

@@ -29,7 +29,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U64(33))
 
 
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2^64, kept between calls."""
     if not _POWERS or len(_POWERS[0]) < size:
         room = max(size, 1 << 20)
@@ -51,7 +51,7 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
             half = len(starts) // 2
             return np.concatenate([range_hashes(data, starts[part], ends[part]) for part in (slice(half), slice(half, None))])
         data, starts, ends = data[low:high], starts - low, ends - low
-    up, down = _powers(len(data) + 1)
+    up, down = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTES[data] * up[: len(data)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * down[starts])
@@ -59,7 +59,7 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """The hash of every run of ``size`` bytes, as ``range_hashes`` gives it."""
-    up, down = _powers(len(data) + 1)
+    up, down = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTES[data] * up[: len(data)], out=sums[1:])
     return mixed((sums[size:] - sums[:-size]) * down[: len(sums) - size])
