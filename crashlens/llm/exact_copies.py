@@ -61,7 +61,8 @@ def _name_pairs(nodes: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.when(~even, F.col("name"))), F.lit(-1)).alias("right"),
         F.min("at").alias("at"),
     )
-    names = pairs.groupBy("left", "right").agg(F.min("at").alias("name"))
+    # Stored, so that the join can split the rows of a pair that very many texts have.
+    names = stored(pairs.groupBy("left", "right").agg(F.min("at").alias("name")), "names-of-pairs")
     return stored(pairs.join(names, ["left", "right"]).select("row", "place", "n", "at", "name"), "pair-names")
 
 
@@ -111,6 +112,8 @@ def group_identical(
     groups = texts.groupBy("passes", "name").agg(
         F.max(F.struct("key", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size")
     )
+    # Joined from storage, not from the grouping, the rows of one very common text go to several tasks.
+    groups = stored(groups, "equal-texts")
     return texts.join(groups, ["passes", "name"]).select(
         F.col("key").alias(key),
         F.col("keep.key").alias("keep_id"),

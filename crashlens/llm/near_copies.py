@@ -250,7 +250,8 @@ def _grouped(docs: DataFrame, similarity: float) -> DataFrame:
     placed = placed.unionByName(sketches.where("runs = 0").select("row", "doc_id", F.col("row").alias("class")))
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")
     classes = placed.groupBy("class").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("class_size"))
-    return placed.join(classes, "class").select(
+    # Joined from storage, not from the grouping, the rows of a very large class go to several tasks.
+    return placed.join(stored(classes, "classes"), "class").select(
         "row", "doc_id", F.col("first.doc_id").alias("class_id"), "class_size", (F.col("row") == F.col("first.row")).alias("kept")
     )
 
