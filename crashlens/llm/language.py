@@ -273,7 +273,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None, keep: tuple[
             score = np.zeros(len(text))
             if model is not None:
                 lettered = pc.fill_null(pc.match_substring_regex(text, r"\pL"), False).to_numpy(zero_copy_only=False)
-                for start, end, data, offsets in portions(pc.utf8_lower(text), 1 << 21):
+                for start, end, data, offsets in portions(pc.utf8_lower(text), 1 << 18):
                     sums = model.text_scores(split_words(data, offsets, _NO_LETTER))
                     best = sums.argmax(axis=1)
                     share = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
