@@ -13,22 +13,16 @@ arrived and stops; starting it again with the same folders continues from the ch
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from crashlens import schemas
 from crashlens.functions import predicates as p
 from crashlens.functions.text import normalise_text
 from crashlens.plans.reports import ALCOHOL_FACTOR_COLUMNS, casualties
-from crashlens.streaming import pair_state
 from crashlens.streaming.runner import appended_rows, changelog_writer, latest_values, read_extract_stream, run_available
 
-# The stateful pair counter runs in Python workers; ship its module by value so executors need
-# only pandas, not this package.
-cloudpickle.register_pickle_by_value(pair_state)
-
 
 def ingest_units(
     spark: SparkSession, incoming: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
@@ -94,9 +88,6 @@ def maintain_charge_counts(
     return latest_values(spark, target, ["charge_text"], counts.schema)
 
 
-# ---------------------------------------------------------------------------------------------
-# Pairs per driver zip across two streams.
-
 def maintain_alcohol_zip_pairs(
     spark: SparkSession,
     units_incoming: str,
@@ -107,29 +98,36 @@ def maintain_alcohol_zip_pairs(
 ) -> DataFrame:
     """Keep pair counts per driver zip in alcohol crashes, as unit and person rows arrive.
 
-    Both extracts are narrowed to the crash key (and the zip) and merged into one stream grouped
-    by ``CRASH_ID``; ``applyInPandasWithState`` keeps, per crash, the alcohol unit rows and the
-    persons per zip seen so far and emits only the new pairs. The increments are appended
-    exactly once to ``target``; the running counts are their sum per zip (``alcohol_zip_pair_totals``).
+    Every micro-batch is reduced to counts per crash (persons: per crash and zip), which are appended to a table
+    of its side under ``target``, once each. Rows of a crash may arrive on either side first and at any later time,
+    since nothing is paired before the totals are read (``alcohol_zip_pair_totals``). Rows without a
+    ``CRASH_ID`` are in no crash and pair with nothing.
     """
     units = read_extract_stream(spark, units_incoming, schemas.UNITS, max_files_per_trigger)
     persons = read_extract_stream(spark, persons_incoming, schemas.PERSONS, max_files_per_trigger)
-    # One event per row: alcohol units carry a NULL zip, persons their (non-NULL) driver zip.
-    unit_events = units.where(p.contains_any(ALCOHOL_FACTOR_COLUMNS, "ALCOHOL")).select(
-        "CRASH_ID", F.lit(None).cast("string").alias("DRVR_ZIP")
-    )
-    person_events = persons.where(F.col("DRVR_ZIP").isNotNull()).select("CRASH_ID", "DRVR_ZIP")
-    increments = unit_events.unionByName(person_events).groupBy("CRASH_ID").applyInPandasWithState(
-        pair_state.pair_increments, pair_state.PAIR_DELTA_SCHEMA, pair_state.CRASH_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    writer = increments.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", target)
-    run_available(writer.outputMode("append"))
+    sides = {
+        "units": (units.where(p.contains_any(ALCOHOL_FACTOR_COLUMNS, "ALCOHOL")), ["CRASH_ID"]),
+        "persons": (persons.where(F.col("DRVR_ZIP").isNotNull()), ["CRASH_ID", "DRVR_ZIP"]),
+    }
+    for side, (rows, keys) in sides.items():
+        write = changelog_writer(f"{target}/{side}")
+
+        def append(batch: DataFrame, batch_id: int, keys=keys, write=write) -> None:
+            write(batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")), batch_id)
+
+        kept = rows.where(F.col("CRASH_ID").isNotNull()).select(*keys)
+        run_available(kept.writeStream.option("checkpointLocation", f"{checkpoint}/{side}").foreachBatch(append))
     return alcohol_zip_pair_totals(spark, target)
 
 
 def alcohol_zip_pair_totals(spark: SparkSession, target: str) -> DataFrame:
-    """Running pair counts per driver zip, summed from the appended increments."""
-    return spark.read.schema(pair_state.PAIR_DELTA_SCHEMA).parquet(target).groupBy("DRVR_ZIP").agg(
-        F.sum("pairs").cast("long").alias("pairs")
-    ).where(F.col("pairs") > 0)
+    """Pair counts per driver zip, from the counts that both sides have appended so far.
+
+    Each side is summed per crash before both meet, so a crash costs a row for each of its zips, not for each pair.
+    """
+    units = appended_rows(spark, f"{target}/units", StructType.fromDDL("CRASH_ID bigint, rows bigint"))
+    persons = appended_rows(spark, f"{target}/persons", StructType.fromDDL("CRASH_ID bigint, DRVR_ZIP string, rows bigint"))
+    per_crash = units.groupBy("CRASH_ID").agg(F.sum("rows").alias("units"))
+    per_zip = persons.groupBy("CRASH_ID", "DRVR_ZIP").agg(F.sum("rows").alias("persons"))
+    pairs = per_crash.join(per_zip, "CRASH_ID").groupBy("DRVR_ZIP")
+    return pairs.agg(F.sum(F.col("units") * F.col("persons")).alias("pairs"))

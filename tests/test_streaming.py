@@ -84,6 +84,10 @@ def test_charge_counts(spark, sf0001, folders):
 def test_alcohol_zip_pairs_with_either_side_first(spark, sf0001, folders):
     units = spark.read.parquet(f"{sf0001}/crash_units.parquet")
     persons = spark.read.parquet(f"{sf0001}/crash_persons.parquet")
+    # Rows of no crash must not pair with each other.
+    nowhere = F.lit(None).cast("bigint")
+    units = units.unionByName(units.where("CONTRIB_FACTR_1_ID LIKE '%ALCOHOL%'").limit(3).withColumn("CRASH_ID", nowhere))
+    persons = persons.unionByName(persons.where("DRVR_ZIP IS NOT NULL").limit(3).withColumn("CRASH_ID", nowhere))
     f = folders
 
     def run():
