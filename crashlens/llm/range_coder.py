@@ -95,7 +95,7 @@ class _Frequencies:
         self.counted, self.due = 0, 16
         self.known = np.zeros(places.shape[1], dtype=np.int64)
         self.known_then = self.known
-        self.below = self.counts
+        self.shares = np.zeros(len(self.counts), dtype=np.int32)  # counts of all smaller places, then its own
         self.sorted = np.zeros(1, dtype=np.int16)
 
     def total(self, step: int) -> np.ndarray:
@@ -107,7 +107,7 @@ class _Frequencies:
         for row in self.places[self.counted : step]:
             self.counts[self.base + row] += 1
         table = self.counts.reshape(-1, BLOCK_IDS)
-        self.below = (np.cumsum(table, axis=1, dtype=np.int16) - table).ravel()
+        self.shares = ((np.cumsum(table, axis=1, dtype=np.int32) - table) << 16 | table).ravel()
         if self.searched:
             self.sorted = np.sort(self.places[:step].T.astype(np.int16), axis=1, kind="stable").ravel()
         self.counted, self.due, self.known_then = step, step + max(16, step // 2), self.known.copy()
@@ -123,9 +123,9 @@ class _Frequencies:
     def share(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the share of ``place`` begins and how large it is."""
         later, new = place >= self.known_then, place == self.known
-        at = self.base + place
-        start = np.where(later, self.counted + place - self.known_then, self.below[at])
-        size = np.where(later, np.where(new, self.known // 4 + 1, 1), self.counts[at])
+        counted = self.shares[self.base + place]
+        start = np.where(later, self.counted + place - self.known_then, counted >> 16)
+        size = np.where(later, np.where(new, self.known // 4 + 1, 1), counted & 0xFFFF)
         self.known = self.known + new
         return start, size
 

@@ -8,8 +8,11 @@ any store it reaches, and a lost task leaves nothing behind.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.range_coder import decode_ids, encode_ids
 from crashlens.llm.storage import documents
-from crashlens.llm.words import portions, split_words
+from crashlens.llm.words import Words, portions, split_words
 from crashlens.sources.workspace import fresh_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -31,7 +34,11 @@ WORDS_KEPT = 2_000_000
 
 _LOWER = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
 _LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz"))
-_STOP = np.isin(np.arange(256), list(b",.;:!?"))
+_DIGIT = np.isin(np.arange(256), list(b"0123456789"))
+_SIGN = np.isin(np.arange(256), range(33, 127)) & ~_LETTER & ~_DIGIT
+_QUOTE = ord("'")
+#: No UTF-8 text has these bytes there; they stand for control strings.
+_CONTROL_FIRST, _CONTROL_REST = 0x80, 0xFF
 
 _SEGMENT = "file int, segment int, n_tokens long, doc_ids array<long>, lengths array<long>, data binary"
 
@@ -43,43 +50,72 @@ def tokenizer_path(folder: str | None = None) -> str:
 class WordEncoder:
     """A tokenizer that encodes each different word once and remembers it.
 
-    The tokenizer ignores case and never joins text across white space, nor a letter to a stop
-    after it, so the ids of a text are those of its words in a row. When more than ``WORDS_KEPT``
-    words are remembered, they are learned anew; this bounds the memory and changes no result.
+    The tokenizer ignores case and never joins text across white space, nor letters, digits and
+    signs to each other, apart from endings such as ``'s``. So the ids of a text are those of such
+    short words in a row. Control strings have one id of their own, wherever they stand, if they
+    are written exactly so. When more than ``WORDS_KEPT`` words are remembered, they are learned
+    anew; this bounds the memory and changes no result.
     """
 
-    def __init__(self, tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer_file: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        # Control strings are found before case is given up, so the tokenizer must not look for them again.
+        self.tokenizer.encode_special_tokens = True
+        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        self.control = sorted(special, key=len, reverse=True)
+        self.control_ids = [special[c] for c in self.control]
+        self.control_pattern = re.compile(b"|".join(re.escape(c.encode()) for c in self.control) or b"(?!)")
         self._forget()
 
     def _forget(self) -> None:
         self.hashes = np.zeros(0, dtype=np.uint64)  # in order
         self.begin, self.sizes, self.flat = np.zeros((3, 0), dtype=np.int64)
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        control = {i: [self.control_ids[w[0] - _CONTROL_FIRST]] for i, w in enumerate(words) if w[-1] == _CONTROL_REST}
+        plain = ["" if i in control else w.decode() for i, w in enumerate(words)]
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
+        for i, ids in control.items():
+            encoded[i] = ids
         sizes = np.array([len(e) for e in encoded], dtype=np.int64)
         begin = len(self.flat) + np.cumsum(sizes) - sizes
-        self.flat = np.concatenate([self.flat, np.array([i for e in encoded for i in e], dtype=np.int64)])
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(encoded), np.int64, sizes.sum())])
         hashes = np.concatenate([self.hashes, hashes])
         order = np.argsort(hashes)
         self.hashes = hashes[order]
         self.begin = np.concatenate([self.begin, begin])[order]
         self.sizes = np.concatenate([self.sizes, sizes])[order]
 
+    def _words(self, data: np.ndarray, offsets: np.ndarray) -> Words:
+        found = [(m.start(), m.end(), self.control.index(m[0].decode())) for m in self.control_pattern.finditer(data)]
+        data = _LOWER[data]
+        edges = []
+        for start, end, which in found:
+            # Two texts that stand back to back have no control string across their border.
+            if np.searchsorted(offsets, start, side="right") == np.searchsorted(offsets, end - 1, side="right"):
+                data[start:end] = _CONTROL_REST
+                data[start] = _CONTROL_FIRST + which
+                edges += [start, end]
+        before, after = data[:-1], data[1:]
+        cut = _DIGIT[after] | (_DIGIT[before] & (_LETTER | _SIGN)[after]) | (_LETTER[before] & _SIGN[after])
+        cut |= _SIGN[before] & (before != _QUOTE) & _LETTER[after]
+        return split_words(data, offsets, cuts=np.append(np.flatnonzero(cut) + 1, np.array(edges, dtype=np.int64)))
+
     def token_ids(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of texts that stand back to back, each followed by ``end_id``, and their numbers."""
-        data = _LOWER[data]
-        stops = np.flatnonzero(_STOP[data[1:]] & _LETTER[data[:-1]]) + 1
-        words = split_words(data, offsets, cuts=stops)
+        words = self._words(data, offsets)
         same, different = pd.factorize(words.hashes())
         sample = np.empty(len(different), dtype=np.int64)
         sample[same] = np.arange(len(same))
         if len(self.hashes) > WORDS_KEPT:
             self._forget()
-        new = np.flatnonzero(~np.isin(different, self.hashes))
-        text, at = data.tobytes(), sample[new]
-        self._learn(different[new], [text[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())])
+        place = np.searchsorted(self.hashes, different)
+        known = np.append(self.hashes, np.uint64(0))[place] == different
+        new = np.flatnonzero(~known | (place == len(self.hashes)))
+        text, at = words.data.tobytes(), sample[new]
+        self._learn(different[new], [text[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist())])
         place = np.searchsorted(self.hashes, different)
         # The end of a text is one more word, with one id.
         begin, sizes = np.append(self.begin[place], len(self.flat)), np.append(self.sizes[place], 1)
@@ -91,21 +127,24 @@ class WordEncoder:
         return ids, np.diff(ends[words.first[1:] + np.arange(len(offsets) - 1)], prepend=0)
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder per Python worker, whose words the tasks that follow each other there share."""
+    return WordEncoder(tokenizer_file)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
     """Encodes every whole text and writes the ids to ``path``, in ascending order of ``doc_id``.
 
     NULL text counts as empty; an empty text has only the end id. Rows without an id come last;
-    rows with the same id are ordered by their text. Control strings in a text are plain text.
+    rows with the same id are ordered by their text. A control string in
+    a text gets its own id, as the tokenizer gives it.
     """
     order = [F.col("doc_id").asc_nulls_last(), F.col("text").asc_nulls_first()]
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer_file)
         segment, file = 0, TaskContext.get().partitionId()
         for batch in batches:
             for start, end, data, offsets in portions(batch.column(1), SEGMENT_BYTES):

@@ -162,17 +162,45 @@ def test_damaged_ids_are_noticed():
         range_coder.decode_ids(bytes(data))
 
 
+@pytest.fixture(scope="module")
+def plain_tokenizer():
+    return Tokenizer.from_file(token_files.tokenizer_path())
+
+
+@pytest.fixture(scope="module")
+def word_encoder():
+    return token_files.WordEncoder(token_files.tokenizer_path())
+
+
+def assert_ids_of_whole_texts(encoder, tokenizer, texts):
+    data = "".join(texts).encode()
+    offsets = np.cumsum([0, *(len(text.encode()) for text in texts)])
+    ids, sizes = encoder.token_ids(np.frombuffer(data, dtype=np.uint8), offsets, 1)
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids + [1] for text in texts]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+
+
 @pytest.mark.parametrize("kept", [0, 10**6])
-def test_remembered_words_have_the_ids_of_whole_texts(monkeypatch, kept):
+def test_remembered_words_have_the_ids_of_whole_texts(monkeypatch, plain_tokenizer, kept):
     monkeypatch.setattr(token_files, "WORDS_KEPT", kept)
-    tokenizer = Tokenizer.from_file(token_files.tokenizer_path())
-    encoder = token_files.WordEncoder(tokenizer)
+    encoder = token_files.WordEncoder(token_files.tokenizer_path())
     for texts in (["It's 12.5 km, ok?", "", "Élan it's"], ["ok? new.words", "12.5 km"], [""]):
-        data = "".join(texts).encode()
-        offsets = np.cumsum([0, *(len(text.encode()) for text in texts)])
-        ids, sizes = encoder.token_ids(np.frombuffer(data, dtype=np.uint8), offsets, 1)
-        expected = [tokenizer.encode(text, add_special_tokens=False).ids + [1] for text in texts]
-        assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+        assert_ids_of_whole_texts(encoder, plain_tokenizer, texts)
+
+
+def test_control_strings_have_their_own_ids(plain_tokenizer, word_encoder):
+    texts = ["a <|endoftext|> b", "x<|startoftext|>Y<|endoftext|><|ENDOFTEXT|>", "<|endof", "text|>", "<|EndOfText|>"]
+    assert_ids_of_whole_texts(word_encoder, plain_tokenizer, texts)
+
+
+PIECES = ["<|endoftext|>", "<|", "|>", "EndOfText", "'", "'s", "'LL", "don", "T", "1", "23", ".", "-", "=", "é", "\u0301", "\u0338",
+          "\u0307", "I", "\u212a", "ß", "字", "²", "\u00a0", "\u2028", "\x1c", "\x00", "\x7f", "\x85", " ", "\n", "😀"]
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=1, max_size=4))
+def test_words_of_any_characters_have_the_ids_of_whole_texts(plain_tokenizer, word_encoder, texts):
+    assert_ids_of_whole_texts(word_encoder, plain_tokenizer, texts)
 
 
 def test_token_files_read_back(docs, empty, spark, tmp_path):
