@@ -118,12 +118,12 @@ class _Frequencies:
         later = self.known_then + np.minimum(value - self.counted, self.known - self.known_then)
         if not self.counted:
             return later
-        return np.where(value < self.counted, self.sorted[self.begin + np.minimum(value, self.counted - 1)], later)
+        return np.where(value < self.counted, self.sorted.take(self.begin + np.minimum(value, self.counted - 1)), later)
 
     def share(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the share of ``place`` begins and how large it is."""
         later, new = place >= self.known_then, place == self.known
-        counted = self.shares[self.base + place]
+        counted = self.shares.take(self.base + place)
         start = np.where(later, self.counted + place - self.known_then, counted >> 16)
         size = np.where(later, np.where(new, self.known // 4 + 1, 1), counted & 0xFFFF)
         self.known = self.known + new
@@ -142,7 +142,7 @@ def _run(coder: _Coder, places: np.ndarray) -> None:
     last, before = np.zeros((2, blocks), dtype=np.int64)
     for step in range(length):
         one, two = base + last, base + ((last * 37 + before * 641) & (BLOCK_IDS - 1))
-        guess_two, guess_one = after_two[two], after_one[one]
+        guess_two, guess_one = after_two.take(two), after_one.take(one)
         has_two, has_one = guess_two >= 0, (guess_one >= 0) & (guess_one != guess_two)
         trust_two = (1 + chance_two) * has_two
         trust_one = (1 + ((_TRUST - 2 - trust_two) * chance_one >> _TRUST_BITS)) * has_one

@@ -36,7 +36,11 @@ _LOWER = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
 _LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz"))
 _DIGIT = np.isin(np.arange(256), list(b"0123456789"))
 _SIGN = np.isin(np.arange(256), range(33, 127)) & ~_LETTER & ~_DIGIT
-_QUOTE = ord("'")
+_QUOTE = np.arange(256) == ord("'")
+# A word ends between two bytes that share a bit: anything and a digit, a digit and a letter or sign,
+# a letter and a sign, a sign other than a quote and a letter.
+_BEFORE = (1 | _DIGIT * 2 | _LETTER * 4 | (_SIGN & ~_QUOTE) * 8).astype(np.uint8)
+_AFTER = (_DIGIT * 1 | (_LETTER | _SIGN) * 2 | _SIGN * 4 | _LETTER * 8).astype(np.uint8)
 #: No UTF-8 text has these bytes there; they stand for control strings.
 _CONTROL_FIRST, _CONTROL_REST = 0x80, 0xFF
 
@@ -98,9 +102,7 @@ class WordEncoder:
                 data[start:end] = _CONTROL_REST
                 data[start] = _CONTROL_FIRST + which
                 edges += [start, end]
-        before, after = data[:-1], data[1:]
-        cut = _DIGIT[after] | (_DIGIT[before] & (_LETTER | _SIGN)[after]) | (_LETTER[before] & _SIGN[after])
-        cut |= _SIGN[before] & (before != _QUOTE) & _LETTER[after]
+        cut = _BEFORE[data[:-1]] & _AFTER[data[1:]]
         return split_words(data, offsets, cuts=np.append(np.flatnonzero(cut) + 1, np.array(edges, dtype=np.int64)))
 
     def token_ids(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
