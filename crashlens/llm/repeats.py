@@ -36,7 +36,8 @@ GROUP_BYTES = 4 << 20
 #: Parts into which one pass of the sort splits what it gets.
 FAN = 32
 
-_SEED = 24  # bytes of the substrings that give the first digit
+_SEED = 16  # bytes of the substrings that give the first digit
+_TAG_BITS = 26
 _LAST = np.iinfo(np.int64).max
 
 
@@ -119,8 +120,9 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
 
 
 def _keys(digits: np.ndarray, groups: int) -> np.ndarray:
-    """The group of each first digit in the high half, 32 bits to tell them apart in the low one."""
-    return (((digits >> np.uint64(32)) % np.uint64(groups)) << np.uint64(32) | (digits & np.uint64(0xFFFFFFFF))).astype(np.int64)
+    """The group of each first digit in the high half, and in the low one enough bits to tell most of
+    a group apart; the next digits tell the rest."""
+    return (((digits >> np.uint64(32)) % np.uint64(groups)) << np.uint64(32) | (digits & np.uint64((1 << _TAG_BITS) - 1))).astype(np.int64)
 
 
 def _passes(groups: int) -> tuple[int, list[int]]:
@@ -293,9 +295,11 @@ def _unpacked_rows(data: Iterable[pa.Scalar], found: list[int], columns: int) ->
 
 def _stretch_rows(stretches: np.ndarray, data: np.ndarray, at: np.ndarray, weight: int, sender: int) -> list[tuple]:
     """Stretches and their text, one row for each part of the next pass."""
-    sort = np.argsort(stretches[0], kind="stable")
+    # Within a part they stay in the order of the text, in which they take less room.
+    parts = (stretches[0] >> 32) // weight
+    sort = np.argsort(parts, kind="stable")
     stretches, at, rows = stretches[:, sort], at[sort], []
-    for part, a, b in _by_part((stretches[0] >> 32) // weight):
+    for part, a, b in _by_part(parts[sort]):
         size = stretches[4, a:b]
         text = data[np.repeat(at[a:b] - np.cumsum(size) + size, size) + np.arange(size.sum())]
         rows.append((part, sender, b - a, len(text), _packed_rows(*stretches[:, a:b]), _packed(text)))
