@@ -93,7 +93,8 @@ def subtree_totals(nodes: DataFrame, values: list[str]) -> DataFrame:
     # between the node and its present parent, and is handed over together with the node's total.
     zeros = [F.lit(0).cast("long").alias(w) for w in named("way")]
     sums = [F.col(v).cast("long").alias(s) for v, s in zip(values, named("sum"))]
-    active = stored(nodes.select("node", "parent", *sums, *zeros), "tree")
+    parent = F.col("parent").cast(nodes.schema["node"].dataType).alias("parent")
+    active = stored(nodes.select("node", parent, *sums, *zeros), "tree")
     finished, chains, turn = [], [], 0
     while not active.isEmpty():
         children = active.where(F.col("parent").isNotNull()).groupBy("parent").agg(F.count(F.lit(1)).alias("children"))
@@ -109,11 +110,11 @@ def subtree_totals(nodes: DataFrame, values: list[str]) -> DataFrame:
         )
         got = [(F.col(s) + F.coalesce(g, F.lit(0))).alias(s) for s, g in zip(named("sum"), named("got"))]
         inner = known.where(~leaf).join(raked, "node").select("node", "parent", *got, *named("way"), "staying", "only")
-        # Compress: a node with one child steps aside if a coin says heads for it and tails for the child,
-        # so never two in a row. Its child then hangs on its parent.
+        # Compress: a node with one child steps aside if its lot, drawn anew in each round, is lower than that of
+        # its child and that of its parent, so never two in a row. Its child then hangs on its parent.
         turn += 1
-        heads = [F.xxhash64(c, F.lit(turn)).bitwiseAND(1) == 1 for c in ("node", "only")]
-        aside = (F.col("staying") == 1) & F.col("parent").isNotNull() & heads[0] & ~heads[1]
+        own, below, above = (F.xxhash64(c, F.lit(turn)) for c in ("node", "only", "parent"))
+        aside = (F.col("staying") == 1) & F.col("parent").isNotNull() & (own < below) & (own < above)
         inner = stored(inner.withColumn("aside", F.coalesce(aside, F.lit(False))), "tree-inner")
         skipped = inner.where("aside").select(
             F.col("only").alias("node"), F.col("node").alias("over"), F.col("parent").alias("upper"),
