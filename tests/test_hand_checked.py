@@ -11,6 +11,7 @@ import pytest
 from crashlens import schemas
 from crashlens.plans import questions as q
 from crashlens.plans import reports as r
+from crashlens.plans import vehicles as v
 from crashlens.sources.tables import CrashTables
 
 # Made-up rows for the test; an empty field is NULL.
@@ -128,3 +129,20 @@ def test_damage(spark, crashes):
 def test_speeding(spark, crashes):
     assert rows(r.speeding_makes(spark, crashes)) == [("FORD", 2), ("HONDA", 2), ("NA", 1), ("NISSAN", 1)]
     assert rows(q.speeding_driver_makes(spark, crashes)) == [("NISSAN", 1)]
+
+
+# Made-up rows for the test: unit 1 of crash 1 is listed twice.
+TOWED = """CRASH_ID,UNIT_NBR,VEH_TRANSP_DEST,VEH_TRANSP_NAME,VEH_DMAG_SCL_1_ID,VEH_DMAG_SCL_2_ID
+1,1,City  yard,Ace towing,DAMAGED 5,NA
+1,1,City  yard,Ace towing,DAMAGED 5,NA
+1,2,CITY YARD ,ACE  TOWING,DAMAGED 4,NA
+2,1,City yard,NA,DAMAGED 1,DAMAGED 7 HIGHEST
+3,1,City yard,,NA,NA
+4,1,NA,Ace towing,DAMAGED 6,NA
+5,1,,Ace towing,DAMAGED 6,NA
+"""
+
+
+def test_towing_destinations(spark):
+    towed = CrashTables(spark, frames={schemas.UNITS: _frame(spark, schemas.UNITS, TOWED)})
+    assert rows(v.towing_destinations(spark, towed)) == [("CITY YARD", "ACE TOWING", 2, 1), ("CITY YARD", None, 2, 1)]
