@@ -49,13 +49,19 @@ def _metric(table: str, name: str, value) -> list:
     return [F.lit(table).alias("table_name"), F.lit(name).alias("metric"), F.coalesce(value, F.lit(0)).cast("long").alias("value")]
 
 
+def _fingerprint(df: DataFrame) -> list:
+    """128 bits that stand for a whole row. A column also says whether it is NULL, which the hash passes over."""
+    cells = [cell for name in df.columns for cell in (df[name], df[name].isNull())]
+    return [F.xxhash64(*cells).alias("_hash"), F.xxhash64(F.lit(1), *cells).alias("_other_hash")]
+
+
 def extract_checks(t: CrashTables, table: str) -> DataFrame:
     """Counts for ``table`` as (table_name, metric, value) rows: rows, missing-key rows, repeated
     rows and orphan rows.
 
     Each metric is its own aggregate, reading only the columns it needs: row and missing-key
-    counts read the keys; repeated rows group all columns (NULL equal to NULL) with map-side
-    combining, so copies collapse before the shuffle; orphans are counted per key first and only
+    counts read the keys; repeated rows are those with the same key and the same fingerprint of all
+    columns (NULL equal to NULL), so that only these cross the network, not whole rows; orphans are counted per key first and only
     then looked up among the unit keys, so the lookup moves one row per key, not every row.
     """
     df = t.table(table)
@@ -63,7 +69,8 @@ def extract_checks(t: CrashTables, table: str) -> DataFrame:
     totals = df.agg(F.count(F.lit(1)).alias("_rows"), count_where(missing).alias("_missing"))
     rows = totals.select(*_metric(table, "rows", F.col("_rows")))
     missing_rows = totals.select(*_metric(table, "missing_key_rows", F.col("_missing")))
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    copies = df.select(*schemas.REQUIRED_KEYS[table], *_fingerprint(df))
+    copies = copies.groupBy(*copies.columns).agg(F.count(F.lit(1)).alias("_n"))
     repeated = copies.agg(*_metric(table, "repeated_rows", F.sum(F.col("_n") - 1)))
     if table == schemas.UNITS:
         orphans = totals.select(*_metric(table, "orphan_rows", F.lit(0)))
@@ -91,9 +98,9 @@ def validation_report(spark: SparkSession, source) -> DataFrame:
 def write_validated_copies(spark: SparkSession, source, output_root: str) -> dict[str, str]:
     """Split each extract into a quarantine of rows with a missing key and a valid copy of the rest.
 
-    Each table is written once, as Parquet at ``{output_root}/{table}``, partitioned by
-    ``status`` (``valid`` or ``quarantine``): one scan and one write per table, and a reader of
-    the valid copy prunes the quarantine away. Values are never changed; every row lands in
+    Each table is stored as Parquet at ``{output_root}/{table}``, partitioned by ``status`` (``valid``
+    or ``quarantine``), so a reader of the valid copy prunes the quarantine away. Both parts are written
+    straight from the table, without a sort; Parquet's statistics tell where no key is missing. Values are never changed; every row lands in
     exactly one part. An earlier copy at the same place is replaced atomically and moved aside.
     Returns the table paths.
     """
@@ -101,10 +108,15 @@ def write_validated_copies(spark: SparkSession, source, output_root: str) -> dic
     root = output_root.rstrip("/")
     written: dict[str, str] = {}
     for name in schemas.TABLE_NAMES:
-        status = F.when(_missing_key(name), F.lit("quarantine")).otherwise(F.lit("valid"))
         path = f"{root}/{name}"
-        labelled = t.table(name).withColumn("status", status)
-        replace_folder(spark, path, labelled.write.partitionBy("status").parquet)
+        missing = _missing_key(name)
+        parts = {"valid": t.table(name).where(~missing), "quarantine": t.table(name).where(missing)}
+
+        def write(staged: str, parts: dict[str, DataFrame] = parts) -> None:
+            for status, rows in parts.items():
+                rows.write.parquet(f"{staged}/status={status}")
+
+        replace_folder(spark, path, write)
         written[name] = path
     return written
 

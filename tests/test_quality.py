@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 
 from crashlens import schemas
@@ -67,3 +69,27 @@ def test_sentinel_profile_matches_brute_force(spark, sf001):
                 len(set(present)),
             )
             assert got[(name, column)] == want, (name, column)
+
+
+# Made-up rows.
+def test_repeated_rows_are_found_without_moving_whole_rows(spark):
+    schema = schemas.struct_type(schemas.DAMAGES)
+    frames = {name: spark.createDataFrame([], schemas.struct_type(name)) for name in schemas.TABLE_NAMES}
+    frames[schemas.DAMAGES] = spark.createDataFrame([(1, "A"), (1, "A"), (1, None), (1, None), (None, "A"), (2, "A")], schema)
+    checks = qa.extract_checks(CrashTables(spark, frames=frames), schemas.DAMAGES)
+    assert {r["metric"]: r["value"] for r in checks.collect()}["repeated_rows"] == 2
+    moved = [line for line in checks._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not any("DAMAGED_PROPERTY" in line for line in moved)
+
+
+def test_validated_copies_are_written_without_a_sort(spark, tmp_path):
+    frames = {name: spark.createDataFrame([], schemas.struct_type(name)) for name in schemas.TABLE_NAMES}
+    rows = [(1, "A"), (None, "B"), (None, None), (3, None)]
+    frames[schemas.DAMAGES] = spark.createDataFrame(rows, schemas.struct_type(schemas.DAMAGES))
+    qa.write_validated_copies(spark, CrashTables(spark, frames=frames), str(tmp_path))
+    for status, missing in (("valid", False), ("quarantine", True)):
+        stored = qa.read_validated(spark, str(tmp_path), schemas.DAMAGES, status)
+        assert Counter(map(tuple, stored.collect())) == Counter(r for r in rows if (r[0] is None) == missing)
+    for name in schemas.TABLE_NAMES:
+        if name != schemas.DAMAGES:
+            assert qa.read_validated(spark, str(tmp_path), name).count() == 0
