@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens import schemas
+from crashlens.operators import without_listed
 from crashlens.plans.batch import REPORTS
 from crashlens.sources.snapshots import latest_version, publish_version, read_version
 from crashlens.sources.tables import CrashTables, crash_tables
@@ -45,11 +46,11 @@ def corrected_tables(tables: CrashTables, delivery: Mapping[str, DataFrame]) ->
     # Stored once: six tables are compared with the list, and all must see the same one.
     path = fresh_folder(tables.spark, "reissued-crashes")
     crashes.write.parquet(path)
-    reissued = tables.spark.read.schema(crashes.schema).parquet(path)
+    kept = without_listed(tables.spark.read.schema(crashes.schema).parquet(path))
     return CrashTables(
         tables.spark,
         frames={
-            name: tables.table(name).join(reissued, "CRASH_ID", "left_anti").select(*rows.columns).unionByName(rows)
+            name: kept(tables.table(name)).unionByName(rows)
             for name, rows in delivered.items()
         },
     )
