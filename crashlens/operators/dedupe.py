@@ -12,10 +12,11 @@ def distinct_by_key(df: DataFrame, key: Sequence[str], columns: Sequence[str] =
 
     Valid where rows equal in the key are copies (the unit and person extracts promise this), so
     the distinct rows of the projection are one per key. Projecting first keeps the shuffle
-    narrow. A plain ``distinct`` groups on the columns themselves and is planned as a hash
-    aggregate with map-side combining, so copies are dropped before they cross the network;
-    ``dropDuplicates(key)`` would instead carry the other columns through a ``first`` aggregate,
-    which Spark runs as a slower sort-based aggregate when they are text.
+    narrow. Rows are dealt out by their key before they are compared: nearly all of them differ, so a
+    task that looked for copies in its part of the input would hold that whole part in memory and drop
+    next to nothing. A plain ``distinct`` groups on the columns themselves and is planned as a hash
+    aggregate; ``dropDuplicates(key)`` would instead carry the other columns through a ``first``
+    aggregate, which Spark runs as a slower sort-based aggregate when they are text.
     """
     cols = list(dict.fromkeys([*key, *columns]))
-    return df.select(*cols).distinct()
+    return df.select(*cols).repartition(*key).distinct()

@@ -1,7 +1,7 @@
 """Vehicle-level breakdowns: makes, body styles, plate states and colours.
 
 Units are distinct unit keys: repeated rows of a unit count once. Each breakdown removes copies
-first (``distinct_by_key``, narrow projection, map-side dedupe) and then aggregates with partial
+first (``distinct_by_key``, narrow projection) and then aggregates with partial
 aggregation, so a make or state holding a large share of all rows is combined inside each task
 before the shuffle.
 """
