@@ -30,6 +30,8 @@ COUNTERS = 1 << 20
 RARITY_SHARE = 0.25
 #: Runs that are compared in one go; a larger set of candidates is dealt out in pairs of parts.
 PART_SHINGLES = 4_000_000
+#: Bytes of text that a task works on at a time. What it needs for them is some hundred times as much at once.
+PORTION_BYTES = 1 << 18
 
 _COUNTER_BLOCK = 1 << 12
 #: A number that tells rows apart, added to tables whose ids may be missing or repeated.
@@ -62,7 +64,7 @@ def _count_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents per counter over one task's texts, in blocks of counters."""
     counts = np.zeros(COUNTERS, dtype=np.int64)
     for batch in batches:
-        for _, _, data, offsets in portions(batch.column(0)):
+        for _, _, data, offsets in portions(batch.column(0), PORTION_BYTES):
             counts += np.bincount(_slots(_bags(data, offsets)[0]), minlength=COUNTERS)
     yield from _counter_blocks({i: c for i, c in enumerate(counts.reshape(-1, _COUNTER_BLOCK)) if c.any()})
 
@@ -119,7 +121,7 @@ def _sketches(docs: DataFrame, weights) -> DataFrame:
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs_of, bands = np.zeros(batch.num_rows, dtype=np.int64), np.zeros((batch.num_rows, BANDS), dtype=np.int64)
-            for start, end, data, offsets in portions(batch.column(3)):
+            for start, end, data, offsets in portions(batch.column(3), PORTION_BYTES):
                 runs, often, begin = _bags(data, offsets)
                 size = np.diff(begin)
                 runs_of[start:end] = size
@@ -199,7 +201,7 @@ def _links(docs: DataFrame, candidates: DataFrame, weights, least: float) -> Dat
 
     def bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end, data, offsets in portions(batch.column(2)):
+            for start, end, data, offsets in portions(batch.column(2), PORTION_BYTES):
                 runs, often, begin = _bags(data, offsets)
                 heavy = (often * weights.value[_slots(runs)]).astype(np.float32)
                 short = (runs >> _U64(32)).astype(np.uint32)
