@@ -2,7 +2,7 @@
 
 from crashlens.operators.counting import count_over_join, count_where, frequency_table, row_count
 from crashlens.operators.dedupe import distinct_by_key
-from crashlens.operators.exclusion import without_listed
+from crashlens.operators.exclusion import with_partners, without_listed
 from crashlens.operators.frequent_sets import frequent_sets
 from crashlens.operators.ranking import (
     descending,
@@ -30,5 +30,6 @@ __all__ = [
     "top_k",
     "top_per_group",
     "top_values",
+    "with_partners",
     "without_listed",
 ]

@@ -1,4 +1,4 @@
-"""Leaving out the rows of a large table whose key is on a list."""
+"""Leaving out the rows of a large table whose key is on a list, or has no partner in another table."""
 
 from __future__ import annotations
 
@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 #: A list of up to this many keys is sent to every task.
 FEW_KEYS = 1_000_000
-#: Longer lists are first looked up in bitmaps of 4 KB, at most this many.
+#: Longer lists are first looked up in bitmaps of 8 KB, at most this many.
 MOST_BITMAPS = 1 << 13
 _BITMAP_BITS = 1 << 15
 #: Bits for each key, as long as there are enough bitmaps: one in so many other keys is then taken for a listed one.
 _KEY_BITS = 32
+#: Partners are looked up in bitmaps for this many keys, 16 MB in all. More keys fit, but more rows without a partner then stay.
+PARTNER_KEYS = 1 << 21
 
 
 def _may_be_listed(listed: DataFrame, keys: int) -> Callable[[DataFrame], DataFrame]:
@@ -23,9 +25,16 @@ def _may_be_listed(listed: DataFrame, keys: int) -> Callable[[DataFrame], DataFr
     number = F.pmod(F.xxhash64(key), F.lit(bitmaps)).alias("_number")
     place = F.pmod(F.shiftright(F.xxhash64(key), 32), F.lit(_BITMAP_BITS))
     marks = listed.select(number, place.alias("_place")).groupBy("_number").agg(F.bitmap_construct_agg("_place").alias("_bits"))
-    byte = F.conv(F.hex(F.substring("_bits", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    marked = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False)).alias("_listed")
-    return lambda df: df.withColumn("_number", number).join(F.broadcast(marks), "_number", "left").select(*df.columns, marked)
+    # As an array of 32-bit words, a bitmap is looked up where it is; binary values are copied for every row.
+    places = F.sequence(F.lit(0), F.lit(_BITMAP_BITS // 32 - 1))
+    words = marks.select(
+        "_number",
+        F.transform(places, lambda i: F.conv(F.hex(F.substring("_bits", i * 4 + 1, F.lit(4))), 16, 10).cast("bigint")).alias("_words"),
+    )
+    # The first byte of a word holds its highest bits.
+    bit = (place % 32).cast("int").bitwiseXOR(F.lit(24))
+    marked = F.coalesce(F.getbit(F.get("_words", F.shiftright(place, 5).cast("int")), bit) == 1, F.lit(False)).alias("_listed")
+    return lambda df: df.withColumn("_number", number).join(F.broadcast(words), "_number", "left").select(*df.columns, marked)
 
 
 def without_listed(listed: DataFrame, few: int = FEW_KEYS) -> Callable[[DataFrame], DataFrame]:
@@ -49,3 +58,16 @@ def without_listed(listed: DataFrame, few: int = FEW_KEYS) -> Callable[[DataFram
         return looked_up.where("NOT _listed").select(*df.columns).union(maybe.join(listed, key, "left_anti").select(*df.columns))
 
     return left
+
+
+def with_partners(df: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``key`` occurs in ``partners``, and a few others.
+
+    Put this before an inner join with ``partners`` that few rows of ``df`` survive: the others then never
+    cross the network. The join's result is the same, as only rows that surely have no partner are left out.
+    """
+    listed = partners.select(key)
+    if df.schema[key].dataType != listed.schema[key].dataType:
+        # The same number has another hash in another type.
+        return df
+    return _may_be_listed(listed, PARTNER_KEYS)(df).where("_listed").select(*df.columns)

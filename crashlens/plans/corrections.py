@@ -99,10 +99,16 @@ def report_changes(spark: SparkSession, source, corrected, output: str | None =
     """
     old, new = crash_tables(spark, source), crash_tables(spark, corrected)
     root = (output or fresh_folder(spark, "report-changes")).rstrip("/")
+    compared = fresh_folder(spark, "compared-reports")
     counts = []
     for report_id, report in REPORTS.items():
-        before = report(spark, old)
-        changes = changed_rows(before, report(spark, new))
+        # Each report runs once over either input: comparing and counting read the rows stored here.
+        before, after = report(spark, old), report(spark, new)
+        both = before.withColumn("_input", F.lit("before")).union(after.withColumn("_input", F.lit("after")))
+        both.write.parquet(f"{compared}/report_{report_id}")
+        rows = spark.read.schema(both.schema).parquet(f"{compared}/report_{report_id}")
+        before, after = (rows.where(F.col("_input") == side).drop("_input") for side in ("before", "after"))
+        changes = changed_rows(before, after)
         folder = f"{root}/changes_{report_id}"
         changes.write.parquet(folder)
         stored = spark.read.schema(changes.schema).parquet(folder)

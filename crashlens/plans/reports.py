@@ -10,6 +10,8 @@ plan and runs nothing. The reports keep the exact semantics of the original anal
 
 Counts over pairs never materialise the pairs (see ``operators.count_over_join``); data-dependent
 filters (the top plate states and colours) are broadcast semi joins against bounded top-k lists.
+Where one side of a join holds few crashes, rows of other crashes are left out before they are shuffled
+(see ``operators.with_partners``).
 
 Each report has a DuckDB statement of the same result over the raw tables, written as plain joins,
 that the tests compare against.
@@ -32,6 +34,7 @@ from crashlens.operators import (
     top_k,
     top_per_group,
     top_values,
+    with_partners,
 )
 from crashlens.sources.tables import crash_tables
 
@@ -96,8 +99,8 @@ def fatal_no_airbag_makes(spark: SparkSession, source, k: int = 5) -> DataFrame:
     The person need not ride in that car: every pair sharing the crash counts.
     """
     t = crash_tables(spark, source)
-    cars = t.units.where(p.is_car() & p.known_make())
     victims = t.persons.where(p.is_killed() & (F.col("PRSN_AIRBAG_ID") == "NOT DEPLOYED"))
+    cars = with_partners(t.units.where(p.is_car() & p.known_make()), victims, "CRASH_ID")
     counts = count_over_join([(cars, ["VEH_MAKE_ID"]), (victims, [])], "CRASH_ID")
     return top_k(counts, descending("count", "VEH_MAKE_ID"), k)
 
@@ -120,7 +123,7 @@ def _licensed_hit_and_run_counts(spark: SparkSession, source) -> DataFrame:
     """Pairs per (crash, licence type), computed from per-crash counts of each side."""
     t = crash_tables(spark, source)
     fled = t.units.where(F.col("VEH_HNR_FL") == "Y")
-    licensed = t.persons.where(p.is_licensed())
+    licensed = with_partners(t.persons.where(p.is_licensed()), fled, "CRASH_ID")
     units_per_crash = fled.groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("_units"))
     persons_per_type = licensed.groupBy("CRASH_ID", "DRVR_LIC_TYPE_ID").agg(
         F.count(F.lit(1)).alias("_persons")
@@ -313,7 +316,7 @@ def alcohol_zip_pair_counts(spark: SparkSession, source) -> DataFrame:
     """(alcohol unit, person with a zip) pairs sharing a crash, per driver zip code."""
     t = crash_tables(spark, source)
     units = t.units.where(p.contains_any(ALCOHOL_FACTOR_COLUMNS, "ALCOHOL"))
-    persons = t.persons.where(F.col("DRVR_ZIP").isNotNull())
+    persons = with_partners(t.persons.where(F.col("DRVR_ZIP").isNotNull()), units, "CRASH_ID")
     return count_over_join([(units, []), (persons, ["DRVR_ZIP"])], "CRASH_ID", "pairs")
 
 
@@ -414,7 +417,8 @@ def speeding_makes(spark: SparkSession, source, k: int = 5, states: int = 25, co
     units = keep_top_values(t.units, "VEH_LIC_STATE_ID", top_plate_state_values(t.units, states))
     units = keep_top_values(units, "VEH_COLOR_ID", top_colour_values(t.units, colours))
     charges = t.charges.where(F.col("CHARGE").contains("SPEED"))
-    licensed = t.persons.where(p.is_licensed())
+    units = with_partners(units, charges, "CRASH_ID")
+    licensed = with_partners(t.persons.where(p.is_licensed()), charges, "CRASH_ID")
     counts = count_over_join([(charges, []), (licensed, []), (units, ["VEH_MAKE_ID"])], "CRASH_ID")
     return top_k(counts, descending("count", "VEH_MAKE_ID"), k)
 

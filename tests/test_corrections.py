@@ -111,3 +111,16 @@ def test_reports_do_not_change_when_stored_rows_are_delivered_again(spark, sf000
     lines = corrections.report_changes(spark, tables, corrected, str(tmp_path / "changes")).collect()
     assert sorted(r["report_id"] for r in lines) == sorted(batch.REPORTS)
     assert all(r["removed_rows"] == r["added_rows"] == 0 and r["rows_before"] == r["rows_after"] for r in lines)
+
+
+def test_each_report_is_computed_once_for_either_input(spark, sf0001, monkeypatch, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def keep(value):
+        computed.add(1)
+        return True
+
+    kept = F.udf(keep, "boolean").asNondeterministic()
+    monkeypatch.setattr(corrections, "REPORTS", {1: lambda session, tables: session.range(4).where(kept("id"))})
+    assert [tuple(r) for r in corrections.report_changes(spark, sf0001, sf0001, str(tmp_path / "changes")).collect()] == [(1, 4, 4, 0, 0)]
+    assert computed.value == 8

@@ -1,10 +1,11 @@
-"""Leaving out rows whose key is listed. All rows are made up for the tests."""
+"""Leaving out rows whose key is listed, or has no partner. All rows are made up for the tests."""
 
 from __future__ import annotations
 
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from crashlens.operators import exclusion
 
@@ -27,3 +28,15 @@ def test_only_listed_rows_and_few_others_are_joined(spark):
     marked = exclusion._may_be_listed(listed, 10_000)(spark.range(100_000)).where("_listed")
     assert marked.where("id % 10 = 0").count() == 10_000
     assert marked.count() < 15_000
+
+
+@pytest.mark.parametrize("kind", ["bigint", "int"])
+def test_rows_with_a_partner_stay_and_few_others(spark, kind):
+    ids = [*range(-3000, 9000), None, 50, 50]
+    rows = spark.createDataFrame([(f"row {i}", i) for i in ids], "text string, id bigint")
+    partners = spark.range(0, 8000, 50).select(F.col("id").cast(kind)).withColumn("more", F.lit(1))
+    got = exclusion.with_partners(rows, partners, "id")
+    assert got.columns == rows.columns
+    want = Counter((f"row {i}", i) for i in ids if i is not None and i % 50 == 0 and 0 <= i < 8000)
+    assert Counter(map(tuple, got.join(partners, "id", "left_semi").select("text", "id").collect())) == want
+    assert kind == "int" or got.count() < 200
